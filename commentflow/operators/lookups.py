@@ -80,9 +80,13 @@ def lookup_subject_agreement(outcomes: DataFrame, responses: DataFrame) -> DataF
         .repartition("request_id")
         .dropDuplicates(["request_id", "lookup_id"])
     )
-    # Rows equal in request_id are copies of one request, so they resolve alike.
-    resolved = outcomes.groupBy("request_id").agg(
-        F.max("subject_id").alias("resolved_id")
+    # Rows equal in request_id are copies of one request, so they resolve alike
+    # and one distinct (request_id, subject_id) pair remains per request. The
+    # hash-based dedup needs no sort, and both sides are partitioned alike.
+    resolved = (
+        outcomes.select("request_id", F.col("subject_id").alias("resolved_id"))
+        .repartition("request_id")
+        .dropDuplicates(["request_id", "resolved_id"])
     )
     return saved.join(resolved, "request_id", "inner").select(
         "request_id",
