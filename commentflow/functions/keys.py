@@ -15,14 +15,20 @@ from pyspark.sql import functions as F
 # Characters JavaScript's parseInt skips before the number: tab, line feed,
 # vertical tab, form feed, carriage return, every Unicode space separator (Zs),
 # line separator, paragraph separator and the byte order mark.
-JS_LEADING_SPACE = r"^[\t\n\x0B\f\r\p{Zs}\x{2028}\x{2029}\x{FEFF}]+"
-
-_HEX_PREFIX = r"^[+-]?0[xX]"
-_HEX_DIGITS = r"^[+-]?0[xX]0*([0-9a-fA-F]+)"
-_DECIMAL = r"^[+-]?[0-9]+"
-# Eight hex digits reach 0xFFFFFFFF; any longer value (after leading zeros)
-# lies outside INT, and conv() must not see it under ANSI mode.
+JS_SPACE_CLASS = r"[\t\n\x0B\f\r\p{Zs}\x{2028}\x{2029}\x{FEFF}]"
+
+# One anchored pass over the ref: skip two '/'-pieces, then the whitespace
+# parseInt skips, and capture what it reads: a sign, then "0x"/"0X" and hex
+# digits, or else decimal digits. The hex branch comes first, so "0x" without
+# digits is captured whole and reads as no number, as in JavaScript.
+_LEADING_NUMBER = (
+    r"^[^/]*/[^/]*/" + JS_SPACE_CLASS + r"*([+-]?(?:0[xX][0-9a-fA-F]*|[0-9]*))"
+)
+# Significant digits that can still fit INT: 8 hex digits reach 0xFFFFFFFF,
+# 10 decimal digits 9999999999. Longer numbers are out of range and are never
+# cast; casts only see a sign and digits, so they cannot fail under ANSI mode.
 _MAX_HEX_DIGITS = 8
+_MAX_DECIMAL_DIGITS = 10
 
 
 def _non_empty(col: Column) -> Column:
@@ -51,18 +57,25 @@ def parse_pull_number(ref: Column) -> Column:
     ``0x``/``0X`` and hex digits, or else decimal digits, up to the first other
     character. Null when no digit is read or the signed value is outside INT.
     """
-    piece = F.get(F.split(_non_empty(ref), "/", -1), 2)
-    text = F.regexp_replace(piece, JS_LEADING_SPACE, "")
-    negative = F.startswith(text, F.lit("-"))
-
-    hex_digits = F.regexp_extract(text, _HEX_DIGITS, 1)
-    hex_value = F.when(
-        F.length(hex_digits).between(1, _MAX_HEX_DIGITS),
-        F.conv(hex_digits, 16, 10).try_cast("bigint"),
+    # The expression stays flat: every part refers to the one captured
+    # ``number`` a few times, so it stays small even where it is inlined into
+    # a filter and evaluated without common-subexpression elimination.
+    number = F.regexp_extract(ref, _LEADING_NUMBER, 1)
+    sign = F.when(F.startswith(number, F.lit("-")), F.lit("-")).otherwise(F.lit(""))
+
+    hex_digits = F.substring_index(F.lower(number), "x", -1)
+    significant_hex = F.ltrim(hex_digits, F.lit("0"))
+    hex_text = (
+        F.when(F.length(hex_digits) == 0, F.lit(None))
+        .when(F.length(significant_hex) == 0, F.lit("0"))
+        .when(F.length(significant_hex) <= _MAX_HEX_DIGITS, F.conv(significant_hex, 16, 10))
     )
-    signed_hex = F.when(negative, -hex_value).otherwise(hex_value)
 
-    decimal = F.regexp_extract(text, _DECIMAL, 0)
-    return F.when(text.rlike(_HEX_PREFIX), signed_hex.try_cast("int")).otherwise(
-        decimal.try_cast("int")
+    has_digit = F.length(F.ltrim(number, F.lit("+-"))) > 0
+    fits = F.length(F.ltrim(number, F.lit("+-0"))) <= _MAX_DECIMAL_DIGITS
+    decimal_text = F.when(has_digit & fits, number)
+
+    text = F.when(F.contains(number, F.lit("x")) | F.contains(number, F.lit("X")), F.concat(sign, hex_text)).otherwise(
+        decimal_text
     )
+    return text.try_cast("int")
