@@ -10,6 +10,7 @@ from commentflow.operators.lookup import (
 )
 from commentflow.operators.lookups import (
     annotate_from_saved_lookups,
+    conflicting_saved_lookups,
     decode_lookup_responses,
     lookup_subject_agreement,
     saved_subject_ids,
@@ -34,6 +35,7 @@ from commentflow.operators.resolve import (
 )
 from commentflow.operators.validate import (
     invalid_requests,
+    repeated_request_rows,
     valid_requests,
     validate_requests,
 )
@@ -50,6 +52,7 @@ __all__ = [
     "commented_subject_count",
     "comments_of",
     "comments_per_subject",
+    "conflicting_saved_lookups",
     "decode_lookup_responses",
     "failed_requests",
     "find_hot_keys",
@@ -59,6 +62,7 @@ __all__ = [
     "measure",
     "outcome_error_counts",
     "repository_outcome_counts",
+    "repeated_request_rows",
     "request_receipt_or_reason",
     "resolve_subjects",
     "saved_subject_ids",

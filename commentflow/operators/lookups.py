@@ -38,6 +38,28 @@ def saved_subject_ids(responses: DataFrame) -> DataFrame:
     )
 
 
+def conflicting_saved_lookups(responses: DataFrame) -> DataFrame:
+    """Request_ids whose saved responses disagree: two ids, or an id and none.
+
+    Columns: request_id; n_ids, the distinct decoded ids; n_without_id, the
+    responses that carry no id; n_responses, all responses, repeats counted.
+    A retry that got another answer shows up here; for such requests a saved
+    lookup cannot be trusted blindly.
+    """
+    n_ids = F.count_distinct("subject_id")
+    n_without_id = F.count_if(F.col("subject_id").isNull())
+    return (
+        decode_lookup_responses(responses)
+        .groupBy("request_id")
+        .agg(
+            n_ids.alias("n_ids"),
+            n_without_id.alias("n_without_id"),
+            F.count(F.lit(1)).alias("n_responses"),
+        )
+        .where((F.col("n_ids") > 1) | ((F.col("n_ids") == 1) & (F.col("n_without_id") > 0)))
+    )
+
+
 def annotate_from_saved_lookups(
     requests: DataFrame,
     responses: DataFrame,

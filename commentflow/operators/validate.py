@@ -63,3 +63,16 @@ def invalid_requests(requests: DataFrame) -> DataFrame:
         .where(F.col("error_code").isNotNull())
         .select(*REQUEST_COLUMNS, "error_code")
     )
+
+
+def repeated_request_rows(requests: DataFrame) -> DataFrame:
+    """Request_ids stored on more than one row: request_id, n_rows.
+
+    Repeated rows are each commented, as the host would do for a request
+    delivered twice; this report shows how many such copies a table carries.
+    """
+    return (
+        requests.groupBy("request_id")
+        .agg(F.count(F.lit(1)).alias("n_rows"))
+        .where(F.col("n_rows") > 1)
+    )

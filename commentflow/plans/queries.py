@@ -21,6 +21,9 @@ from commentflow.operators.body import apply_comment_body as apply_comment_body_
 from commentflow.operators.lookups import (
     annotate_from_saved_lookups as annotate_from_saved_lookups_op,
 )
+from commentflow.operators.lookups import (
+    conflicting_saved_lookups as conflicting_saved_lookups_op,
+)
 from commentflow.operators.lookups import (
     decode_lookup_responses as decode_lookup_responses_op,
 )
@@ -48,6 +51,7 @@ from commentflow.operators.reports import (
 from commentflow.operators.resolve import resolve_subjects as resolve_subjects_op
 from commentflow.operators.resolve import subject_key_conflicts as subject_key_conflicts_op
 from commentflow.operators.validate import invalid_requests
+from commentflow.operators.validate import repeated_request_rows as repeated_request_rows_op
 from commentflow.operators.validate import valid_requests as valid_requests_op
 from commentflow.operators.validate import validate_requests as validate_requests_op
 from commentflow.plans.annotate import annotate
@@ -272,6 +276,21 @@ SELECT v.request_id, v.requested_at, v.repository, v.ref, v.body,
 FROM ({VALIDATED_SQL}) v LEFT JOIN saved s ON s.request_id = v.request_id
 """
 
+REPEATED_REQUEST_ROWS_SQL = """
+SELECT request_id, count(*) AS n_rows
+FROM comment_requests GROUP BY request_id HAVING count(*) > 1
+"""
+
+CONFLICTING_SAVED_LOOKUPS_SQL = f"""
+SELECT request_id, count(DISTINCT subject_id) AS n_ids,
+       count(*) FILTER (WHERE subject_id IS NULL) AS n_without_id,
+       count(*) AS n_responses
+FROM ({DECODED_RESPONSES_SQL}) d
+GROUP BY request_id
+HAVING count(DISTINCT subject_id) > 1
+    OR (count(DISTINCT subject_id) = 1 AND count(*) FILTER (WHERE subject_id IS NULL) > 0)
+"""
+
 STORED_REQUESTS_SQL = """
 SELECT request_id, requested_at, repository, ref, body FROM comment_requests
 """
@@ -416,3 +435,13 @@ def annotate_from_saved_lookups(spark: SparkSession, data_dir: str) -> DataFrame
     return annotate_from_saved_lookups_op(
         requests_table(spark, data_dir), responses_table(spark, data_dir)
     )
+
+
+def repeated_request_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Request_ids stored more than once, with their row counts."""
+    return repeated_request_rows_op(requests_table(spark, data_dir))
+
+
+def conflicting_saved_lookups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Request_ids whose saved responses disagree, with their answer counts."""
+    return conflicting_saved_lookups_op(responses_table(spark, data_dir))

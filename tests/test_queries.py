@@ -33,6 +33,8 @@ QUERY_SQL = {
     "repository_outcome_counts": q.REPOSITORY_OUTCOME_COUNTS_SQL,
     "lookup_subject_agreement": q.LOOKUP_SUBJECT_AGREEMENT_SQL,
     "annotate_from_saved_lookups": q.SAVED_LOOKUP_OUTCOMES_SQL,
+    "repeated_request_rows": q.REPEATED_REQUEST_ROWS_SQL,
+    "conflicting_saved_lookups": q.CONFLICTING_SAVED_LOOKUPS_SQL,
 }
 
 
