@@ -92,24 +92,23 @@ def lookup_subject_agreement(outcomes: DataFrame, responses: DataFrame) -> DataF
 
     One row per distinct (request_id, decoded id) whose request_id is among
     the outcomes: request_id, lookup_id, resolved_id, agrees. Both sides are
-    reduced to distinct rows hash-partitioned by request_id before the join,
-    so repeated responses and repeated requests add nothing.
+    reduced to distinct rows, combining map-side, before they are joined on
+    request_id, so repeated responses and repeated requests add nothing.
     """
     saved = (
         decode_lookup_responses(responses)
         .where(F.col("subject_id").isNotNull())
         .select("request_id", F.col("subject_id").alias("lookup_id"))
-        .repartition("request_id")
         .dropDuplicates(["request_id", "lookup_id"])
     )
     # Rows equal in request_id are copies of one request, so they resolve alike
     # and one distinct (request_id, subject_id) pair remains per request. The
-    # hash-based dedup needs no sort, and both sides are partitioned alike.
-    resolved = (
-        outcomes.select("request_id", F.col("subject_id").alias("resolved_id"))
-        .repartition("request_id")
-        .dropDuplicates(["request_id", "resolved_id"])
-    )
+    # dedup is hash-based (no sort) and combines map-side, so even a request
+    # copied onto a third of all rows is one partial row per task before the
+    # shuffle.
+    resolved = outcomes.select(
+        "request_id", F.col("subject_id").alias("resolved_id")
+    ).dropDuplicates(["request_id", "resolved_id"])
     return saved.join(resolved, "request_id", "inner").select(
         "request_id",
         "lookup_id",

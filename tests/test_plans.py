@@ -63,3 +63,10 @@ def test_job_reads_only_the_partitions_it_needs(spark, folder):
     failures_plan = plan_text(run.failures())
     assert "PartitionFilters: [isnotnull(run_id" in comments_plan
     assert all("body" not in part.split("\n")[0] for part in failures_plan.split("ReadSchema:")[1:])
+
+
+def test_audit_dedups_map_side_before_any_shuffle(spark, folder):
+    plan = q.lookup_subject_agreement(spark, folder)._jdf.queryExecution().executedPlan().toString()
+    assert "REPARTITION_BY_COL" not in plan
+    assert "SortAggregate" not in plan
+    assert plan.count("HashAggregate") >= 4
