@@ -8,6 +8,7 @@ from commentflow.plans.comment_job import (
     new_run_id,
     run_comment_job,
 )
+from commentflow.plans.quarantine import quarantine_invalid_requests
 
 __all__ = [
     "CommentJob",
@@ -15,5 +16,6 @@ __all__ = [
     "CommentStore",
     "annotate",
     "new_run_id",
+    "quarantine_invalid_requests",
     "run_comment_job",
 ]

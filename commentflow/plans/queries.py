@@ -50,14 +50,16 @@ from commentflow.operators.reports import (
 )
 from commentflow.operators.resolve import resolve_subjects as resolve_subjects_op
 from commentflow.operators.resolve import subject_key_conflicts as subject_key_conflicts_op
-from commentflow.operators.validate import invalid_requests
 from commentflow.operators.validate import repeated_request_rows as repeated_request_rows_op
 from commentflow.operators.validate import valid_requests as valid_requests_op
 from commentflow.operators.validate import validate_requests as validate_requests_op
 from commentflow.plans.annotate import annotate
 from commentflow.plans.comment_job import CommentRun, run_comment_job
 from commentflow.session import new_work_dir
-from commentflow.sources.sinks import read_quarantine, write_quarantine
+from commentflow.plans.quarantine import (
+    quarantine_invalid_requests as quarantine_invalid_requests_op,
+)
+from commentflow.sources.sinks import read_quarantine
 from commentflow.sources.tables import (
     read_lookup_responses,
     read_posted_comments,
@@ -342,7 +344,7 @@ def valid_requests(spark: SparkSession, data_dir: str) -> DataFrame:
 def quarantine_invalid_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write unparseable requests to a quarantine folder; return what was written."""
     folder = new_work_dir(spark, "quarantine")
-    write_quarantine(invalid_requests(requests_table(spark, data_dir)), folder)
+    quarantine_invalid_requests_op(requests_table(spark, data_dir), folder)
     return read_quarantine(spark, folder)
 
 

@@ -103,3 +103,16 @@ def test_store_layout_partitions_by_run(spark, folder):
     codes = sorted(os.listdir(outcomes_dir))
     assert "error_code=__HIVE_DEFAULT_PARTITION__" in codes
     assert "_SUCCESS" in codes
+
+
+def test_quarantine_and_valid_rows_account_for_every_request(spark, folder):
+    from commentflow.plans import quarantine_invalid_requests
+    from commentflow.sources import read_quarantine
+
+    quarantine = new_work_dir(spark, "quarantine")
+    requests = q.requests_table(spark, folder)
+    valid = quarantine_invalid_requests(requests, quarantine)
+    held = read_quarantine(spark, quarantine)
+    assert valid.count() + held.count() == requests.count()
+    assert held.where(F.col("error_code").isNull()).count() == 0
+    assert bag(held.collect()) == bag(duck_views(folder).execute(q.QUARANTINED_REQUESTS_SQL).fetchall())
