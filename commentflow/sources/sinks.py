@@ -84,8 +84,9 @@ def read_failures(spark: SparkSession, table: str, run_id: str | None = None) ->
 def write_outcomes(outcomes: DataFrame, folder: str) -> None:
     """Write one run's outcomes, partitioned by ``error_code``.
 
-    Partitioning lets the comment step read only the successful rows, and the
-    failure step none of the bodies.
+    ``folder`` belongs to one run id: a write replaces only what an earlier
+    attempt of that same run left there. Partitioning lets the comment step
+    read only the successful rows, and the failure step none of the bodies.
     """
     (
         outcomes.select(*OUTCOME_COLUMNS)
@@ -101,9 +102,13 @@ def read_outcomes(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def write_quarantine(rows: DataFrame, folder: str) -> None:
-    """Write set-aside request rows with their reason."""
+    """Write set-aside request rows with their reason into a new folder.
+
+    An existing folder is refused rather than replaced, so nothing the caller
+    already keeps there is lost.
+    """
     rows.select(*[f.name for f in QUARANTINE_SCHEMA.fields]).write.mode(
-        "overwrite"
+        "errorifexists"
     ).parquet(folder)
 
 
