@@ -9,6 +9,7 @@ from commentflow.streaming.annotate_stream import (
     read_stream_failures,
     read_stream_outcomes,
     run_comment_stream,
+    start_comment_stream,
     stream_comments,
     stream_failures,
     stream_requests,
@@ -23,6 +24,7 @@ __all__ = [
     "read_stream_failures",
     "read_stream_outcomes",
     "run_comment_stream",
+    "start_comment_stream",
     "stream_comments",
     "stream_failures",
     "stream_requests",

@@ -214,6 +214,44 @@ def run_comment_stream(
     return layout
 
 
+def start_comment_stream(
+    spark: SparkSession,
+    requests_dir: str,
+    subjects: DataFrame,
+    layout: StreamLayout | str,
+    body: str | Column | None = None,
+    *,
+    processing_time: str = "1 minute",
+    **options,
+) -> list[StreamingQuery]:
+    """Start the three queries to run continuously, each on its own trigger.
+
+    The comment and failure queries pick up outcome files as the first query
+    commits them. Stop them with ``StreamingQuery.stop``; starting again with
+    the same layout resumes from the checkpoints.
+    """
+    layout = layout if isinstance(layout, StreamLayout) else StreamLayout(layout)
+    continuous = {"available_now": False, "processing_time": processing_time}
+    return [
+        annotate_stream(
+            spark,
+            requests_dir,
+            subjects,
+            layout.outcomes,
+            layout.checkpoint("outcomes"),
+            body,
+            **continuous,
+            **options,
+        ),
+        stream_comments(
+            spark, layout.outcomes, layout.comments, layout.checkpoint("comments"), **continuous
+        ),
+        stream_failures(
+            spark, layout.outcomes, layout.failures, layout.checkpoint("failures"), **continuous
+        ),
+    ]
+
+
 def read_sink(spark: SparkSession, path: str, schema) -> DataFrame:
     """Committed content of a streaming file sink."""
     return spark.read.schema(schema).parquet(path)

@@ -114,3 +114,30 @@ def test_stream_shuffle_path_spreads_incomplete_keys(spark, folder):
     got = read_sink(spark, layout.outcomes, OUTCOME_SCHEMA)
     expected = duck_views(folder).execute(q.OUTCOMES_SQL).fetchall()
     assert bag(got.collect()) == bag(expected)
+
+
+def test_continuous_queries_reach_the_batch_result(spark, folder):
+    from commentflow.streaming import start_comment_stream
+
+    inbox = Inbox(spark, folder)
+    layout = StreamLayout(new_work_dir(spark, "continuous"))
+    inbox.deliver()
+    queries = start_comment_stream(
+        spark, inbox.path, q.subjects_table(spark, folder), layout,
+        processing_time="100 milliseconds",
+    )
+    try:
+        for query in queries:
+            query.processAllAvailable()
+        queries[1].processAllAvailable()
+        queries[2].processAllAvailable()
+    finally:
+        for query in queries:
+            query.stop()
+    con = duck_views(folder)
+    assert bag(read_stream_comments(spark, layout).collect()) == bag(
+        con.execute(q.APPENDED_COMMENTS_SQL).fetchall()
+    )
+    assert bag(read_stream_failures(spark, layout).collect()) == bag(
+        con.execute(q.FAILED_REQUESTS_SQL).fetchall()
+    )
