@@ -1,6 +1,6 @@
 """Table operators: validation, lookup, body choice, reports and audits."""
 
-from commentflow.operators.body import apply_comment_body
+from commentflow.operators.body import apply_comment_body, with_body
 from commentflow.operators.lookup import (
     HotKey,
     TableSize,
@@ -70,4 +70,5 @@ __all__ = [
     "unresolved_subject_keys",
     "valid_requests",
     "validate_requests",
+    "with_body",
 ]

@@ -32,3 +32,7 @@ def apply_comment_body(df: DataFrame, body: str | Column | None = None) -> DataF
         error = missing
         columns.append("error_code")
     return df.withColumn("body", text).withColumn("error_code", error).select(*columns)
+
+
+# The same operator under its short name.
+with_body = apply_comment_body

@@ -59,9 +59,18 @@ def read_run_table(
     return df.select(*columns)
 
 
-def append_comments(comments: DataFrame, table: str, run_id: str) -> None:
-    """Store one run's comments (request_id, subject_id, body, created_at)."""
-    write_run_partition(comments.select(*COMMENT_COLUMNS), table, run_id)
+def append_comments(df: DataFrame, table: str, run_id: str) -> None:
+    """Store one run's comments as the ``run_id`` partition of ``table``.
+
+    ``df`` is either outcomes (one comment per row without ``error_code``,
+    created at its ``requested_at``) or comments already shaped as
+    request_id, subject_id, body, created_at.
+    """
+    if "error_code" in df.columns:
+        df = df.where(F.col("error_code").isNull()).select(
+            "request_id", "subject_id", "body", F.col("requested_at").alias("created_at")
+        )
+    write_run_partition(df.select(*COMMENT_COLUMNS), table, run_id)
 
 
 def read_comments(

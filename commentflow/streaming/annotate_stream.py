@@ -59,8 +59,7 @@ def _start(
 
 
 def annotate_stream(
-    spark: SparkSession,
-    requests_dir: str,
+    requests: DataFrame | str,
     subjects: DataFrame,
     outcomes_path: str,
     checkpoint: str,
@@ -75,16 +74,22 @@ def annotate_stream(
 ) -> StreamingQuery:
     """Start the query that appends outcomes of arriving request files.
 
-    ``subjects`` is checked (unique keys, no null ids) and measured once at
+    ``requests`` is a streaming DataFrame of requests, or the folder the
+    request files arrive in (read with the declared schema, at most
+    ``max_files_per_trigger`` files per micro-batch). ``subjects`` is checked (unique keys, no null ids) and measured once at
     start. When it is too large to broadcast, rows of the given ``hot_keys``
     and rows with incomplete keys are salted; a stream cannot be counted in
     advance, so hot keys come from the caller, for example from
     :func:`commentflow.operators.find_hot_keys` over an earlier batch.
     """
     subject_size = check_subjects(subjects)
-    requests = read_requests(
-        spark, requests_dir, streaming=True, max_files_per_trigger=max_files_per_trigger
-    )
+    if isinstance(requests, str):
+        requests = read_requests(
+            subjects.sparkSession,
+            requests,
+            streaming=True,
+            max_files_per_trigger=max_files_per_trigger,
+        )
     outcomes = annotate(
         requests,
         subjects,
@@ -197,7 +202,6 @@ def run_comment_stream(
     """
     layout = layout if isinstance(layout, StreamLayout) else StreamLayout(layout)
     annotate_stream(
-        spark,
         requests_dir,
         subjects,
         layout.outcomes,
@@ -234,7 +238,6 @@ def start_comment_stream(
     continuous = {"available_now": False, "processing_time": processing_time}
     return [
         annotate_stream(
-            spark,
             requests_dir,
             subjects,
             layout.outcomes,

@@ -116,3 +116,17 @@ def test_quarantine_and_valid_rows_account_for_every_request(spark, folder):
     assert valid.count() + held.count() == requests.count()
     assert held.where(F.col("error_code").isNull()).count() == 0
     assert bag(held.collect()) == bag(duck_views(folder).execute(q.QUARANTINED_REQUESTS_SQL).fetchall())
+
+
+def test_append_comments_takes_outcomes_or_comments(spark, folder):
+    from commentflow.operators import comments_of
+    from commentflow.sources import append_comments, read_comments
+
+    outcomes = q.outcomes(spark, folder)
+    table = new_work_dir(spark, "append")
+    append_comments(outcomes, table, "from-outcomes")
+    append_comments(comments_of(outcomes), table, "from-comments")
+    a = read_comments(spark, table, "from-outcomes").collect()
+    b = read_comments(spark, table, "from-comments").collect()
+    assert bag(a) == bag(b)
+    assert bag(a) == bag(duck_views(folder).execute(q.APPENDED_COMMENTS_SQL).fetchall())

@@ -69,7 +69,7 @@ def test_stopped_and_restarted_stream_equals_batch(spark, folder):
     subjects = q.subjects_table(spark, folder)
     inbox.deliver(3)
     query = annotate_stream(
-        spark, inbox.path, subjects, layout.outcomes, layout.checkpoint("outcomes"),
+        inbox.path, subjects, layout.outcomes, layout.checkpoint("outcomes"),
         available_now=False, processing_time="100 milliseconds", max_files_per_trigger=1,
     )
     deadline = time.time() + 120
@@ -78,7 +78,7 @@ def test_stopped_and_restarted_stream_equals_batch(spark, folder):
     query.stop()
     inbox.deliver()
     annotate_stream(
-        spark, inbox.path, subjects, layout.outcomes, layout.checkpoint("outcomes")
+        inbox.path, subjects, layout.outcomes, layout.checkpoint("outcomes")
     ).awaitTermination()
     got = read_sink(spark, layout.outcomes, OUTCOME_SCHEMA)
     expected = duck_views(folder).execute(q.OUTCOMES_SQL).fetchall()
@@ -108,7 +108,7 @@ def test_stream_shuffle_path_spreads_incomplete_keys(spark, folder):
     layout = StreamLayout(new_work_dir(spark, "shuffle"))
     inbox.deliver()
     annotate_stream(
-        spark, inbox.path, q.subjects_table(spark, folder), layout.outcomes,
+        inbox.path, q.subjects_table(spark, folder), layout.outcomes,
         layout.checkpoint("outcomes"), broadcast_limit_bytes=0,
     ).awaitTermination()
     got = read_sink(spark, layout.outcomes, OUTCOME_SCHEMA)
@@ -141,3 +141,17 @@ def test_continuous_queries_reach_the_batch_result(spark, folder):
     assert bag(read_stream_failures(spark, layout).collect()) == bag(
         con.execute(q.FAILED_REQUESTS_SQL).fetchall()
     )
+
+
+def test_annotate_stream_takes_a_streaming_frame(spark, folder):
+    from commentflow.sources import read_requests
+
+    inbox = Inbox(spark, folder)
+    layout = StreamLayout(new_work_dir(spark, "frame"))
+    inbox.deliver()
+    requests = read_requests(spark, inbox.path, streaming=True)
+    annotate_stream(
+        requests, q.subjects_table(spark, folder), layout.outcomes, layout.checkpoint("outcomes")
+    ).awaitTermination()
+    got = read_sink(spark, layout.outcomes, OUTCOME_SCHEMA)
+    assert bag(got.collect()) == bag(duck_views(folder).execute(q.OUTCOMES_SQL).fetchall())

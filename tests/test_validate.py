@@ -76,3 +76,10 @@ def test_apply_comment_body_without_error_column(spark):
     assert got[12] == (None, "missing_body")
     assert got[13] == ("", None)
     assert got[14] == ("  \n", None)
+
+
+def test_with_body_is_apply_comment_body(spark):
+    from commentflow.operators import with_body
+
+    df = _requests(spark).select("request_id", "body")
+    assert with_body(df, "t").collect() == apply_comment_body(df, "t").collect()
