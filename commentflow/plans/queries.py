@@ -106,7 +106,7 @@ def comment_run(
 
 
 # ---------------------------------------------------------------------------
-# Reference SQL. Key parsing follows the same rules as the Spark functions:
+# Stated SQL. Key parsing follows the same rules as the Spark functions:
 # pieces of str_split are 1-based, parseInt is spelled out with regexes.
 
 SPLIT_AND_PARSE_SQL = r"""

@@ -1,4 +1,4 @@
-"""Each standard query equals its reference SQL, run by DuckDB on the same files."""
+"""Each standard query equals the SQL stated beside it, run by DuckDB on the same files."""
 
 from __future__ import annotations
 
@@ -44,13 +44,13 @@ def folder(request, data_root):
 
 
 @pytest.mark.parametrize("name", sorted(QUERY_SQL))
-def test_query_equals_reference_sql(spark, folder, name):
+def test_query_equals_stated_sql(spark, folder, name):
     got = getattr(q, name)(spark, folder)
     expected = duck_views(folder).execute(QUERY_SQL[name]).fetchall()
     assert bag(got.collect()) == bag(expected)
 
 
-def test_salted_plan_equals_reference_sql(spark, data_root):
+def test_salted_plan_equals_stated_sql(spark, data_root):
     """The shuffle path, forced, with every repeated key salted, on dirty data."""
     folder = data_dir(data_root, "odd")
     outcomes = annotate(
@@ -66,7 +66,7 @@ def test_salted_plan_equals_reference_sql(spark, data_root):
     assert bag(outcomes.collect()) == bag(expected)
 
 
-def test_saved_lookup_shuffle_path_equals_reference_sql(spark, data_root):
+def test_saved_lookup_shuffle_path_equals_stated_sql(spark, data_root):
     folder = data_dir(data_root, "odd")
     got = annotate_from_saved_lookups(
         q.requests_table(spark, folder), q.responses_table(spark, folder), broadcast_limit_bytes=0

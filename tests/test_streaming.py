@@ -22,7 +22,7 @@ from conftest import bag, data_dir, duck_views
 
 
 class Inbox:
-    """The odd request table as Parquet files, moved into a watched folder in rounds."""
+    """The odd request table as Parquet files, moved into a watched folder a few at a time."""
 
     def __init__(self, spark, folder, n_files=5):
         self.spark = spark
