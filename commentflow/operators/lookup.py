@@ -12,10 +12,13 @@ lookup side may be small enough to broadcast, or as large as the request side.
   all requests) and rows whose key is incomplete (null keys hash alike). Hot
   keys are found by an exact, map-side-combined count; each gets a number of
   salts so that no slice holds more than a threshold of rows, and the lookup
-  row of a hot key is copied once per salt. Rows with incomplete keys, which
-  can match nothing, are spread over all partitions. The hot-key list holds at
-  most ``1 / hot_key_share`` keys, so its broadcast is bounded whatever the
-  data size.
+  row of a hot key is copied once per salt. A key is hot when it holds more
+  rows than a quarter of an average shuffle partition (all rows over
+  ``spark.sql.shuffle.partitions``), and its slices are about that size, so
+  no task gets much more than its share. Rows with incomplete keys, which
+  can match nothing, are spread over all partitions. The hot-key list holds
+  at most four keys per shuffle partition, so its broadcast is bounded by
+  configuration, not by the data size.
 
 Rows are never dropped, capped or sampled: the salt only decides where a row
 is joined, and every salt of a hot key finds the same lookup row.
@@ -32,7 +35,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StringType, StructField, StructType
 
 DEFAULT_BROADCAST_LIMIT_BYTES = 128 * 1024 * 1024
-DEFAULT_HOT_KEY_SHARE = 0.001
+# A key is hot above max(min_hot_rows, hot_key_share * rows). With no share
+# given, it is a quarter of one shuffle partition's share: slices of a quarter
+# partition land evenly enough when they hash into partitions, and at most
+# four hot keys per partition keep the broadcast hot-key list small.
+DEFAULT_HOT_KEY_SHARE: float | None = None
+SLICES_PER_PARTITION = 4
 DEFAULT_MIN_HOT_ROWS = 50_000
 _SALT = "_lookup_salt"
 _N_SALTS = "_lookup_n_salts"
@@ -84,18 +92,25 @@ def _complete(keys: list[str]) -> Column:
     return reduce(lambda a, b: a & b, [F.col(k).isNotNull() for k in keys])
 
 
+def _shuffle_partitions(df: DataFrame) -> int:
+    return max(int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")), 1)
+
+
 def find_hot_keys(
     df: DataFrame,
     keys: list[str],
-    hot_key_share: float = DEFAULT_HOT_KEY_SHARE,
+    hot_key_share: float | None = DEFAULT_HOT_KEY_SHARE,
     min_hot_rows: int = DEFAULT_MIN_HOT_ROWS,
 ) -> list[HotKey]:
     """Keys of ``df`` with at least ``max(min_hot_rows, share * rows)`` rows.
 
-    The count is a grouped aggregation with map-side combine, so a hot key is
-    one partial row per task before the shuffle. At most ``1 / hot_key_share``
-    keys can pass the threshold, which bounds what reaches the driver.
+    The share defaults to a quarter of one shuffle partition's. The count is a grouped
+    aggregation with map-side combine, so a hot key is one partial row per
+    task before the shuffle. At most ``1 / share`` keys can pass the
+    threshold, which bounds what reaches the driver.
     """
+    if hot_key_share is None:
+        hot_key_share = 1.0 / (SLICES_PER_PARTITION * _shuffle_partitions(df))
     total = df.count()
     threshold = max(int(min_hot_rows), math.ceil(hot_key_share * total), 1)
     counts = (
@@ -127,7 +142,7 @@ def lookup_join(
     right_size: TableSize | None = None,
     broadcast_limit_bytes: int = DEFAULT_BROADCAST_LIMIT_BYTES,
     hot_keys: list[HotKey] | None = None,
-    hot_key_share: float = DEFAULT_HOT_KEY_SHARE,
+    hot_key_share: float | None = DEFAULT_HOT_KEY_SHARE,
     min_hot_rows: int = DEFAULT_MIN_HOT_ROWS,
     seed: int = 7,
 ) -> DataFrame:
@@ -155,7 +170,7 @@ def lookup_join(
             if left.isStreaming
             else find_hot_keys(left, keys, hot_key_share, min_hot_rows)
         )
-    spread = max(int(left.sparkSession.conf.get("spark.sql.shuffle.partitions")), 1)
+    spread = _shuffle_partitions(left)
 
     if hot_keys:
         hot = F.broadcast(_hot_key_frame(left, keys, hot_keys))

@@ -72,7 +72,7 @@ def resolve_subjects(
     subject_size: TableSize | None = None,
     broadcast_limit_bytes: int = DEFAULT_BROADCAST_LIMIT_BYTES,
     hot_keys: list[HotKey] | None = None,
-    hot_key_share: float = DEFAULT_HOT_KEY_SHARE,
+    hot_key_share: float | None = DEFAULT_HOT_KEY_SHARE,
     min_hot_rows: int = DEFAULT_MIN_HOT_ROWS,
 ) -> DataFrame:
     """Add the subject id matching each row's exact (owner, repo, pull_number).

@@ -24,7 +24,7 @@ def annotate(
     subject_size: TableSize | None = None,
     broadcast_limit_bytes: int = DEFAULT_BROADCAST_LIMIT_BYTES,
     hot_keys: list[HotKey] | None = None,
-    hot_key_share: float = DEFAULT_HOT_KEY_SHARE,
+    hot_key_share: float | None = DEFAULT_HOT_KEY_SHARE,
     min_hot_rows: int = DEFAULT_MIN_HOT_ROWS,
 ) -> DataFrame:
     """Outcomes: every request row with its key, subject id and first failure.
