@@ -17,6 +17,8 @@ from commentflow.operators.lookups import (
 )
 from commentflow.operators.reports import (
     approx_commented_subject_count,
+    busiest_targets,
+    comment_history_per_subject,
     comment_receipts,
     commented_subject_count,
     comments_of,
@@ -47,7 +49,9 @@ __all__ = [
     "annotate_from_saved_lookups",
     "apply_comment_body",
     "approx_commented_subject_count",
+    "busiest_targets",
     "check_subjects",
+    "comment_history_per_subject",
     "comment_receipts",
     "commented_subject_count",
     "comments_of",

@@ -11,7 +11,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from commentflow.functions.responses import comment_receipt
-from commentflow.schemas import FAILURE_COLUMNS, SUBJECT_KEY, SUBJECT_NOT_FOUND
+from commentflow.schemas import (
+    COMMENT_COLUMNS,
+    FAILURE_COLUMNS,
+    SUBJECT_KEY,
+    SUBJECT_NOT_FOUND,
+)
 
 # Relative standard deviation of the distinct-count sketch. The estimate must
 # stay within 5% of the exact count; 1% keeps that bound at five deviations.
@@ -102,3 +107,41 @@ def repository_outcome_counts(outcomes: DataFrame) -> DataFrame:
         F.count_if(F.col("error_code").isNull()).alias("n_comments"),
         F.count_if(F.col("error_code").isNotNull()).alias("n_failed"),
     )
+
+
+def busiest_targets(outcomes: DataFrame, top: int = 20) -> DataFrame:
+    """The ``top`` parsed targets drawing the most request rows.
+
+    Columns: owner, repo, pull_number, n_requests, share (of all request
+    rows). Rows without a complete key are left out. Ties are broken by the
+    key, so the report is the same on every run. The grouping combines
+    map-side, and the top-k is taken per partition before one small merge.
+    This shows which keys the lookup will salt, and which pull requests a
+    looping workflow floods.
+    """
+    total = outcomes.agg(F.count(F.lit(1))).scalar()
+    keyed = outcomes.where(
+        F.col("owner").isNotNull() & F.col("repo").isNotNull() & F.col("pull_number").isNotNull()
+    )
+    counts = keyed.groupBy(*SUBJECT_KEY).agg(F.count(F.lit(1)).alias("n_requests"))
+    order = [F.col("n_requests").desc(), *SUBJECT_KEY]
+    return (
+        counts.orderBy(*order)
+        .limit(top)
+        .select(*SUBJECT_KEY, "n_requests", (F.col("n_requests") / total).alias("share"))
+        .orderBy(*order)
+    )
+
+
+def comment_history_per_subject(history: DataFrame, outcomes: DataFrame) -> DataFrame:
+    """Comments per pull request over earlier comments plus one run's new ones.
+
+    Columns: subject_id, n_comments, first_created_at, last_created_at.
+    Nothing is deduplicated: a comment stored twice counts twice.
+    """
+    comments = history.select(*COMMENT_COLUMNS).unionByName(comments_of(outcomes))
+    return comments.groupBy("subject_id").agg(
+        F.count(F.lit(1)).alias("n_comments"),
+        F.min("created_at").alias("first_created_at"),
+        F.max("created_at").alias("last_created_at"),
+    )

@@ -33,7 +33,11 @@ from commentflow.operators.lookups import (
 from commentflow.operators.reports import (
     approx_commented_subject_count as approx_commented_subject_count_op,
 )
+from commentflow.operators.reports import busiest_targets as busiest_targets_op
 from commentflow.operators.reports import comment_receipts as comment_receipts_op
+from commentflow.operators.reports import (
+    comment_history_per_subject as comment_history_per_subject_op,
+)
 from commentflow.operators.reports import (
     commented_subject_count as commented_subject_count_op,
 )
@@ -293,6 +297,27 @@ HAVING count(DISTINCT subject_id) > 1
     OR (count(DISTINCT subject_id) = 1 AND count(*) FILTER (WHERE subject_id IS NULL) > 0)
 """
 
+BUSIEST_TARGETS_SQL = f"""
+SELECT owner, repo, pull_number, n_requests,
+       n_requests / (SELECT count(*) FROM comment_requests) AS share
+FROM (SELECT owner, repo, pull_number, count(*) AS n_requests
+      FROM ({OUTCOMES_SQL}) o
+      WHERE owner IS NOT NULL AND repo IS NOT NULL AND pull_number IS NOT NULL
+      GROUP BY owner, repo, pull_number) c
+ORDER BY n_requests DESC, owner, repo, pull_number
+LIMIT 20
+"""
+
+COMMENT_HISTORY_PER_SUBJECT_SQL = f"""
+SELECT subject_id, count(*) AS n_comments,
+       min(created_at) AS first_created_at, max(created_at) AS last_created_at
+FROM (SELECT request_id, subject_id, body, created_at FROM posted_comments
+      UNION ALL
+      SELECT request_id, subject_id, body, requested_at AS created_at
+      FROM ({OUTCOMES_SQL}) o WHERE error_code IS NULL) c
+GROUP BY subject_id
+"""
+
 STORED_REQUESTS_SQL = """
 SELECT request_id, requested_at, repository, ref, body FROM comment_requests
 """
@@ -447,3 +472,15 @@ def repeated_request_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 def conflicting_saved_lookups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Request_ids whose saved responses disagree, with their answer counts."""
     return conflicting_saved_lookups_op(responses_table(spark, data_dir))
+
+
+def busiest_targets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 20 parsed targets drawing the most request rows, with their share."""
+    return busiest_targets_op(outcomes(spark, data_dir))
+
+
+def comment_history_per_subject(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Comments per pull request over the stored history plus this run's comments."""
+    return comment_history_per_subject_op(
+        posted_comments_table(spark, data_dir), outcomes(spark, data_dir)
+    )

@@ -77,3 +77,14 @@ def test_measure_counts_string_bytes(spark):
     size = measure(df)
     assert size.rows == 3
     assert size.bytes == 3 * 24 + 8
+
+
+def test_default_threshold_follows_shuffle_partitions(spark):
+    left = _skewed(spark)
+    n = left.count()
+    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    threshold = max(1_000, -(-n // (4 * partitions)))
+    hot = find_hot_keys(left, ["k1", "k2"], min_hot_rows=1_000)
+    assert [h.key for h in hot] == [("hot", 0)]
+    assert hot[0].salts == -(-10_000 // threshold)
+    assert len(hot) <= 4 * partitions

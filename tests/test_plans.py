@@ -17,7 +17,8 @@ LAZY_QUERIES = [
     "comment_receipts", "request_receipt_or_reason", "outcome_error_counts",
     "commented_subject_count", "approx_commented_subject_count", "comments_per_subject",
     "unresolved_subject_keys", "repository_outcome_counts", "lookup_subject_agreement",
-    "annotate_from_saved_lookups",
+    "annotate_from_saved_lookups", "busiest_targets", "comment_history_per_subject",
+    "repeated_request_rows", "conflicting_saved_lookups",
 ]
 
 

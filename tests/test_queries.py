@@ -35,6 +35,8 @@ QUERY_SQL = {
     "annotate_from_saved_lookups": q.SAVED_LOOKUP_OUTCOMES_SQL,
     "repeated_request_rows": q.REPEATED_REQUEST_ROWS_SQL,
     "conflicting_saved_lookups": q.CONFLICTING_SAVED_LOOKUPS_SQL,
+    "busiest_targets": q.BUSIEST_TARGETS_SQL,
+    "comment_history_per_subject": q.COMMENT_HISTORY_PER_SUBJECT_SQL,
 }
 
 
