@@ -26,12 +26,16 @@ from pyspark.sql.streaming import StreamingQuery
 
 from commentflow.operators.lookup import (
     DEFAULT_BROADCAST_LIMIT_BYTES,
+    DEFAULT_HOT_KEY_SHARE,
+    DEFAULT_MIN_HOT_ROWS,
     HotKey,
+    find_hot_keys,
 )
 from commentflow.operators.reports import comments_of, failed_requests
 from commentflow.operators.resolve import check_subjects
 from commentflow.plans.annotate import annotate
-from commentflow.schemas import COMMENT_SCHEMA, FAILURE_SCHEMA, OUTCOME_SCHEMA
+from commentflow.schemas import COMMENT_SCHEMA, FAILURE_SCHEMA, OUTCOME_SCHEMA, SUBJECT_KEY
+from commentflow.session import path_exists
 from commentflow.sources.tables import read_requests
 
 
@@ -70,6 +74,8 @@ def annotate_stream(
     max_files_per_trigger: int | None = None,
     broadcast_limit_bytes: int = DEFAULT_BROADCAST_LIMIT_BYTES,
     hot_keys: list[HotKey] | None = None,
+    hot_key_share: float | None = DEFAULT_HOT_KEY_SHARE,
+    min_hot_rows: int = DEFAULT_MIN_HOT_ROWS,
     query_name: str | None = None,
 ) -> StreamingQuery:
     """Start the query that appends outcomes of arriving request files.
@@ -77,12 +83,23 @@ def annotate_stream(
     ``requests`` is a streaming DataFrame of requests, or the folder the
     request files arrive in (read with the declared schema, at most
     ``max_files_per_trigger`` files per micro-batch). ``subjects`` is checked (unique keys, no null ids) and measured once at
-    start. When it is too large to broadcast, rows of the given ``hot_keys``
-    and rows with incomplete keys are salted; a stream cannot be counted in
-    advance, so hot keys come from the caller, for example from
-    :func:`commentflow.operators.find_hot_keys` over an earlier batch.
+    start. When it is too large to broadcast, rows with incomplete keys are
+    spread and rows of hot keys are salted. A stream cannot be counted in
+    advance, so the hot keys are the caller's ``hot_keys`` or, failing those,
+    the hot keys of the outcomes this query has already committed to its
+    sink: on every start or restart it learns them from its own history,
+    reading only the three key columns.
     """
     subject_size = check_subjects(subjects)
+    if hot_keys is None:
+        hot_keys = []
+        if subject_size.bytes > broadcast_limit_bytes and path_exists(
+            subjects.sparkSession, f"{outcomes_path.rstrip('/')}/_spark_metadata"
+        ):
+            history = read_sink(subjects.sparkSession, outcomes_path, OUTCOME_SCHEMA)
+            hot_keys = find_hot_keys(
+                history.select(*SUBJECT_KEY), SUBJECT_KEY, hot_key_share, min_hot_rows
+            )
     if isinstance(requests, str):
         requests = read_requests(
             subjects.sparkSession,
@@ -96,7 +113,7 @@ def annotate_stream(
         body,
         subject_size=subject_size,
         broadcast_limit_bytes=broadcast_limit_bytes,
-        hot_keys=hot_keys or [],
+        hot_keys=hot_keys,
     )
     return _start(
         outcomes, outcomes_path, checkpoint, available_now, processing_time, query_name

@@ -155,3 +155,26 @@ def test_annotate_stream_takes_a_streaming_frame(spark, folder):
     ).awaitTermination()
     got = read_sink(spark, layout.outcomes, OUTCOME_SCHEMA)
     assert bag(got.collect()) == bag(duck_views(folder).execute(q.OUTCOMES_SQL).fetchall())
+
+
+def test_restarted_stream_learns_hot_keys_from_its_sink(spark, folder):
+    from commentflow.operators import find_hot_keys
+    from commentflow.schemas import SUBJECT_KEY
+
+    inbox = Inbox(spark, folder)
+    layout = StreamLayout(new_work_dir(spark, "learn"))
+    subjects = q.subjects_table(spark, folder)
+    options = {"broadcast_limit_bytes": 0, "hot_key_share": 0.01, "min_hot_rows": 20}
+    inbox.deliver(2)
+    annotate_stream(
+        inbox.path, subjects, layout.outcomes, layout.checkpoint("outcomes"), **options
+    ).awaitTermination()
+    history = read_sink(spark, layout.outcomes, OUTCOME_SCHEMA).select(*SUBJECT_KEY)
+    assert find_hot_keys(history, SUBJECT_KEY, hot_key_share=0.01, min_hot_rows=20)
+    inbox.deliver()
+    query = annotate_stream(
+        inbox.path, subjects, layout.outcomes, layout.checkpoint("outcomes"), **options
+    )
+    query.awaitTermination()
+    got = read_sink(spark, layout.outcomes, OUTCOME_SCHEMA)
+    assert bag(got.collect()) == bag(duck_views(folder).execute(q.OUTCOMES_SQL).fetchall())
