@@ -34,7 +34,13 @@ from commentflow.operators.lookup import (
 from commentflow.operators.reports import comments_of, failed_requests
 from commentflow.operators.resolve import check_subjects
 from commentflow.plans.annotate import annotate
-from commentflow.schemas import COMMENT_SCHEMA, FAILURE_SCHEMA, OUTCOME_SCHEMA, SUBJECT_KEY
+from commentflow.schemas import (
+    COMMENT_SCHEMA,
+    FAILURE_SCHEMA,
+    OUTCOME_COLUMNS,
+    OUTCOME_SCHEMA,
+    SUBJECT_KEY,
+)
 from commentflow.session import path_exists
 from commentflow.sources.tables import read_requests
 
@@ -46,6 +52,7 @@ def _start(
     available_now: bool,
     processing_time: str | None,
     name: str | None,
+    partition_by: str | None = None,
 ) -> StreamingQuery:
     writer = (
         df.writeStream.format("parquet")
@@ -53,6 +60,8 @@ def _start(
         .option("path", path)
         .option("checkpointLocation", checkpoint)
     )
+    if partition_by:
+        writer = writer.partitionBy(partition_by)
     if name:
         writer = writer.queryName(name)
     if available_now:
@@ -116,13 +125,27 @@ def annotate_stream(
         hot_keys=hot_keys,
     )
     return _start(
-        outcomes, outcomes_path, checkpoint, available_now, processing_time, query_name
+        outcomes.select(*OUTCOME_COLUMNS),
+        outcomes_path,
+        checkpoint,
+        available_now,
+        processing_time,
+        query_name,
+        partition_by="error_code",
     )
 
 
 def read_outcome_stream(spark: SparkSession, outcomes_path: str) -> DataFrame:
-    """The outcome sink read as a stream; only committed files are seen."""
-    return spark.readStream.schema(OUTCOME_SCHEMA).parquet(outcomes_path)
+    """The outcome sink read as a stream; only committed files are seen.
+
+    The sink is partitioned by ``error_code``, so a filter on it prunes whole
+    folders: the comment stream reads only successful outcomes.
+    """
+    return (
+        spark.readStream.schema(OUTCOME_SCHEMA)
+        .parquet(outcomes_path)
+        .select(*OUTCOME_COLUMNS)
+    )
 
 
 def stream_comments(
@@ -273,8 +296,8 @@ def start_comment_stream(
 
 
 def read_sink(spark: SparkSession, path: str, schema) -> DataFrame:
-    """Committed content of a streaming file sink."""
-    return spark.read.schema(schema).parquet(path)
+    """Committed content of a streaming file sink, in the schema's column order."""
+    return spark.read.schema(schema).parquet(path).select(*schema.fieldNames())
 
 
 def read_stream_outcomes(spark: SparkSession, layout: StreamLayout) -> DataFrame:
