@@ -10,16 +10,17 @@ Steps, each safe to repeat:
 
 1. Check the subjects table; a repeated key or a null id stops the job
    before anything is written.
-2. Write the run's outcomes, unless a finished write (``_SUCCESS``) is
-   already there. The expensive join runs once; reading the written table
-   back cuts the lineage for the two steps after it.
+2. Write the run's outcomes. The expensive join runs once; reading the
+   written table back cuts the lineage for the two steps after it.
 3. Replace the run's partition of the comments table with its successful
    outcomes.
 4. Replace the run's partition of the failures table with its failed ones.
 
-A job stopped anywhere is finished by running it again with the same run id:
-step 2 is skipped if done, and steps 3 and 4 overwrite only their own run's
-partition, so the tables end as if the run had finished once.
+After each of steps 2 to 4 has committed, an empty marker folder records it
+(``<store>/runs/<id>/done/<step>``). A job stopped anywhere is finished by
+running it again with the same run id: finished steps are skipped, and an
+unfinished step overwrites only its own run's data, so the tables end as if
+the run had finished once.
 """
 
 from __future__ import annotations
@@ -61,6 +62,9 @@ class CommentStore:
     def outcomes(self, run_id: str) -> str:
         return f"{self.root.rstrip('/')}/runs/{check_name(run_id)}/outcomes"
 
+    def step_marker(self, run_id: str, step: str) -> str:
+        return f"{self.root.rstrip('/')}/runs/{check_name(run_id)}/done/{check_name(step)}"
+
 
 @dataclass(frozen=True)
 class CommentRun:
@@ -113,14 +117,29 @@ class CommentJob:
         self.broadcast_limit_bytes = broadcast_limit_bytes
         self.join_options = join_options
 
+    STEPS = ("outcomes", "comments", "failures")
+
     @property
     def result(self) -> CommentRun:
         return CommentRun(self.spark, self.store, self.run_id)
 
+    def is_done(self, step: str) -> bool:
+        """Whether ``step`` of this run has committed."""
+        return is_committed(self.spark, self.store.step_marker(self.run_id, step))
+
+    def status(self) -> dict[str, bool]:
+        """Which steps of this run have committed."""
+        return {step: self.is_done(step) for step in self.STEPS}
+
+    def _mark_done(self, step: str) -> None:
+        self.spark.range(0).write.mode("overwrite").parquet(
+            self.store.step_marker(self.run_id, step)
+        )
+
     def write_outcomes(self) -> DataFrame:
-        """Steps 1 and 2; returns the written outcomes."""
+        """Steps 1 and 2, unless done; returns the written outcomes."""
         folder = self.store.outcomes(self.run_id)
-        if not is_committed(self.spark, folder):
+        if not self.is_done("outcomes"):
             subject_size = check_subjects(self.subjects)
             outcomes = annotate(
                 self.requests,
@@ -131,20 +150,27 @@ class CommentJob:
                 **self.join_options,
             )
             write_outcomes(outcomes, folder)
+            self._mark_done("outcomes")
         return read_outcomes(self.spark, folder)
 
     def append_comments(self) -> None:
-        """Step 3: the run's comments, one per successful request row."""
+        """Step 3, unless done: the run's comments, one per successful request row."""
+        if self.is_done("comments"):
+            return
         outcomes = read_outcomes(self.spark, self.store.outcomes(self.run_id))
         append_comments(comments_of(outcomes), self.store.comments, self.run_id)
+        self._mark_done("comments")
 
     def write_failures(self) -> None:
-        """Step 4: the run's failed request rows with their first reason."""
+        """Step 4, unless done: the run's failed request rows with their first reason."""
+        if self.is_done("failures"):
+            return
         outcomes = read_outcomes(self.spark, self.store.outcomes(self.run_id))
         write_failures(failed_requests(outcomes), self.store.failures, self.run_id)
+        self._mark_done("failures")
 
     def run(self) -> CommentRun:
-        """All steps; finishes a stopped run when given the same run id."""
+        """All steps not yet done; finishes a stopped run given the same run id."""
         self.write_outcomes()
         self.append_comments()
         self.write_failures()

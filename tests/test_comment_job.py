@@ -49,8 +49,13 @@ def test_resumed_run_is_in_the_table_once(spark, folder):
     requests, subjects = q.requests_table(spark, folder), q.subjects_table(spark, folder)
     job = CommentJob(requests, subjects, store)
     job.write_outcomes()
-    job.append_comments()
-    job.append_comments()
+    # A stopped first attempt: part of the run's comments were written, but
+    # the step never committed. A made-up partial partition stands for it.
+    partial = q.outcomes(spark, folder).where("error_code IS NULL").limit(5)
+    from commentflow.sources import append_comments
+
+    append_comments(partial, store.comments, job.run_id)
+    assert not job.is_done("comments")
     again = CommentJob(requests, subjects, store, run_id=job.run_id).run()
     expected = duck_views(folder).execute(q.APPENDED_COMMENTS_SQL).fetchall()
     assert bag(again.history().collect()) == bag(expected)
@@ -130,3 +135,22 @@ def test_append_comments_takes_outcomes_or_comments(spark, folder):
     b = read_comments(spark, table, "from-comments").collect()
     assert bag(a) == bag(b)
     assert bag(a) == bag(duck_views(folder).execute(q.APPENDED_COMMENTS_SQL).fetchall())
+
+
+def test_resumed_run_skips_finished_steps(spark, folder):
+    store = CommentStore(new_work_dir(spark, "skip"))
+    requests, subjects = q.requests_table(spark, folder), q.subjects_table(spark, folder)
+    job = CommentJob(requests, subjects, store)
+    assert job.status() == {"outcomes": False, "comments": False, "failures": False}
+    job.write_outcomes()
+    job.append_comments()
+    assert job.status() == {"outcomes": True, "comments": True, "failures": False}
+    partition = store.comments.replace("file:", "") + f"/run_id={job.run_id}"
+    before = {f: os.path.getmtime(os.path.join(partition, f)) for f in os.listdir(partition)}
+    again = CommentJob(requests, subjects, store, run_id=job.run_id)
+    again.run()
+    after = {f: os.path.getmtime(os.path.join(partition, f)) for f in os.listdir(partition)}
+    assert before == after
+    assert again.status() == {"outcomes": True, "comments": True, "failures": True}
+    expected = duck_views(folder).execute(q.FAILED_REQUESTS_SQL).fetchall()
+    assert bag(again.result.failures().collect()) == bag(expected)
