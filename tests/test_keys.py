@@ -150,3 +150,24 @@ def test_split_matches_javascript_split():
         if repository:
             pieces = re.split("/", repository)
             assert (pieces[0], pieces[1] if len(pieces) > 1 else None) == (owner, repo)
+
+
+_PATH = st.lists(st.sampled_from(list("ab/ \n\tÉ.-_") + [" ", "/x/", "//"]), max_size=8).map("".join)
+
+
+@settings(max_examples=25, deadline=None)
+@given(st.lists(st.one_of(st.none(), _PATH), min_size=1, max_size=40))
+def test_split_repository_matches_python_split(spark, paths):
+    df = spark.createDataFrame([(i, p) for i, p in enumerate(paths)], "i int, repository string")
+    got = {
+        r.i: (r.t.owner, r.t.repo)
+        for r in df.select("i", split_repository(F.col("repository")).alias("t")).collect()
+    }
+    expected = {}
+    for i, path in enumerate(paths):
+        if not path:
+            expected[i] = (None, None)
+        else:
+            pieces = path.split("/")
+            expected[i] = (pieces[0], pieces[1] if len(pieces) > 1 else None)
+    assert got == expected

@@ -83,3 +83,56 @@ def test_with_body_is_apply_comment_body(spark):
 
     df = _requests(spark).select("request_id", "body")
     assert with_body(df, "t").collect() == apply_comment_body(df, "t").collect()
+
+
+def _expected_code(repository, ref, body, subjects):
+    """The first failure of one request, worked out in plain Python."""
+    from test_keys import pull_number_of
+
+    if not repository:
+        return "missing_repository", None
+    if not ref:
+        return "missing_ref", None
+    pieces = repository.split("/")
+    owner, repo = pieces[0], (pieces[1] if len(pieces) > 1 else None)
+    if repo is None:
+        return "invalid_repository", None
+    number = pull_number_of(ref)
+    if number is None:
+        return "invalid_pull_number", None
+    subject = subjects.get((owner, repo, number))
+    if subject is None:
+        return "subject_not_found", None
+    if body is None:
+        return "missing_body", subject
+    return None, subject
+
+
+def test_first_error_rule_matches_brute_force(spark):
+    from hypothesis import given, settings
+    from hypothesis import strategies as st
+
+    subjects = {(o, r, n): f"PR_{o}_{r}_{n}" for o in ("acme", "") for r in ("app", "") for n in (1, 2, -3)}
+    subject_frame = spark.createDataFrame(
+        [(sid, o, r, n) for (o, r, n), sid in subjects.items()], SUBJECT_SCHEMA
+    )
+    repositories = st.one_of(
+        st.none(), st.sampled_from(["", "acme", "acme/app", "acme/app/x", "/app", "acme/", "/", "Acme/app", " acme/app"])
+    )
+    refs = st.one_of(
+        st.none(),
+        st.sampled_from(["", "refs/pull", "refs/pull/1/merge", "refs/pull/ 2", "refs/pull/-3/m",
+                         "refs/heads/main", "refs/pull/0x1/merge", "refs/pull/4/merge", "x/y/+1e3"]),
+    )
+    bodies = st.one_of(st.none(), st.sampled_from(["", "text"]))
+
+    @settings(max_examples=10, deadline=None)
+    @given(st.lists(st.tuples(repositories, refs, bodies), min_size=1, max_size=60))
+    def check(rows):
+        requests = spark.createDataFrame(
+            [(i, AT, repo, ref, body) for i, (repo, ref, body) in enumerate(rows)], REQUEST_SCHEMA
+        )
+        got = {r.request_id: (r.error_code, r.subject_id) for r in annotate(requests, subject_frame).collect()}
+        assert got == {i: _expected_code(*row, subjects) for i, row in enumerate(rows)}
+
+    check()
