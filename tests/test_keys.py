@@ -171,3 +171,13 @@ def test_split_repository_matches_python_split(spark, paths):
             pieces = path.split("/")
             expected[i] = (pieces[0], pieces[1] if len(pieces) > 1 else None)
     assert got == expected
+
+
+def test_same_results_with_ansi_mode_off(spark):
+    df = spark.createDataFrame([(r,) for r, _ in REF_CASES], "ref string")
+    spark.conf.set("spark.sql.ansi.enabled", "false")
+    try:
+        got = df.select("ref", parse_pull_number(F.col("ref")).alias("n")).collect()
+    finally:
+        spark.conf.unset("spark.sql.ansi.enabled")
+    assert [(r.ref, r.n) for r in got] == REF_CASES
