@@ -73,8 +73,11 @@ def annotate_from_saved_lookups(
     subject id is the decoded id saved for the request_id, and a request with
     none fails with ``subject_not_found``, after any validation failure and
     before ``missing_body``. Responses for unknown request_ids are ignored.
+    Needs the session's checkpoint folder, where the decoded ids are kept.
     """
-    ids = saved_subject_ids(responses)
+    # Written once to the shared checkpoint folder: the size measurement and
+    # the join then read the decoded ids instead of parsing the JSON twice.
+    ids = saved_subject_ids(responses).checkpoint()
     joined = lookup_join(
         validate_requests(requests),
         ids,
