@@ -7,7 +7,15 @@ lookup side may be small enough to broadcast, or as large as the request side.
 * **Broadcast** when the lookup side's size is *measured* (an exact aggregate
   of its row footprint, not an estimate) and below a limit. The request side
   is then never shuffled, so skew cannot hurt.
-* **Salted shuffle join** otherwise. Two kinds of rows would pile up in one
+* **Broadcast of the needed rows** when the lookup side is too large, but the
+  rows the left side actually asks for are not. The requested keys are
+  counted (an aggregation that combines map-side, so only distinct keys
+  travel); a left semi join keeps the lookup rows among them. That reduced
+  side is checkpointed to the shared checkpoint folder and measured. If it
+  fits, it is broadcast, and the large left side, bodies and all, is never
+  shuffled. The same counts give the hot keys for the next tier.
+* **Salted shuffle join** otherwise, against the reduced lookup side. Two
+  kinds of rows would pile up in one
   shuffle partition: rows of a hot key (one pull request may draw a third of
   all requests) and rows whose key is incomplete (null keys hash alike). Hot
   keys are found by an exact, map-side-combined count; each gets a number of
@@ -109,19 +117,31 @@ def find_hot_keys(
     task before the shuffle. At most ``1 / share`` keys can pass the
     threshold, which bounds what reaches the driver.
     """
+    return _hot_keys_from_counts(
+        _key_counts(df, keys), keys, df.count(), hot_key_share, min_hot_rows, df
+    )
+
+
+def _key_counts(df: DataFrame, keys: list[str]) -> DataFrame:
+    """Rows per complete key of ``df``, combined map-side."""
+    return df.where(_complete(keys)).groupBy(*keys).agg(F.count(F.lit(1)).alias("rows"))
+
+
+def _hot_keys_from_counts(
+    counts: DataFrame,
+    keys: list[str],
+    total: int,
+    hot_key_share: float | None,
+    min_hot_rows: int,
+    df: DataFrame,
+) -> list[HotKey]:
     if hot_key_share is None:
         hot_key_share = 1.0 / (SLICES_PER_PARTITION * _shuffle_partitions(df))
-    total = df.count()
     threshold = max(int(min_hot_rows), math.ceil(hot_key_share * total), 1)
-    counts = (
-        df.where(_complete(keys))
-        .groupBy(*keys)
-        .agg(F.count(F.lit(1)).alias("rows"))
-        .where(F.col("rows") >= threshold)
-    )
+    hot = counts.where(F.col("rows") >= threshold)
     return [
         HotKey(tuple(r[k] for k in keys), int(r["rows"]), math.ceil(r["rows"] / threshold))
-        for r in counts.collect()
+        for r in hot.collect()
     ]
 
 
@@ -151,9 +171,12 @@ def lookup_join(
     Output: the columns of ``left`` then the non-key columns of ``right`` (null
     where nothing matches). Left rows are neither multiplied nor dropped.
 
-    ``right_size`` is measured when not given. ``hot_keys`` is found with an
-    extra counting pass when not given, except on a streaming ``left``, where
-    no pass over the stream is possible and only incomplete keys are spread.
+    ``right_size`` is measured when not given. Past the broadcast limit, a
+    batch ``left`` is counted per key once: the counts select the lookup rows
+    needed, and give the hot keys unless ``hot_keys`` is passed. That tier
+    needs the session's checkpoint folder. A streaming ``left`` cannot be
+    counted, so it joins the whole lookup side, salting only the given hot
+    keys and spreading incomplete keys.
     """
     left_columns = list(left.columns)
     values = [c for c in right.columns if c not in keys]
@@ -164,12 +187,18 @@ def lookup_join(
     if right_size.bytes <= broadcast_limit_bytes:
         return left.join(F.broadcast(right), keys, "left").select(*output)
 
+    if not left.isStreaming:
+        counts = _key_counts(left, keys).checkpoint()
+        needed = right.join(counts.select(*keys), keys, "left_semi").checkpoint()
+        if measure(needed).bytes <= broadcast_limit_bytes:
+            return left.join(F.broadcast(needed), keys, "left").select(*output)
+        right = needed
+        if hot_keys is None:
+            hot_keys = _hot_keys_from_counts(
+                counts, keys, left.count(), hot_key_share, min_hot_rows, left
+            )
     if hot_keys is None:
-        hot_keys = (
-            []
-            if left.isStreaming
-            else find_hot_keys(left, keys, hot_key_share, min_hot_rows)
-        )
+        hot_keys = []
     spread = _shuffle_partitions(left)
 
     if hot_keys:

@@ -61,7 +61,7 @@ def test_salted_rows_spread_over_partitions(spark):
     left, right = _skewed(spark), _lookup(spark)
     salted = lookup_join(
         left, right, ["k1", "k2"], right_size=TableSize(1, 10**12),
-        hot_key_share=0.01, min_hot_rows=1,
+        broadcast_limit_bytes=0, hot_key_share=0.01, min_hot_rows=1,
     )
     key = "spark.sql.adaptive.coalescePartitions.enabled"
     spark.conf.set(key, "false")
@@ -88,3 +88,21 @@ def test_default_threshold_follows_shuffle_partitions(spark):
     assert [h.key for h in hot] == [("hot", 0)]
     assert hot[0].salts == -(-10_000 // threshold)
     assert len(hot) <= 4 * partitions
+
+
+def test_only_the_needed_lookup_rows_are_broadcast(spark):
+    """A large lookup side of which the left side asks for few keys."""
+    left = _skewed(spark)
+    wide = spark.range(200_000).select(
+        F.concat(F.lit("k"), F.col("id").cast("string")).alias("k1"),
+        F.lit(0).cast("int").alias("k2"),
+        F.concat(F.lit("v"), F.col("id").cast("string")).alias("value"),
+    ).unionByName(spark.createDataFrame([("hot", 0, "v_hot")], "k1 string, k2 int, value string"))
+    full, needed = measure(wide), measure(wide.where(F.col("k1").isin(
+        *[f"k{i}" for i in range(997)], "hot")))
+    limit = (full.bytes + needed.bytes) // 2
+    joined = lookup_join(left, wide, ["k1", "k2"], right_size=full, broadcast_limit_bytes=limit)
+    plan = joined._jdf.queryExecution().executedPlan().toString()
+    assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
+    expected = lookup_join(left, wide, ["k1", "k2"], right_size=TableSize(1, 0))
+    assert bag(joined.collect()) == bag(expected.collect())
