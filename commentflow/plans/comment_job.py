@@ -16,7 +16,7 @@ Steps, each safe to repeat:
    outcomes.
 4. Replace the run's partition of the failures table with its failed ones.
 
-After each of steps 2 to 4 has committed, an empty marker folder records it
+After each of steps 2 to 4 has committed, an empty marker file records it
 (``<store>/runs/<id>/done/<step>``). A job stopped anywhere is finished by
 running it again with the same run id: finished steps are skipped, and an
 unfinished step overwrites only its own run's data, so the tables end as if
@@ -34,7 +34,7 @@ from commentflow.operators.lookup import DEFAULT_BROADCAST_LIMIT_BYTES
 from commentflow.operators.reports import comments_of, failed_requests
 from commentflow.operators.resolve import check_subjects
 from commentflow.plans.annotate import annotate
-from commentflow.session import check_name, is_committed
+from commentflow.session import check_name, path_exists, touch
 from commentflow.sources.sinks import (
     append_comments,
     read_comments,
@@ -125,16 +125,14 @@ class CommentJob:
 
     def is_done(self, step: str) -> bool:
         """Whether ``step`` of this run has committed."""
-        return is_committed(self.spark, self.store.step_marker(self.run_id, step))
+        return path_exists(self.spark, self.store.step_marker(self.run_id, step))
 
     def status(self) -> dict[str, bool]:
         """Which steps of this run have committed."""
         return {step: self.is_done(step) for step in self.STEPS}
 
     def _mark_done(self, step: str) -> None:
-        self.spark.range(0).write.mode("overwrite").parquet(
-            self.store.step_marker(self.run_id, step)
-        )
+        touch(self.spark, self.store.step_marker(self.run_id, step))
 
     def write_outcomes(self) -> DataFrame:
         """Steps 1 and 2, unless done; returns the written outcomes."""

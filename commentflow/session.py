@@ -55,6 +55,8 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hadoop_path))
 
 
-def is_committed(spark: SparkSession, folder: str) -> bool:
-    """Whether a batch write into ``folder`` finished: its ``_SUCCESS`` marker exists."""
-    return path_exists(spark, f"{folder.rstrip('/')}/_SUCCESS")
+def touch(spark: SparkSession, path: str) -> None:
+    """Create an empty file at ``path`` (parents included), replacing none."""
+    fs, hadoop_path = _hadoop_path(spark, path)
+    if not fs.exists(hadoop_path):
+        fs.create(hadoop_path, False).close()
