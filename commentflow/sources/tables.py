@@ -74,9 +74,12 @@ def read_requests(
     format: str = "parquet",
     streaming: bool = False,
     max_files_per_trigger: int | None = None,
+    check_columns: bool = True,
 ) -> DataFrame:
     """Comment requests: request_id, requested_at, repository, ref, body."""
-    return read_table(spark, path, REQUEST_SCHEMA, format, streaming, max_files_per_trigger)
+    return read_table(
+        spark, path, REQUEST_SCHEMA, format, streaming, max_files_per_trigger, check_columns
+    )
 
 
 def read_subjects(spark: SparkSession, path: str) -> DataFrame:

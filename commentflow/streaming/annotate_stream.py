@@ -33,6 +33,7 @@ from commentflow.operators.lookup import (
 )
 from commentflow.operators.reports import comments_of, failed_requests
 from commentflow.operators.resolve import check_subjects
+from commentflow.operators.validate import validate_requests
 from commentflow.plans.annotate import annotate
 from commentflow.schemas import (
     COMMENT_SCHEMA,
@@ -95,20 +96,18 @@ def annotate_stream(
     start. When it is too large to broadcast, rows with incomplete keys are
     spread and rows of hot keys are salted. A stream cannot be counted in
     advance, so the hot keys are the caller's ``hot_keys`` or, failing those,
-    the hot keys of the outcomes this query has already committed to its
-    sink: on every start or restart it learns them from its own history,
-    reading only the three key columns.
+    learned at start from what is already there. A restart counts the outcomes
+    this query has committed to its sink; a first start counts the request
+    files already waiting in the folder. Either way only key columns are read.
     """
+    spark = subjects.sparkSession
     subject_size = check_subjects(subjects)
     if hot_keys is None:
         hot_keys = []
-        if subject_size.bytes > broadcast_limit_bytes and path_exists(
-            subjects.sparkSession, f"{outcomes_path.rstrip('/')}/_spark_metadata"
-        ):
-            history = read_sink(subjects.sparkSession, outcomes_path, OUTCOME_SCHEMA)
-            hot_keys = find_hot_keys(
-                history.select(*SUBJECT_KEY), SUBJECT_KEY, hot_key_share, min_hot_rows
-            )
+        if subject_size.bytes > broadcast_limit_bytes:
+            seen = _keys_seen_so_far(spark, requests, outcomes_path)
+            if seen is not None:
+                hot_keys = find_hot_keys(seen, SUBJECT_KEY, hot_key_share, min_hot_rows)
     if isinstance(requests, str):
         requests = read_requests(
             subjects.sparkSession,
@@ -135,6 +134,18 @@ def annotate_stream(
     )
 
 
+def _keys_seen_so_far(
+    spark: SparkSession, requests: DataFrame | str, outcomes_path: str
+) -> DataFrame | None:
+    """Parsed keys of the stream's history, or of its waiting backlog."""
+    if path_exists(spark, f"{outcomes_path.rstrip('/')}/_spark_metadata"):
+        return read_sink(spark, outcomes_path, OUTCOME_SCHEMA).select(*SUBJECT_KEY)
+    if isinstance(requests, str) and path_exists(spark, requests):
+        backlog = read_requests(spark, requests, check_columns=False)
+        return validate_requests(backlog).select(*SUBJECT_KEY)
+    return None
+
+
 def read_outcome_stream(spark: SparkSession, outcomes_path: str) -> DataFrame:
     """The outcome sink read as a stream; only committed files are seen.
 

@@ -178,3 +178,19 @@ def test_restarted_stream_learns_hot_keys_from_its_sink(spark, folder):
     query.awaitTermination()
     got = read_sink(spark, layout.outcomes, OUTCOME_SCHEMA)
     assert bag(got.collect()) == bag(duck_views(folder).execute(q.OUTCOMES_SQL).fetchall())
+
+
+def test_first_start_counts_the_waiting_backlog(spark, folder):
+    from commentflow.streaming.annotate_stream import _keys_seen_so_far
+
+    inbox = Inbox(spark, folder)
+    layout = StreamLayout(new_work_dir(spark, "backlog"))
+    inbox.deliver()
+    seen = _keys_seen_so_far(spark, inbox.path, layout.outcomes)
+    assert seen is not None and seen.count() == q.requests_table(spark, folder).count()
+    annotate_stream(
+        inbox.path, q.subjects_table(spark, folder), layout.outcomes,
+        layout.checkpoint("outcomes"), broadcast_limit_bytes=0, hot_key_share=0.01, min_hot_rows=20,
+    ).awaitTermination()
+    got = read_sink(spark, layout.outcomes, OUTCOME_SCHEMA)
+    assert bag(got.collect()) == bag(duck_views(folder).execute(q.OUTCOMES_SQL).fetchall())
