@@ -69,3 +69,41 @@ def test_receipt_shape(spark):
     assert row.commentEdge.node.createdAt == at
     assert row.commentEdge.node.body == "  text\n"
     assert row.subject.id == "PR_9"
+
+
+def _responses():
+    from hypothesis import strategies as st
+
+    ids = st.one_of(
+        st.text(alphabet=list("PR_abcXYZ019 é") + ["\\", '"'], max_size=8),
+        st.integers(min_value=-(10**12), max_value=10**12),
+        st.none(),
+    )
+    pull = st.one_of(st.none(), st.fixed_dictionaries({}, optional={"id": ids, "number": st.integers(0, 9)}))
+    repository = st.one_of(
+        st.none(), st.fixed_dictionaries({}, optional={"pullRequest": pull, "nameWithOwner": st.just("a/b")})
+    )
+    doc = st.one_of(
+        st.fixed_dictionaries({}, optional={"repository": repository}),
+        st.lists(st.integers(), max_size=2),
+        st.none(),
+    )
+    return st.tuples(doc, st.booleans(), st.integers(min_value=0, max_value=3))
+
+
+def test_decode_matches_python_json_on_random_documents(spark):
+    from hypothesis import given, settings
+    from hypothesis import strategies as st
+
+    @settings(max_examples=15, deadline=None)
+    @given(st.lists(_responses(), min_size=1, max_size=40))
+    def check(cases):
+        texts = []
+        for doc, pretty, cut in cases:
+            text = json.dumps(doc, indent=2 if pretty else None, ensure_ascii=bool(cut % 2))
+            texts.append(text[: len(text) - cut] if cut == 3 else text)
+        df = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "i int, response string")
+        got = {r.i: r.id for r in df.select("i", decode_subject_id(F.col("response")).alias("id")).collect()}
+        assert got == {i: brute_force_decode(t) for i, t in enumerate(texts)}
+
+    check()
