@@ -42,6 +42,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StringType, StructField, StructType
 
+from commentflow.session import has_checkpoint_dir
+
 DEFAULT_BROADCAST_LIMIT_BYTES = 128 * 1024 * 1024
 # A key is hot above max(min_hot_rows, hot_key_share * rows). With no share
 # given, it is a quarter of one shuffle partition's share: slices of a quarter
@@ -174,7 +176,9 @@ def lookup_join(
     ``right_size`` is measured when not given. Past the broadcast limit, a
     batch ``left`` is counted per key once: the counts select the lookup rows
     needed, and give the hot keys unless ``hot_keys`` is passed. That tier
-    needs the session's checkpoint folder. A streaming ``left`` cannot be
+    keeps its results in the session's checkpoint folder; a session without
+    one goes straight to the salted join against the whole lookup side. A
+    streaming ``left`` cannot be
     counted, so it joins the whole lookup side, salting only the given hot
     keys and spreading incomplete keys.
     """
@@ -187,7 +191,7 @@ def lookup_join(
     if right_size.bytes <= broadcast_limit_bytes:
         return left.join(F.broadcast(right), keys, "left").select(*output)
 
-    if not left.isStreaming:
+    if not left.isStreaming and has_checkpoint_dir(left.sparkSession):
         counts = _key_counts(left, keys).checkpoint()
         needed = right.join(counts.select(*keys), keys, "left_semi").checkpoint()
         if measure(needed).bytes <= broadcast_limit_bytes:
@@ -197,6 +201,8 @@ def lookup_join(
             hot_keys = _hot_keys_from_counts(
                 counts, keys, left.count(), hot_key_share, min_hot_rows, left
             )
+    elif not left.isStreaming and hot_keys is None:
+        hot_keys = find_hot_keys(left, keys, hot_key_share, min_hot_rows)
     if hot_keys is None:
         hot_keys = []
     spread = _shuffle_partitions(left)

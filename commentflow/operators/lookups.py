@@ -13,6 +13,7 @@ from commentflow.operators.lookup import (
     measure,
 )
 from commentflow.operators.validate import validate_requests
+from commentflow.session import checkpointed
 from commentflow.schemas import OUTCOME_COLUMNS, SUBJECT_NOT_FOUND
 
 
@@ -73,11 +74,12 @@ def annotate_from_saved_lookups(
     subject id is the decoded id saved for the request_id, and a request with
     none fails with ``subject_not_found``, after any validation failure and
     before ``missing_body``. Responses for unknown request_ids are ignored.
-    Needs the session's checkpoint folder, where the decoded ids are kept.
+    The decoded ids are kept in the session's checkpoint folder when it names
+    one.
     """
     # Written once to the shared checkpoint folder: the size measurement and
     # the join then read the decoded ids instead of parsing the JSON twice.
-    ids = saved_subject_ids(responses).checkpoint()
+    ids = checkpointed(saved_subject_ids(responses))
     joined = lookup_join(
         validate_requests(requests),
         ids,

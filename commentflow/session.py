@@ -29,6 +29,20 @@ def checkpoint_root(spark: SparkSession) -> str:
     return directory.rstrip("/")
 
 
+def has_checkpoint_dir(spark: SparkSession) -> bool:
+    """Whether the session names a checkpoint folder."""
+    try:
+        checkpoint_root(spark)
+    except RuntimeError:
+        return False
+    return True
+
+
+def checkpointed(df):
+    """``df`` checkpointed into the shared folder, or as it is when none is named."""
+    return df.checkpoint() if has_checkpoint_dir(df.sparkSession) else df
+
+
 def new_work_dir(spark: SparkSession, name: str) -> str:
     """A fresh, unique folder path under the checkpoint root for one run."""
     check_name(name)

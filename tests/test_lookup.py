@@ -106,3 +106,20 @@ def test_only_the_needed_lookup_rows_are_broadcast(spark):
     assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
     expected = lookup_join(left, wide, ["k1", "k2"], right_size=TableSize(1, 0))
     assert bag(joined.collect()) == bag(expected.collect())
+
+
+def test_without_a_checkpoint_folder_the_salted_join_still_holds(spark, monkeypatch):
+    import commentflow.operators.lookup as lookup_module
+    import commentflow.session as session_module
+
+    monkeypatch.setattr(lookup_module, "has_checkpoint_dir", lambda _spark: False)
+    monkeypatch.setattr(session_module, "has_checkpoint_dir", lambda _spark: False)
+    left, right = _skewed(spark), _lookup(spark)
+    salted = lookup_join(
+        left, right, ["k1", "k2"], right_size=TableSize(1, 10**12),
+        hot_key_share=0.01, min_hot_rows=1,
+    )
+    plan = salted._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin" in plan
+    expected = lookup_join(left, right, ["k1", "k2"], right_size=TableSize(1, 0))
+    assert bag(salted.collect()) == bag(expected.collect())
