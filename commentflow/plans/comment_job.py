@@ -4,7 +4,7 @@ A job run works in a *store*, a folder holding three things::
 
     <store>/comments/run_id=<id>/...            the comments table (all runs)
     <store>/failures/run_id=<id>/...            the failures table (all runs)
-    <store>/runs/<id>/outcomes/error_code=.../  one run's outcomes
+    <store>/runs/<id>/outcomes/ok=true|false/   one run's outcomes
 
 Steps, each safe to repeat:
 
@@ -155,7 +155,7 @@ class CommentJob:
         """Step 3, unless done: the run's comments, one per successful request row."""
         if self.is_done("comments"):
             return
-        outcomes = read_outcomes(self.spark, self.store.outcomes(self.run_id))
+        outcomes = read_outcomes(self.spark, self.store.outcomes(self.run_id), ok=True)
         append_comments(comments_of(outcomes), self.store.comments, self.run_id)
         self._mark_done("comments")
 
@@ -163,7 +163,7 @@ class CommentJob:
         """Step 4, unless done: the run's failed request rows with their first reason."""
         if self.is_done("failures"):
             return
-        outcomes = read_outcomes(self.spark, self.store.outcomes(self.run_id))
+        outcomes = read_outcomes(self.spark, self.store.outcomes(self.run_id), ok=False)
         write_failures(failed_requests(outcomes), self.store.failures, self.run_id)
         self._mark_done("failures")
 

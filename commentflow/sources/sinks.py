@@ -12,7 +12,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
+from pyspark.sql.types import BooleanType, StringType, StructField, StructType
 
 from commentflow.schemas import (
     COMMENT_COLUMNS,
@@ -90,24 +90,46 @@ def read_failures(spark: SparkSession, table: str, run_id: str | None = None) ->
     return read_run_table(spark, table, FAILURE_SCHEMA, run_id)
 
 
+OK_COLUMN = "ok"
+
+
+def with_ok(outcomes: DataFrame) -> DataFrame:
+    """Outcomes plus ``ok``, true where no error_code is set: the partition column.
+
+    Two partitions rather than one per error code: each write task then makes
+    at most two files, not a handful of tiny ones per failure reason.
+    """
+    return outcomes.select(*OUTCOME_COLUMNS).withColumn(
+        OK_COLUMN, F.col("error_code").isNull()
+    )
+
+
+def outcomes_where(df: DataFrame, ok: bool | None) -> DataFrame:
+    """Keep the successful (``ok=True``) or failed outcomes; prunes partitions."""
+    if ok is not None:
+        df = df.where(F.col(OK_COLUMN) == F.lit(ok))
+    return df.select(*OUTCOME_COLUMNS)
+
+
+OUTCOME_PARTITIONED_SCHEMA = StructType(
+    OUTCOME_SCHEMA.fields + [StructField(OK_COLUMN, BooleanType())]
+)
+
+
 def write_outcomes(outcomes: DataFrame, folder: str) -> None:
-    """Write one run's outcomes, partitioned by ``error_code``.
+    """Write one run's outcomes, partitioned by ``ok``.
 
     ``folder`` belongs to one run id: a write replaces only what an earlier
     attempt of that same run left there. Partitioning lets the comment step
     read only the successful rows, and the failure step none of the bodies.
     """
-    (
-        outcomes.select(*OUTCOME_COLUMNS)
-        .write.mode("overwrite")
-        .partitionBy("error_code")
-        .parquet(folder)
-    )
+    with_ok(outcomes).write.mode("overwrite").partitionBy(OK_COLUMN).parquet(folder)
 
 
-def read_outcomes(spark: SparkSession, folder: str) -> DataFrame:
-    """Outcomes written by :func:`write_outcomes`, in their declared column order."""
-    return spark.read.schema(OUTCOME_SCHEMA).parquet(folder).select(*OUTCOME_COLUMNS)
+def read_outcomes(spark: SparkSession, folder: str, ok: bool | None = None) -> DataFrame:
+    """Outcomes written by :func:`write_outcomes`: all, or only (un)successful ones."""
+    df = spark.read.schema(OUTCOME_PARTITIONED_SCHEMA).parquet(folder)
+    return outcomes_where(df, ok)
 
 
 def write_quarantine(rows: DataFrame, folder: str) -> None:

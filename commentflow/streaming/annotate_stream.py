@@ -38,11 +38,16 @@ from commentflow.plans.annotate import annotate
 from commentflow.schemas import (
     COMMENT_SCHEMA,
     FAILURE_SCHEMA,
-    OUTCOME_COLUMNS,
     OUTCOME_SCHEMA,
     SUBJECT_KEY,
 )
 from commentflow.session import path_exists
+from commentflow.sources.sinks import (
+    OK_COLUMN,
+    OUTCOME_PARTITIONED_SCHEMA,
+    outcomes_where,
+    with_ok,
+)
 from commentflow.sources.tables import read_requests
 
 
@@ -124,13 +129,13 @@ def annotate_stream(
         hot_keys=hot_keys,
     )
     return _start(
-        outcomes.select(*OUTCOME_COLUMNS),
+        with_ok(outcomes),
         outcomes_path,
         checkpoint,
         available_now,
         processing_time,
         query_name,
-        partition_by="error_code",
+        partition_by=OK_COLUMN,
     )
 
 
@@ -146,17 +151,17 @@ def _keys_seen_so_far(
     return None
 
 
-def read_outcome_stream(spark: SparkSession, outcomes_path: str) -> DataFrame:
+def read_outcome_stream(
+    spark: SparkSession, outcomes_path: str, ok: bool | None = None
+) -> DataFrame:
     """The outcome sink read as a stream; only committed files are seen.
 
-    The sink is partitioned by ``error_code``, so a filter on it prunes whole
-    folders: the comment stream reads only successful outcomes.
+    The sink is partitioned by ``ok``, so asking for successful (or failed)
+    outcomes prunes whole folders: the comment stream reads no failed rows,
+    and the failure stream no bodies.
     """
-    return (
-        spark.readStream.schema(OUTCOME_SCHEMA)
-        .parquet(outcomes_path)
-        .select(*OUTCOME_COLUMNS)
-    )
+    df = spark.readStream.schema(OUTCOME_PARTITIONED_SCHEMA).parquet(outcomes_path)
+    return outcomes_where(df, ok)
 
 
 def stream_comments(
@@ -170,7 +175,7 @@ def stream_comments(
     query_name: str | None = None,
 ) -> StreamingQuery:
     """Append one comment per successful outcome to the comments folder."""
-    comments = comments_of(read_outcome_stream(spark, outcomes_path))
+    comments = comments_of(read_outcome_stream(spark, outcomes_path, ok=True))
     return _start(
         comments, comments_path, checkpoint, available_now, processing_time, query_name
     )
@@ -187,7 +192,7 @@ def stream_failures(
     query_name: str | None = None,
 ) -> StreamingQuery:
     """Append every failed outcome, with its first reason, to the failures folder."""
-    failures = failed_requests(read_outcome_stream(spark, outcomes_path))
+    failures = failed_requests(read_outcome_stream(spark, outcomes_path, ok=False))
     return _start(
         failures, failures_path, checkpoint, available_now, processing_time, query_name
     )

@@ -105,9 +105,9 @@ def test_store_layout_partitions_by_run(spark, folder):
     comments_dir = run.store.comments
     assert os.path.isdir(comments_dir.replace("file:", "") + "/run_id=nightly-1")
     outcomes_dir = run.store.outcomes("nightly-1").replace("file:", "")
-    codes = sorted(os.listdir(outcomes_dir))
-    assert "error_code=__HIVE_DEFAULT_PARTITION__" in codes
-    assert "_SUCCESS" in codes
+    parts = sorted(os.listdir(outcomes_dir))
+    assert "ok=true" in parts and "ok=false" in parts
+    assert "_SUCCESS" in parts
 
 
 def test_quarantine_and_valid_rows_account_for_every_request(spark, folder):

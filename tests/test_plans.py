@@ -71,3 +71,13 @@ def test_audit_dedups_map_side_before_any_shuffle(spark, folder):
     assert "REPARTITION_BY_COL" not in plan
     assert "SortAggregate" not in plan
     assert plan.count("HashAggregate") >= 4
+
+
+def test_outcome_reads_prune_by_success(spark, folder):
+    from commentflow.sources.sinks import read_outcomes
+
+    run = q.comment_run(spark, folder, "prune-check")
+    ok_plan = plan_text(read_outcomes(spark, run.store.outcomes(run.run_id), ok=True))
+    failed_plan = plan_text(read_outcomes(spark, run.store.outcomes(run.run_id), ok=False))
+    assert "PartitionFilters: [isnotnull(ok" in ok_plan and "NOT ok" not in ok_plan
+    assert "PartitionFilters: [isnotnull(ok" in failed_plan and "NOT ok" in failed_plan
