@@ -15,9 +15,9 @@ lookup side may be small enough to broadcast, or as large as the request side.
   fits, it is broadcast, and the large left side, bodies and all, is never
   shuffled. The same counts give the hot keys for the next tier.
 * **Salted shuffle join** otherwise, against the reduced lookup side. Two
-  kinds of rows would pile up in one
-  shuffle partition: rows of a hot key (one pull request may draw a third of
-  all requests) and rows whose key is incomplete (null keys hash alike). Hot
+  kinds of rows would pile up in one shuffle partition: rows of a hot key
+  (one pull request may draw a third of all requests) and rows whose key is
+  incomplete (null keys hash alike). Hot
   keys are found by an exact, map-side-combined count; each gets a number of
   salts so that no slice holds more than a threshold of rows, and the lookup
   row of a hot key is copied once per salt. A key is hot when it holds more
@@ -178,9 +178,8 @@ def lookup_join(
     needed, and give the hot keys unless ``hot_keys`` is passed. That tier
     keeps its results in the session's checkpoint folder; a session without
     one goes straight to the salted join against the whole lookup side. A
-    streaming ``left`` cannot be
-    counted, so it joins the whole lookup side, salting only the given hot
-    keys and spreading incomplete keys.
+    streaming ``left`` cannot be counted, so it joins the whole lookup side,
+    salting only the given hot keys and spreading incomplete keys.
     """
     left_columns = list(left.columns)
     values = [c for c in right.columns if c not in keys]
