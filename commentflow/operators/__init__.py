@@ -32,6 +32,7 @@ from commentflow.operators.reports import (
 from commentflow.operators.resolve import (
     SubjectKeyConflictError,
     check_subjects,
+    hot_subject_keys,
     resolve_subjects,
     subject_key_conflicts,
 )
@@ -60,6 +61,7 @@ __all__ = [
     "decode_lookup_responses",
     "failed_requests",
     "find_hot_keys",
+    "hot_subject_keys",
     "invalid_requests",
     "lookup_join",
     "lookup_subject_agreement",

@@ -11,9 +11,11 @@ from commentflow.operators.lookup import (
     DEFAULT_MIN_HOT_ROWS,
     HotKey,
     TableSize,
+    find_hot_keys,
     lookup_join,
     row_bytes,
 )
+from commentflow.operators.validate import validate_requests
 from commentflow.schemas import OUTCOME_COLUMNS, SUBJECT_KEY, SUBJECT_NOT_FOUND
 
 
@@ -97,3 +99,18 @@ def resolve_subjects(
     return joined.withColumn(
         "error_code", F.coalesce(F.col("error_code"), not_found)
     ).select(*OUTCOME_COLUMNS)
+
+
+def hot_subject_keys(
+    requests: DataFrame,
+    hot_key_share: float | None = DEFAULT_HOT_KEY_SHARE,
+    min_hot_rows: int = DEFAULT_MIN_HOT_ROWS,
+) -> list[HotKey]:
+    """The hot (owner, repo, pull_number) keys of a batch of requests.
+
+    For a stream that starts against a subjects table too large to
+    broadcast: count the requests of an earlier period and pass the result as
+    ``hot_keys``.
+    """
+    keys = validate_requests(requests).select(*SUBJECT_KEY)
+    return find_hot_keys(keys, SUBJECT_KEY, hot_key_share, min_hot_rows)

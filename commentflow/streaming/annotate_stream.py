@@ -100,7 +100,9 @@ def annotate_stream(
     ``max_files_per_trigger`` files per micro-batch). ``subjects`` is checked (unique keys, no null ids) and measured once at
     start. When it is too large to broadcast, rows with incomplete keys are
     spread and rows of hot keys are salted. A stream cannot be counted in
-    advance, so the hot keys are the caller's ``hot_keys`` or, failing those,
+    advance, so the hot keys are the caller's ``hot_keys`` (for example
+    :func:`commentflow.operators.hot_subject_keys` of earlier requests) or,
+    failing those,
     learned at start from what is already there. A restart counts the outcomes
     this query has committed to its sink; a first start counts the request
     files already waiting in the folder. Either way only key columns are read.

@@ -194,3 +194,19 @@ def test_first_start_counts_the_waiting_backlog(spark, folder):
     ).awaitTermination()
     got = read_sink(spark, layout.outcomes, OUTCOME_SCHEMA)
     assert bag(got.collect()) == bag(duck_views(folder).execute(q.OUTCOMES_SQL).fetchall())
+
+
+def test_hot_keys_from_earlier_requests_feed_a_stream(spark, folder):
+    from commentflow.operators import hot_subject_keys
+
+    hot = hot_subject_keys(q.requests_table(spark, folder), hot_key_share=0.01, min_hot_rows=20)
+    assert ("kestrelworks", "platform", 4096) in [h.key for h in hot]
+    inbox = Inbox(spark, folder)
+    layout = StreamLayout(new_work_dir(spark, "given-hot"))
+    inbox.deliver()
+    annotate_stream(
+        inbox.path, q.subjects_table(spark, folder), layout.outcomes,
+        layout.checkpoint("outcomes"), broadcast_limit_bytes=0, hot_keys=hot,
+    ).awaitTermination()
+    got = read_sink(spark, layout.outcomes, OUTCOME_SCHEMA)
+    assert bag(got.collect()) == bag(duck_views(folder).execute(q.OUTCOMES_SQL).fetchall())
