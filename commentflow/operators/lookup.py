@@ -167,6 +167,7 @@ def lookup_join(
     hot_key_share: float | None = DEFAULT_HOT_KEY_SHARE,
     min_hot_rows: int = DEFAULT_MIN_HOT_ROWS,
     seed: int = 7,
+    co_located: bool = False,
 ) -> DataFrame:
     """``left`` left-joined to ``right`` on ``keys``; ``right`` must be unique on them.
 
@@ -180,6 +181,11 @@ def lookup_join(
     one goes straight to the salted join against the whole lookup side. A
     streaming ``left`` cannot be counted, so it joins the whole lookup side,
     salting only the given hot keys and spreading incomplete keys.
+
+    ``co_located`` says ``right`` is a table bucketed by ``keys``: past the
+    broadcast limit, the join is then a plain one on the keys, so only
+    ``left`` is shuffled. It suits a stream, whose skew is bounded by the
+    size of a micro-batch.
     """
     left_columns = list(left.columns)
     values = [c for c in right.columns if c not in keys]
@@ -189,6 +195,10 @@ def lookup_join(
 
     if right_size.bytes <= broadcast_limit_bytes:
         return left.join(F.broadcast(right), keys, "left").select(*output)
+    if co_located:
+        # A sort-merge join keeps the bucketing of ``right``; Spark would
+        # otherwise broadcast it whenever its own estimate looks small.
+        return left.join(right.hint("merge"), keys, "left").select(*output)
 
     if not left.isStreaming and has_checkpoint_dir(left.sparkSession):
         counts = _key_counts(left, keys).checkpoint()

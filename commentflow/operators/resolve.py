@@ -76,6 +76,7 @@ def resolve_subjects(
     hot_keys: list[HotKey] | None = None,
     hot_key_share: float | None = DEFAULT_HOT_KEY_SHARE,
     min_hot_rows: int = DEFAULT_MIN_HOT_ROWS,
+    co_located: bool = False,
 ) -> DataFrame:
     """Add the subject id matching each row's exact (owner, repo, pull_number).
 
@@ -94,6 +95,7 @@ def resolve_subjects(
         hot_keys=hot_keys,
         hot_key_share=hot_key_share,
         min_hot_rows=min_hot_rows,
+        co_located=co_located,
     )
     not_found = F.when(F.col("subject_id").isNull(), F.lit(SUBJECT_NOT_FOUND))
     return joined.withColumn(

@@ -26,6 +26,7 @@ def annotate(
     hot_keys: list[HotKey] | None = None,
     hot_key_share: float | None = DEFAULT_HOT_KEY_SHARE,
     min_hot_rows: int = DEFAULT_MIN_HOT_ROWS,
+    co_located: bool = False,
 ) -> DataFrame:
     """Outcomes: every request row with its key, subject id and first failure.
 
@@ -42,5 +43,6 @@ def annotate(
         hot_keys=hot_keys,
         hot_key_share=hot_key_share,
         min_hot_rows=min_hot_rows,
+        co_located=co_located,
     )
     return apply_comment_body(resolved, body)

@@ -6,6 +6,7 @@ from commentflow.sources.sinks import (
     read_failures,
     read_outcomes,
     read_quarantine,
+    save_subjects_bucketed,
     write_failures,
     write_outcomes,
     write_quarantine,
@@ -32,6 +33,7 @@ __all__ = [
     "read_requests",
     "read_subjects",
     "read_table",
+    "save_subjects_bucketed",
     "table_path",
     "write_failures",
     "write_outcomes",

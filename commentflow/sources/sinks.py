@@ -22,6 +22,8 @@ from commentflow.schemas import (
     OUTCOME_COLUMNS,
     OUTCOME_SCHEMA,
     QUARANTINE_SCHEMA,
+    SUBJECT_KEY,
+    SUBJECT_SCHEMA,
 )
 from commentflow.session import check_name
 
@@ -146,3 +148,23 @@ def write_quarantine(rows: DataFrame, folder: str) -> None:
 def read_quarantine(spark: SparkSession, folder: str) -> DataFrame:
     """Rows written by :func:`write_quarantine`."""
     return spark.read.schema(QUARANTINE_SCHEMA).parquet(folder)
+
+
+def save_subjects_bucketed(subjects: DataFrame, table: str, path: str, buckets: int) -> DataFrame:
+    """Save the subjects as a catalog table bucketed and sorted by their key.
+
+    A join on (owner, repo, pull_number) with such a table shuffles only the
+    other side: a stream that looks up a subjects table too large to
+    broadcast then stops shuffling it again for every micro-batch. Use at
+    least as many buckets as shuffle partitions. The table's files live at
+    ``path``; an existing table or folder is refused, not replaced.
+    """
+    (
+        subjects.select(*[f.name for f in SUBJECT_SCHEMA.fields])
+        .write.mode("errorifexists")
+        .option("path", path)
+        .bucketBy(buckets, *SUBJECT_KEY)
+        .sortBy(*SUBJECT_KEY)
+        .saveAsTable(table)
+    )
+    return subjects.sparkSession.table(table)

@@ -91,6 +91,7 @@ def annotate_stream(
     hot_keys: list[HotKey] | None = None,
     hot_key_share: float | None = DEFAULT_HOT_KEY_SHARE,
     min_hot_rows: int = DEFAULT_MIN_HOT_ROWS,
+    co_located: bool = False,
     query_name: str | None = None,
 ) -> StreamingQuery:
     """Start the query that appends outcomes of arriving request files.
@@ -106,12 +107,17 @@ def annotate_stream(
     learned at start from what is already there. A restart counts the outcomes
     this query has committed to its sink; a first start counts the request
     files already waiting in the folder. Either way only key columns are read.
+
+    With ``co_located``, ``subjects`` is a table bucketed by the key (see
+    :func:`commentflow.sources.save_subjects_bucketed`). A large one is then
+    joined without salting, so only each micro-batch is shuffled and the
+    subjects table is not shuffled again for every batch.
     """
     spark = subjects.sparkSession
     subject_size = check_subjects(subjects)
     if hot_keys is None:
         hot_keys = []
-        if subject_size.bytes > broadcast_limit_bytes:
+        if subject_size.bytes > broadcast_limit_bytes and not co_located:
             seen = _keys_seen_so_far(spark, requests, outcomes_path)
             if seen is not None:
                 hot_keys = find_hot_keys(seen, SUBJECT_KEY, hot_key_share, min_hot_rows)
@@ -129,6 +135,7 @@ def annotate_stream(
         subject_size=subject_size,
         broadcast_limit_bytes=broadcast_limit_bytes,
         hot_keys=hot_keys,
+        co_located=co_located,
     )
     return _start(
         with_ok(outcomes),

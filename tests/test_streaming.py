@@ -210,3 +210,29 @@ def test_hot_keys_from_earlier_requests_feed_a_stream(spark, folder):
     ).awaitTermination()
     got = read_sink(spark, layout.outcomes, OUTCOME_SCHEMA)
     assert bag(got.collect()) == bag(duck_views(folder).execute(q.OUTCOMES_SQL).fetchall())
+
+
+def test_stream_co_located_with_bucketed_subjects(spark, folder):
+    import uuid
+
+    from commentflow.sources import save_subjects_bucketed
+
+    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    table = f"subjects_{uuid.uuid4().hex}"
+    subjects = save_subjects_bucketed(
+        q.subjects_table(spark, folder), table, new_work_dir(spark, "bucketed"), partitions
+    )
+    inbox = Inbox(spark, folder)
+    layout = StreamLayout(new_work_dir(spark, "co-located"))
+    inbox.deliver()
+    query = annotate_stream(
+        inbox.path, subjects, layout.outcomes, layout.checkpoint("outcomes"),
+        broadcast_limit_bytes=0, co_located=True,
+    )
+    query.awaitTermination()
+    plan = query._jsq.explainInternal(False).split("== Initial Plan ==")[0]
+    subject_scan = [line for line in plan.split("\n") if table in line]
+    assert subject_scan and all("Bucketed: true" in line for line in subject_scan)
+    assert plan.count("Exchange hashpartitioning") == 1
+    got = read_sink(spark, layout.outcomes, OUTCOME_SCHEMA)
+    assert bag(got.collect()) == bag(duck_views(folder).execute(q.OUTCOMES_SQL).fetchall())
