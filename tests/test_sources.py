@@ -65,3 +65,24 @@ def test_stored_table_reads_unchanged(spark, data_root):
     got = read_requests(spark, path)
     expected = duckdb.connect().execute(f"SELECT * FROM '{path}'").fetchall()
     assert bag(got.collect()) == bag(expected)
+
+
+def test_writers_refuse_existing_targets(spark, data_root):
+    import uuid
+
+    from pyspark.errors import AnalysisException
+
+    from commentflow.operators import invalid_requests
+    from commentflow.sources import read_subjects, save_subjects_bucketed, write_quarantine
+
+    folder = new_work_dir(spark, "refuse")
+    rows = invalid_requests(read_requests(spark, f"{data_root}/odd/comment_requests.parquet"))
+    write_quarantine(rows, folder)
+    with pytest.raises(AnalysisException):
+        write_quarantine(rows, folder)
+
+    table = f"subjects_{uuid.uuid4().hex}"
+    subjects = read_subjects(spark, f"{data_root}/odd/pull_subjects.parquet")
+    save_subjects_bucketed(subjects, table, new_work_dir(spark, "bucketed"), 4)
+    with pytest.raises(AnalysisException):
+        save_subjects_bucketed(subjects, table, new_work_dir(spark, "bucketed"), 4)
