@@ -140,6 +140,8 @@ def _hot_keys_from_counts(
     if hot_key_share is None:
         hot_key_share = 1.0 / (SLICES_PER_PARTITION * _shuffle_partitions(df))
     threshold = max(int(min_hot_rows), math.ceil(hot_key_share * total), 1)
+    if total < threshold:
+        return []
     hot = counts.where(F.col("rows") >= threshold)
     return [
         HotKey(tuple(r[k] for k in keys), int(r["rows"]), math.ceil(r["rows"] / threshold))
