@@ -57,7 +57,14 @@ def _parser() -> argparse.ArgumentParser:
 
     stream = commands.add_parser("stream", help="start the streaming comment job")
     stream.add_argument("--inbox", required=True, help="folder request files arrive in")
-    stream.add_argument("--subjects", required=True)
+    source = stream.add_mutually_exclusive_group(required=True)
+    source.add_argument("--subjects", help="folder of subject files")
+    source.add_argument("--subjects-table", help="catalog table of subjects")
+    stream.add_argument(
+        "--co-located",
+        action="store_true",
+        help="the subjects table is bucketed by its key; shuffle only the micro-batches",
+    )
     stream.add_argument("--root", required=True, help="folder of the sinks and checkpoints")
     stream.add_argument("--trigger", default="1 minute")
     stream.add_argument("--max-files-per-trigger", type=int)
@@ -85,13 +92,19 @@ def main(argv: list[str] | None = None) -> int:
         return 0
 
     if args.command == "stream":
+        subjects = (
+            spark.table(args.subjects_table)
+            if args.subjects_table
+            else read_subjects(spark, args.subjects)
+        )
         started = start_comment_stream(
             spark,
             args.inbox,
-            read_subjects(spark, args.subjects),
+            subjects,
             StreamLayout(args.root),
             processing_time=args.trigger,
             max_files_per_trigger=args.max_files_per_trigger,
+            co_located=args.co_located,
         )
         spark.streams.awaitAnyTermination()
         return 0 if all(q.exception() is None for q in started) else 1

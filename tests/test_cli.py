@@ -34,3 +34,16 @@ def test_report_prints_json_lines(spark, data_root, capsys):
     assert sorted((r["error_code"] or "", r["n_requests"]) for r in rows) == sorted(
         (code or "", n) for code, n in expected
     )
+
+
+def test_stream_arguments():
+    import pytest
+
+    from commentflow.cli import _parser
+
+    args = _parser().parse_args(
+        ["stream", "--inbox", "in", "--subjects-table", "subjects_b", "--root", "r", "--co-located"]
+    )
+    assert (args.subjects_table, args.subjects, args.co_located) == ("subjects_b", None, True)
+    with pytest.raises(SystemExit):
+        _parser().parse_args(["stream", "--inbox", "in", "--root", "r"])
