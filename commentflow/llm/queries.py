@@ -12,7 +12,7 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from commentflow.llm import packing
+from commentflow.llm import near_dedup, packing
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -31,3 +31,10 @@ def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
         "doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens"
     )
     return packing.pack(digests)
+
+
+def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's near-duplicate group, linked at 85% of common three-word shingles."""
+    return near_dedup.near_duplicate_groups(
+        _table(spark, data_dir, "documents"), shingle=3, percent=85
+    )
