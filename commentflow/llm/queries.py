@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from commentflow.llm import near_dedup, packing
+from commentflow.llm import quality_rules as rules
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -38,3 +39,9 @@ def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     return near_dedup.near_duplicate_groups(
         _table(spark, data_dir, "documents"), shingle=3, percent=85
     )
+
+
+def quality_rules(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Text statistics and a verdict for every document; labelled good documents are trusted."""
+    trusted = _table(spark, data_dir, "labels").where("quality = 1")
+    return rules.quality_rules(_table(spark, data_dir, "documents"), trusted)
