@@ -12,7 +12,7 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from commentflow.llm import near_dedup, packing
+from commentflow.llm import near_dedup, packing, sharding
 from commentflow.llm import quality_rules as rules
 
 
@@ -45,3 +45,23 @@ def quality_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     """Text statistics and a verdict for every document; labelled good documents are trusted."""
     trusted = _table(spark, data_dir, "labels").where("quality = 1")
     return rules.quality_rules(_table(spark, data_dir, "documents"), trusted)
+
+
+def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's place in 24 shards of nearly equal size; equal texts stay together."""
+    text = F.coalesce("text", F.lit(""))
+    digests = _table(spark, data_dir, "documents").select(
+        "doc_id",
+        (F.octet_length(text) + 8).cast("long").alias("size"),
+        F.crc32(text).alias("text_crc32"),
+        F.xxhash64(text).alias("text_key"),
+    )
+    return sharding.range_shards(digests, F.col("text_key"), F.col("size"), 24).select(
+        "doc_id",
+        "size",
+        "text_crc32",
+        F.lit("bytes").alias("law"),
+        "shard",
+        "slot",
+        F.lit(None).cast("int").alias("grown_shard"),
+    )
