@@ -9,10 +9,10 @@ from __future__ import annotations
 import os
 from pathlib import Path
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from commentflow.llm import near_dedup, packing, sharding
+from commentflow.llm import near_dedup, packing, quality_model, sharding
 from commentflow.llm import quality_rules as rules
 
 
@@ -65,3 +65,24 @@ def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
         "slot",
         F.lit(None).cast("int").alias("grown_shard"),
     )
+
+
+def _folds(labels: DataFrame, folds: int, held_out: int) -> DataFrame:
+    """Labels outside the held-out part, which is cut by the checksum of the id."""
+    return labels.where(F.crc32(F.col("doc_id").cast("string")) % folds != held_out)
+
+
+def _scores(docs: DataFrame, score: Column, folds: int, held_out: int) -> DataFrame:
+    """doc_id, held_out, score and predicted (1 from a score of 0.3 on)."""
+    return docs.select(
+        "doc_id",
+        (F.crc32(F.col("doc_id").cast("string")) % folds == held_out).alias("held_out"),
+        score.alias("score"),
+    ).withColumn("predicted", (F.col("score") >= 0.3).cast("int"))
+
+
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's quality score; a fifth of the labels is held out of the training."""
+    docs, labels = _table(spark, data_dir, "documents"), _table(spark, data_dir, "labels")
+    model = quality_model.train_quality_model(docs, _folds(labels, 5, 0))
+    return _scores(docs, quality_model.quality_score(model), 5, 0)
