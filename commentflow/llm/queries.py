@@ -12,7 +12,7 @@ from pathlib import Path
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from commentflow.llm import near_dedup, packing, quality_model, sharding
+from commentflow.llm import near_dedup, packing, quality_model, sharding, toxicity
 from commentflow.llm import quality_rules as rules
 
 
@@ -86,3 +86,10 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     docs, labels = _table(spark, data_dir, "documents"), _table(spark, data_dir, "labels")
     model = quality_model.train_quality_model(docs, _folds(labels, 5, 0))
     return _scores(docs, quality_model.quality_score(model), 5, 0)
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's toxicity score; a quarter of the labels is held out of the training."""
+    docs, labels = _table(spark, data_dir, "documents"), _table(spark, data_dir, "labels")
+    model = toxicity.train_toxicity_model(docs, _folds(labels, 4, 2))
+    return _scores(docs, toxicity.toxicity_score(model), 4, 2)
