@@ -12,7 +12,7 @@ from pathlib import Path
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from commentflow.llm import near_dedup, packing, quality_model, sharding, toxicity
+from commentflow.llm import decontamination, near_dedup, packing, quality_model, sharding, toxicity
 from commentflow.llm import quality_rules as rules
 
 
@@ -93,3 +93,13 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     docs, labels = _table(spark, data_dir, "documents"), _table(spark, data_dir, "labels")
     model = toxicity.train_toxicity_model(docs, _folds(labels, 4, 2))
     return _scores(docs, toxicity.toxicity_score(model), 4, 2)
+
+
+def contaminated_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each benchmark question found in a document, with the number of matching windows."""
+    found = decontamination.benchmark_matches(_table(spark, data_dir, "benchmark"))
+    return (
+        _table(spark, data_dir, "documents")
+        .select("doc_id", F.explode(found).alias("found"))
+        .select("doc_id", "found.item_id", "found.windows")
+    )

@@ -16,8 +16,8 @@ import pyarrow as pa
 
 CHUNK_BYTES = 1 << 20
 
-_SPACE = np.zeros(256, bool)
-_SPACE[[9, 10, 11, 12, 13, 32]] = True
+SPACE = np.zeros(256, bool)
+SPACE[[9, 10, 11, 12, 13, 32]] = True
 _BASE = 0x9E3779B97F4A7C15
 _rng = np.random.default_rng(20260302)
 _CODES = _rng.integers(1, 2**63, 256, dtype=np.uint64)
@@ -89,11 +89,14 @@ def row_chunks(offsets: np.ndarray, chunk_bytes: int = CHUNK_BYTES) -> Iterator[
         row = end
 
 
-def words_of(column: pa.Array, lower: bool = True, cut_marks: bool = False) -> Iterator[Words]:
+def words_of(
+    column: pa.Array, lower: bool = True, cut_marks: bool = False, space: np.ndarray = SPACE
+) -> Iterator[Words]:
     """Words of a text column, a bounded run of rows at a time.
 
     ``lower`` hashes A-Z as a-z. ``cut_marks`` also cuts words where ASCII
     punctuation other than an apostrophe or a bar follows an ASCII letter.
+    ``space`` marks the 256 byte values that separate words.
     """
     data, offsets = text_buffers(column)
     codes = _LOWER_CODES if lower else _CODES
@@ -101,17 +104,17 @@ def words_of(column: pa.Array, lower: bool = True, cut_marks: bool = False) -> I
         low = int(offsets[first])
         part = data[low : int(offsets[last])]
         starts_of_rows = offsets[first : last + 1] - low
-        space = _SPACE[part]
+        is_space = space[part]
         edge = np.zeros(len(part) + 1, bool)
         edge[starts_of_rows] = True
         if cut_marks:
             edge[1:-1] |= _LETTER[part[:-1]] & _MARK[part[1:]]
         before = np.ones(len(part), bool)
-        before[1:] = space[:-1]
-        start = np.flatnonzero(~space & (before | edge[:-1]))
+        before[1:] = is_space[:-1]
+        start = np.flatnonzero(~is_space & (before | edge[:-1]))
         after = np.ones(len(part), bool)
-        after[:-1] = space[1:]
-        end = np.flatnonzero(~space & (after | edge[1:])) + 1
+        after[:-1] = is_space[1:]
+        end = np.flatnonzero(~is_space & (after | edge[1:])) + 1
         up, down = _power_table(len(part) + 1)
         total = np.zeros(len(part) + 1, np.uint64)
         np.cumsum(codes[part] * up[: len(part)], out=total[1:])
