@@ -5,8 +5,8 @@ doc_id, then place in the text) has a Jaccard similarity of ``percent`` or more.
 
 Words are ordered by rarity. Two similar lines then share one of their first, rarest
 words: of n words, the first n - ceil(percent * n) + 1. Lines that share such a
-word are compared only if their sizes and the word's positions still allow the
-similarity. Equal sets become one line first. Of the rest, each line is compared
+word are compared only if their sizes, the word's positions and the parities of 128
+word groups still allow the similarity. Equal sets become one line first. Of the rest, each line is compared
 with the first line of each of its rare words, which settles most copies of a hot
 passage; what is not settled is compared with all earlier lines.
 
@@ -21,7 +21,7 @@ document; all columns are kept.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from commentflow.session import checkpointed
@@ -76,32 +76,55 @@ def _similar(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     )
 
 
+def _parity(half: int) -> Column:
+    """64 bits that tell whether an odd number of words falls on each."""
+    return F.expr(
+        f"aggregate(words, 0L, (bits, w) -> bits ^ if((w & 64) = {64 * half}, shiftleft(1L, int(w & 63)), 0L))"
+    )
+
+
+def _may_be_similar(percent: int) -> Column:
+    """Whether lines ``a`` and ``b`` can be similar by their sizes and parities.
+
+    Each differing parity bit needs a word of its own that only one line has.
+    """
+    total = F.col("a.n") + F.col("b.n")
+    differing = sum(F.bit_count(F.col(f"a.p{h}").bitwiseXOR(F.col(f"b.p{h}"))) for h in (0, 1))
+    return (100 * F.least("a.n", "b.n") >= percent * F.greatest("a.n", "b.n")) & (
+        (100 + percent) * differing <= (100 - percent) * total
+    )
+
+
 def repeated_lines(docs: DataFrame, percent: int = 80, min_words: int = MIN_WORDS) -> DataFrame:
     """doc_id and line (from 0) of every line of ``docs`` that nearly repeats an earlier one."""
     sets = _word_sets(docs, min_words)
-    hashed = sets.select("at", F.xxhash64("words").alias("h"), F.hash("words").alias("g"), "words")
+    hashed = checkpointed(sets.select("at", F.xxhash64("words").alias("h"), F.hash("words").alias("g")))
     firsts = hashed.groupBy("h", "g").agg(F.min("at").alias("first"))
-    classes = checkpointed(hashed.drop("words").join(firsts, ["h", "g"]).select("at", "first"))
+    classes = checkpointed(hashed.join(firsts, ["h", "g"]).select("at", "first"))
     equal = classes.where("first < at").select("at")
     distinct = checkpointed(sets.join(classes.where("first = at").select("at"), "at", "left_semi"))
 
     size = F.size("words")
     prefix = size - F.ceil(size * percent / 100) + 1
-    words = distinct.select("at", size.alias("n"), F.posexplode(F.slice("words", 1, prefix.cast("int"))).alias("i", "word"))
-    shared = words.groupBy("word").agg(F.min("at").alias("other"), F.max("at").alias("last"))
-    words = checkpointed(words.join(shared.where("other < last"), "word").select("at", "n", "i", "word", "other"))
-    settled = checkpointed(_similar(words.where("other < at").select("at", "other"), distinct, percent))
-
-    open_ = words.join(settled, "at", "left_anti").drop("other")
-    earlier = words.select(F.col("at").alias("other"), F.col("n").alias("m"), F.col("i").alias("j"), "word")
-    least, most = F.least("n", "m"), F.greatest("n", "m")
-    # At best all words after the shared one are common too.
-    common = 1 + F.least("i", "j") + F.least(F.col("n") - F.col("i"), F.col("m") - F.col("j")) - 1
+    line = F.struct("at", size.alias("n"), *(_parity(half).alias(f"p{half}") for half in (0, 1)))
+    words = distinct.select(line.alias("a"), "words", prefix.cast("int").alias("prefix")).select(
+        "a", F.posexplode(F.slice("words", 1, F.col("prefix"))).alias("i", "word")
+    )
+    shared = words.groupBy("word").agg(F.min("a").alias("b"), F.max("a.at").alias("last"))
+    words = checkpointed(words.join(shared.where("b.at < last"), "word"))
+    may = _may_be_similar(percent)
+    hubs = words.where("b.at < a.at").where(may).select("a.at", F.col("b.at").alias("other"))
+    settled = checkpointed(_similar(hubs, distinct, percent))
+
+    open_ = words.drop("b").join(settled, F.col("a.at") == F.col("at"), "left_anti")
+    earlier = words.select(F.col("a").alias("b"), F.col("i").alias("j"), "word")
+    # At best all words before and after the shared one are common too.
+    common = F.least("i", "j") + F.least(F.col("a.n") - F.col("i"), F.col("b.n") - F.col("j"))
     pairs = (
         open_.join(earlier, "word")
-        .where(F.col("other") < F.col("at"))
-        .where((100 * least >= percent * most) & (100 * common >= percent * (F.col("n") + F.col("m") - common)))
-        .select("at", "other")
+        .where((F.col("b.at") < F.col("a.at")) & may)
+        .where(100 * common >= percent * (F.col("a.n") + F.col("b.n") - common))
+        .select("a.at", F.col("b.at").alias("other"))
     )
     found = equal.union(settled).union(_similar(pairs, distinct, percent))
     return found.select("at.doc_id", "at.line").distinct()
