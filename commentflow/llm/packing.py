@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 from commentflow.llm.tokens import word_tokenizer
 from commentflow.session import checkpointed
 
-PIECES = "doc_id long, doc_tokens long, start long, length long, ids binary"
+PIECES = "doc_id long, doc_tokens long, start long, length long, run_start long, ids binary"
 PLACES = (
     "place_length long, first_rank long, last_rank long, "
     "first_sequence long, per_sequence long, first_offset long"
@@ -106,20 +106,21 @@ def plan_windows(counts: dict[int, int], window: int) -> list[tuple[int, ...]]:
     return places
 
 
-def token_pieces(docs: DataFrame, tokenizer: str, window: int = 2048, end_id: int = 1) -> DataFrame:
+def token_pieces(
+    docs: DataFrame, tokenizer: str, window: int = 2048, end_id: int = 1, id_bytes: int = 4
+) -> DataFrame:
     """Token ids of ``docs`` (doc_id, text), each document ended by ``end_id`` and cut.
 
     ``tokenizer`` is the content of a tokenizer file. One row per piece:
-    doc_id, doc_tokens, start, length and ids (little-endian unsigned 32-bit).
     """
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = word_tokenizer(tokenizer)
+        encoder, run = word_tokenizer(tokenizer), 0
         for batch in batches:
             doc_ids = batch.column(0)
             for first, ids, bounds in encoder.encode(batch.column(1)):
                 rows = np.arange(len(bounds) - 1)
-                ids = np.insert(ids, bounds[1:], end_id).astype("<u4")
+                ids = np.insert(ids, bounds[1:], end_id).astype(f"<u{id_bytes}")
                 begin = bounds[:-1] + rows
                 tokens = np.diff(bounds) + 1
                 pieces = -(-tokens // window)
@@ -128,15 +129,17 @@ def token_pieces(docs: DataFrame, tokenizer: str, window: int = 2048, end_id: in
                 start = nth * window
                 length = np.minimum(window, tokens[row] - start)
                 # The pieces lie one behind the other in ids.
-                ends = np.concatenate([begin[:1], begin[row] + start + length]) * 4
+                ends = np.concatenate([begin[:1], begin[row] + start + length]) * id_bytes
                 data = pa.Array.from_buffers(
                     pa.large_binary(),
                     len(row),
                     [None, pa.py_buffer(ends.astype(np.int64)), pa.py_buffer(ids)],
                 ).cast(pa.binary())
+                numbers = tokens[row], start, length, run + begin[row] + start
+                run += len(ids)
                 yield pa.RecordBatch.from_arrays(
-                    [doc_ids.take(pa.array(row + first)), *map(pa.array, (tokens[row], start, length)), data],
-                    ["doc_id", "doc_tokens", "start", "length", "ids"],
+                    [doc_ids.take(pa.array(row + first)), *map(pa.array, numbers), data],
+                    ["doc_id", "doc_tokens", "start", "length", "run_start", "ids"],
                 )
 
     return docs.select(F.col("doc_id").cast("long"), F.col("text")).mapInArrow(cut, PIECES)

@@ -12,7 +12,17 @@ from pathlib import Path
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from commentflow.llm import decontamination, near_dedup, packing, quality_model, sharding, toxicity
+from commentflow.llm import (
+    decontamination,
+    katz,
+    line_dedup,
+    near_dedup,
+    packing,
+    quality_model,
+    sharding,
+    toxicity,
+    training_order,
+)
 from commentflow.llm import quality_rules as rules
 
 
@@ -103,3 +113,23 @@ def contaminated_documents(spark: SparkSession, data_dir: str) -> DataFrame:
         .select("doc_id", F.explode(found).alias("found"))
         .select("doc_id", "found.item_id", "found.windows")
     )
+
+
+def repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every line that nearly repeats an earlier line of any document."""
+    return line_dedup.repeated_lines(_table(spark, data_dir, "documents"))
+
+
+def training_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The corpus as fixed-length token sequences, each with its slot in the training order."""
+    # The vocabulary has fewer than 65,536 ids, so two bytes hold one.
+    return training_order.training_sequences(
+        _table(spark, data_dir, "documents"), tokenizer_definition(), id_bytes=2
+    )
+
+
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each text's log10 probability; a fifth of the documents is held out of the training."""
+    held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 5 == 1, F.lit(False))
+    scores = katz.score_texts(_table(spark, data_dir, "documents"), ~held_out)
+    return scores.select("doc_id", held_out.alias("held_out"), *scores.columns[1:])
