@@ -185,7 +185,7 @@ def _comparisons(candidates: DataFrame) -> DataFrame:
     sizes = candidates.groupBy("component").agg(F.count("*").alias("n"))
     total = sizes.agg(F.sum("n")).first()[0] or 0
     shared = max(1, -(-total // BLOCK_SETS))
-    half = BLOCK_SETS // 2
+    half = max(1, BLOCK_SETS // 2)
     blocks = F.ceil(F.col("n") / half)
     own = F.pmod(F.xxhash64("node"), blocks)
     pairs = F.transform(

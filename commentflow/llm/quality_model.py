@@ -84,7 +84,7 @@ class Forest:
         tree = np.arange(trees)
         node = np.zeros((len(x), trees), np.int64)
         row = np.arange(len(x))[:, None]
-        while trees and node[0, 0] < inner if len(x) else False:
+        for _ in range(inner.bit_length()):
             node = 2 * node + 1 + (x[row, self.feature[tree, node]] > self.cut[tree, node])
         return self.start + self.leaf[tree, node - inner].sum(axis=1)
 
@@ -155,7 +155,7 @@ def train_quality_model(docs: DataFrame, labels: DataFrame, max_rows: int = MAX_
     )
     rows = labelled_sample(docs, labels, "quality", max_rows).select("y", features("text").alias("x")).toPandas()
     rows = rows.assign(key=rows.x.map(tuple)).sort_values(["key", "y"])  # any row order gives the same trees
-    x = np.array(rows.x.tolist()).reshape(len(rows), -1)
+    x = np.array(rows.x.tolist()).reshape(len(rows), -1 if len(rows) else 1)
     return grow_forest(x, rows.y.to_numpy(float))
 
 
