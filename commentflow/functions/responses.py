@@ -11,8 +11,14 @@ from pyspark.sql.types import (
     TimestampNTZType,
 )
 
-# Only the one field the lookup needs; the JSON reader skips everything else.
-LOOKUP_RESPONSE_JSON = "repository struct<pullRequest: struct<id: string>>"
+# Only the one field the lookup needs; the JSON reader skips everything else. The
+# response is read as a field of a larger object, and the field after it proves that
+# the response ended where it should.
+LOOKUP_RESPONSE_JSON = (
+    "response struct<repository: struct<pullRequest: struct<id: variant>>>, whole int"
+)
+STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+WRITTEN_ID = r'"id"\s*:\s*(-?[0-9][-+.0-9eE]*)'
 
 RECEIPT_TYPE = StructType(
     [
@@ -41,11 +47,25 @@ def decode_subject_id(response: Column) -> Column:
     """``repository.pullRequest.id`` of a lookup response, as text.
 
     A string id is returned with its escapes decoded, a numeric id as its
-    written text. Malformed JSON, a top level that is not an object, and a
-    missing or null repository, pullRequest or id all give null.
+    written text. Malformed JSON, text after the object, a top level that is not
+    an object, a missing or null repository, pullRequest or id, and an id that is
+    neither a string nor a number all give null.
     """
-    parsed = F.from_json(response, LOOKUP_RESPONSE_JSON)
-    return parsed.getField("repository").getField("pullRequest").getField("id")
+    wrapped = F.concat(F.lit('{"response":'), response, F.lit(',"whole":1}'))
+    parsed = F.from_json(wrapped, LOOKUP_RESPONSE_JSON, STRICT_JSON)
+    found = parsed["response"]["repository"]["pullRequest"]["id"]
+    kind = F.schema_of_variant(found)
+    text = F.try_variant_get(found, "$", "string")
+    # Parsing drops how a fraction was written, so it is looked up by its value.
+    number = text.try_cast("double")
+    written = F.filter(
+        F.regexp_extract_all(response, F.lit(WRITTEN_ID), F.lit(1)),
+        lambda one: one.try_cast("double") == number,
+    )
+    whole = parsed["whole"] == 1
+    return F.when(whole & kind.isin("STRING", "BIGINT"), text).when(
+        whole & (kind.startswith("DECIMAL") | kind.isin("DOUBLE", "FLOAT")), F.get(written, F.lit(0))
+    )
 
 
 def comment_receipt(created_at: Column, body: Column, subject_id: Column) -> Column:

@@ -18,9 +18,9 @@ from commentflow.schemas import (
     SUBJECT_NOT_FOUND,
 )
 
-# Relative standard deviation of the distinct-count sketch. The estimate must
-# stay within 5% of the exact count; 1% keeps that bound at five deviations.
-APPROX_DISTINCT_RSD = 0.01
+# Bits of the distinct-count sketch's register number. The estimate must stay within
+# 5% of the exact count; 13 bits give a standard error near 1%.
+SKETCH_BITS = 13
 
 
 def _succeeded(outcomes: DataFrame) -> DataFrame:
@@ -74,11 +74,12 @@ def commented_subject_count(outcomes: DataFrame) -> DataFrame:
 
 
 def approx_commented_subject_count(
-    outcomes: DataFrame, rsd: float = APPROX_DISTINCT_RSD
+    outcomes: DataFrame, sketch_bits: int = SKETCH_BITS
 ) -> DataFrame:
-    """HyperLogLog++ estimate of :func:`commented_subject_count`, one pass, no shuffle of ids."""
+    """HyperLogLog estimate of :func:`commented_subject_count`, one pass, no shuffle of ids."""
+    sketch = F.hll_sketch_agg("subject_id", sketch_bits)
     return _succeeded(outcomes).agg(
-        F.approx_count_distinct("subject_id", rsd).alias("n_subjects")
+        F.coalesce(F.hll_sketch_estimate(sketch), F.lit(0).cast("long")).alias("n_subjects")
     )
 
 

@@ -443,7 +443,10 @@ def comments_per_subject(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def unresolved_subject_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """Parsed targets that match no subject, with their request counts."""
-    return unresolved_subject_keys_op(outcomes(spark, data_dir))
+    resolved = resolve_subjects_op(
+        validate_requests_op(requests_table(spark, data_dir)), subjects_table(spark, data_dir)
+    )
+    return unresolved_subject_keys_op(resolved)
 
 
 def repository_outcome_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -476,7 +479,7 @@ def conflicting_saved_lookups(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def busiest_targets(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 20 parsed targets drawing the most request rows, with their share."""
-    return busiest_targets_op(outcomes(spark, data_dir))
+    return busiest_targets_op(validate_requests_op(requests_table(spark, data_dir)))
 
 
 def comment_history_per_subject(spark: SparkSession, data_dir: str) -> DataFrame:

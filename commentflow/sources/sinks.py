@@ -161,6 +161,7 @@ def save_subjects_bucketed(subjects: DataFrame, table: str, path: str, buckets:
     """
     (
         subjects.select(*[f.name for f in SUBJECT_SCHEMA.fields])
+        .repartition(buckets, *SUBJECT_KEY)  # a task then holds whole buckets: one file each
         .write.mode("errorifexists")
         .option("path", path)
         .bucketBy(buckets, *SUBJECT_KEY)

@@ -17,6 +17,11 @@ from commentflow.schemas import (
 JSON_TIMESTAMP_NTZ_FORMAT = "yyyy-MM-dd'T'HH:mm:ss[.SSSSSS]"
 
 
+# A file stream passes over files much older than the newest one it has read. Backfilled
+# files keep their old dates, so that age is set beyond any real one.
+MAX_FILE_AGE = "36500d"
+
+
 class SchemaMismatchError(ValueError):
     """Raised when stored files do not carry the columns a schema declares."""
 
@@ -61,6 +66,8 @@ def read_table(
         reader = reader.option("mode", "FAILFAST").option(
             "timestampNTZFormat", JSON_TIMESTAMP_NTZ_FORMAT
         )
+    if streaming:
+        reader = reader.option("maxFileAge", MAX_FILE_AGE)
     if streaming and max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     if format == "parquet" and check_columns and not streaming:

@@ -48,7 +48,7 @@ from commentflow.sources.sinks import (
     outcomes_where,
     with_ok,
 )
-from commentflow.sources.tables import read_requests
+from commentflow.sources.tables import MAX_FILE_AGE, read_requests
 
 
 def _start(
@@ -169,7 +169,8 @@ def read_outcome_stream(
     outcomes prunes whole folders: the comment stream reads no failed rows,
     and the failure stream no bodies.
     """
-    df = spark.readStream.schema(OUTCOME_PARTITIONED_SCHEMA).parquet(outcomes_path)
+    reader = spark.readStream.schema(OUTCOME_PARTITIONED_SCHEMA).option("maxFileAge", MAX_FILE_AGE)
+    df = reader.parquet(outcomes_path)
     return outcomes_where(df, ok)
 
 

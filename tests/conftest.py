@@ -1,17 +1,13 @@
-"""Shared fixtures: a local Spark session, the test tables and a DuckDB view set."""
+"""Shared fixtures: a local Spark session and the folder of the test tables."""
 
 from __future__ import annotations
 
 import os
 import tempfile
-from collections import Counter
 
-import duckdb
 import pytest
 from pyspark.sql import SparkSession
 
-TABLES = ["comment_requests", "pull_subjects", "lookup_responses", "posted_comments"]
-
 
 @pytest.fixture(scope="session")
 def spark():
@@ -35,27 +31,3 @@ def spark():
 @pytest.fixture(scope="session")
 def data_root() -> str:
     return os.environ["TEST_DATA_DIR"]
-
-
-def data_dir(root: str, name: str) -> str:
-    return f"{root.rstrip('/')}/{name}"
-
-
-def duck_views(folder: str) -> duckdb.DuckDBPyConnection:
-    con = duckdb.connect()
-    for table in TABLES:
-        con.execute(f"CREATE VIEW {table} AS SELECT * FROM '{folder}/{table}.parquet'")
-    return con
-
-
-def normalise(value):
-    if hasattr(value, "asDict"):
-        return tuple(sorted((k, normalise(v)) for k, v in value.asDict().items()))
-    if isinstance(value, dict):
-        return tuple(sorted((k, normalise(v)) for k, v in value.items()))
-    return value
-
-
-def bag(rows) -> Counter:
-    """Rows as a multiset of tuples, nested records flattened to sorted pairs."""
-    return Counter(tuple(normalise(v) for v in row) for row in rows)

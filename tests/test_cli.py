@@ -8,7 +8,7 @@ from commentflow.cli import main
 from commentflow.plans import queries as q
 from commentflow.sources import read_comments
 from commentflow.session import new_work_dir
-from conftest import bag, data_dir, duck_views
+from table_helpers import bag, data_dir, duck_views
 
 
 def test_run_then_finish_again(spark, data_root, capsys):

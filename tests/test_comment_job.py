@@ -12,7 +12,7 @@ from commentflow.plans import CommentJob, CommentStore, run_comment_job
 from commentflow.plans import queries as q
 from commentflow.schemas import SUBJECT_SCHEMA
 from commentflow.session import new_work_dir, path_exists
-from conftest import bag, data_dir, duck_views
+from table_helpers import bag, data_dir, duck_views
 
 
 @pytest.fixture(scope="module")

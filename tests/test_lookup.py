@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from commentflow.operators import find_hot_keys, lookup_join, measure
 from commentflow.operators.lookup import TableSize
-from conftest import bag
+from table_helpers import bag
 
 
 def _skewed(spark, n=30_000):

@@ -6,7 +6,7 @@ import pytest
 
 from commentflow.plans import queries as q
 from commentflow.plans.annotate import annotate
-from conftest import data_dir
+from table_helpers import data_dir
 
 FORBIDDEN = ["BatchEvalPython", "ArrowEvalPython", "PythonUDF", "BroadcastNestedLoopJoin",
              "CartesianProduct", "FlatMapGroupsInPandas", "MapInPandas"]

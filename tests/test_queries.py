@@ -7,7 +7,7 @@ import pytest
 from commentflow.plans import queries as q
 from commentflow.plans.annotate import annotate
 from commentflow.operators import annotate_from_saved_lookups
-from conftest import bag, data_dir, duck_views
+from table_helpers import bag, data_dir, duck_views
 
 QUERY_SQL = {
     "read_requests": q.STORED_REQUESTS_SQL,

@@ -16,7 +16,7 @@ from commentflow.operators import (
 from commentflow.plans import queries as q
 from commentflow.plans.annotate import annotate
 from commentflow.schemas import REQUEST_SCHEMA, SUBJECT_SCHEMA
-from conftest import data_dir
+from table_helpers import data_dir
 
 
 @pytest.mark.parametrize("name", ["sf0.001", "sf0.01", "odd"])

@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 import json
 
+import pytest
 from pyspark.sql import functions as F
 
 from commentflow.functions import RECEIPT_TYPE, comment_receipt, decode_subject_id
@@ -107,3 +108,25 @@ def test_decode_matches_python_json_on_random_documents(spark):
         assert got == {i: brute_force_decode(t) for i, t in enumerate(texts)}
 
     check()
+
+
+WELL_FORMED = '{"repository":{"pullRequest":{"id":"PR_1"}}}'
+
+
+@pytest.mark.parametrize(
+    ("response", "expected"),
+    [
+        (f"{WELL_FORMED} trailing", None),
+        (WELL_FORMED + "}", None),
+        (WELL_FORMED * 2, None),
+        (WELL_FORMED.replace('"', "'"), None),
+        (WELL_FORMED.replace('"PR_1"', "true"), None),
+        (WELL_FORMED.replace('"PR_1"', '{"a":1}'), None),
+        (WELL_FORMED.replace('"PR_1"', '["x"]'), None),
+        (WELL_FORMED.replace('"PR_1"', "1.50"), "1.50"),
+        (WELL_FORMED.replace('"PR_1"', "1e3"), "1e3"),
+    ],
+)
+def test_only_whole_json_with_a_string_or_number_id_counts(spark, response, expected):
+    rows = spark.createDataFrame([(response,)], "response string")
+    assert rows.select(decode_subject_id(F.col("response"))).first()[0] == expected

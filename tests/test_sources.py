@@ -9,7 +9,7 @@ import pytest
 from commentflow.schemas import REQUEST_SCHEMA
 from commentflow.session import new_work_dir
 from commentflow.sources import SchemaMismatchError, read_requests
-from conftest import bag
+from table_helpers import bag
 
 # Made-up requests with the awkward values the reader must keep as they are.
 ODD_ROWS = [

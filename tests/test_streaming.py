@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import os
 import time
 
 import pytest
@@ -18,7 +19,7 @@ from commentflow.streaming import (
     run_comment_stream,
     stream_requests,
 )
-from conftest import bag, data_dir, duck_views
+from table_helpers import bag, data_dir, duck_views
 
 
 class Inbox:
@@ -236,3 +237,19 @@ def test_stream_co_located_with_bucketed_subjects(spark, folder):
     assert plan.count("Exchange hashpartitioning") == 1
     got = read_sink(spark, layout.outcomes, OUTCOME_SCHEMA)
     assert bag(got.collect()) == bag(duck_views(folder).execute(q.OUTCOMES_SQL).fetchall())
+
+
+def test_a_backfilled_file_with_an_old_date_is_read(spark, tmp_path):
+    inbox, sink = tmp_path / "inbox", tmp_path / "sink"
+    for round_, days_old in enumerate((0, 30)):
+        one = tmp_path / f"file{round_}"
+        spark.createDataFrame(
+            [(round_, None, "a/b", "refs/pull/1/merge", "text")], REQUEST_SCHEMA
+        ).coalesce(1).write.parquet(str(one))
+        inbox.mkdir(exist_ok=True)
+        (source,) = one.glob("*.parquet")
+        target = source.rename(inbox / f"{round_}.parquet")
+        then = time.time() - days_old * 86400
+        os.utime(target, (then, then))
+        stream_requests(spark, str(inbox), str(sink), str(tmp_path / "checkpoint")).awaitTermination()
+    assert sorted(r.request_id for r in spark.read.parquet(str(sink)).collect()) == [0, 1]
