@@ -107,16 +107,18 @@ def repeated_lines(docs: DataFrame, percent: int = 80, min_words: int = MIN_WORD
     size = F.size("words")
     prefix = size - F.ceil(size * percent / 100) + 1
     line = F.struct("at", size.alias("n"), *(_parity(half).alias(f"p{half}") for half in (0, 1)))
-    words = distinct.select(line.alias("a"), "words", prefix.cast("int").alias("prefix")).select(
-        "a", F.posexplode(F.slice("words", 1, F.col("prefix"))).alias("i", "word")
+    lines = checkpointed(
+        distinct.select(line.alias("a"), F.slice("words", F.lit(1), prefix.cast("int")).alias("rare"))
     )
+    words = lines.select("a", F.posexplode("rare").alias("i", "word"))
     shared = words.groupBy("word").agg(F.min("a").alias("b"), F.max("a.at").alias("last"))
-    words = checkpointed(words.join(shared.where("b.at < last"), "word"))
     may = _may_be_similar(percent)
-    hubs = words.where("b.at < a.at").where(may).select("a.at", F.col("b.at").alias("other"))
+    hubs = words.join(shared.where("b.at < last"), "word").where("b.at < a.at").where(may)
+    hubs = hubs.select("a.at", F.col("b.at").alias("other"))
     settled = checkpointed(_similar(hubs, distinct, percent))
 
-    open_ = words.drop("b").join(settled, F.col("a.at") == F.col("at"), "left_anti")
+    open_ = lines.join(settled, F.col("a.at") == F.col("at"), "left_anti")
+    open_ = open_.select("a", F.posexplode("rare").alias("i", "word"))
     earlier = words.select(F.col("a").alias("b"), F.col("i").alias("j"), "word")
     # At best all words before and after the shared one are common too.
     common = F.least("i", "j") + F.least(F.col("a.n") - F.col("i"), F.col("b.n") - F.col("j"))
