@@ -72,6 +72,18 @@ class Vocabulary:
         return np.maximum(self.index.find(hashes), 0)
 
 
+def _squeeze(numbers: np.ndarray) -> bytes:
+    """Sorted numbers as compressed differences, like bytes side by side."""
+    steps = np.diff(numbers, prepend=np.uint64(0)).view(np.uint8).reshape(-1, 8)
+    return len(numbers).to_bytes(8, "little") + pa.compress(steps.T.tobytes(), "zstd", asbytes=True)
+
+
+def _restore(data: bytes) -> np.ndarray:
+    n = int.from_bytes(data[:8], "little")
+    steps = np.frombuffer(pa.decompress(data[8:], 8 * n, "zstd"), np.uint8).reshape(8, n)
+    return np.cumsum(np.ascontiguousarray(steps.T).view(np.uint64).reshape(-1), dtype=np.uint64)
+
+
 def discounts(n: np.ndarray) -> np.ndarray:
     """Good-Turing factors for counts 0 to LARGEST + 1; ``n[r]`` pairs occur r times.
 
@@ -187,7 +199,7 @@ def score_texts(docs: DataFrame, in_training: Column) -> DataFrame:
                 [
                     pa.array(names),
                     pa.array(np.full(len(names), batch.column(0)[0].as_py())),
-                    pa.array([x.tobytes() for x in np.split(entries, begin[1:])], pa.binary()),
+                    pa.array([_squeeze(x) for x in np.split(entries, begin[1:])], pa.binary()),
                 ],
                 ["part", "first_row", "entries"],
             )
@@ -195,7 +207,7 @@ def score_texts(docs: DataFrame, in_training: Column) -> DataFrame:
     def count(table: pa.Table) -> pa.Table:
         words = shared.value
         blobs = table.column("entries").to_pylist()
-        pair, n, _ = _pairs(np.frombuffer(b"".join(blobs), np.uint64))
+        pair, n, _ = _pairs(np.concatenate([_restore(b) for b in blobs]))
         context, sums = _context_sums(pair, n, words)
         some = np.isin(context, hot)
         return pa.table(
@@ -238,8 +250,8 @@ def score_texts(docs: DataFrame, in_training: Column) -> DataFrame:
         result: dict[int, np.ndarray] = {}
         for batch in batches:
             for first_rows, blobs in zip(batch.column(0).to_pylist(), batch.column(1), strict=True):
-                blobs = blobs.as_py()
-                entries = np.frombuffer(b"".join(blobs), np.uint64)
+                blobs = [_restore(b) for b in blobs.as_py()]
+                entries = np.concatenate(blobs)
                 pair, n, place = _pairs(entries)
                 context, own = _context_sums(pair, n, words)
                 backoff = np.zeros(len(words.count))  # a context never seen leaves all to single words
@@ -250,7 +262,7 @@ def score_texts(docs: DataFrame, in_training: Column) -> DataFrame:
                 seen = factor[np.minimum(n, LARGEST + 1)] * n / (words.count[before] + 0.5)
                 value = np.where(n > 0, np.log10(np.maximum(seen, 1e-300)), backoff[before] + np.log10(words.p[second]))
                 row = (entries >> np.uint64(1) & np.uint64((1 << int(_ROW_BITS)) - 1)).astype(np.int64)
-                ends = np.cumsum([len(b) // 8 for b in blobs])
+                ends = np.cumsum([len(b) for b in blobs])
                 for first, low, high in zip(first_rows, [0, *ends[:-1]], ends, strict=True):
                     total = np.bincount(row[low:high], value[place[low:high]])
                     old = result.get(first, np.zeros(0))
@@ -259,9 +271,20 @@ def score_texts(docs: DataFrame, in_training: Column) -> DataFrame:
                     result[first] = longer
         for first, total in result.items():
             row = np.flatnonzero(total)
-            yield pa.RecordBatch.from_arrays([pa.array(first + row), pa.array(total[row])], ["row", "pairs"])
+            yield pa.RecordBatch.from_arrays(
+                [pa.array([first]), pa.array([row.astype("<i4").tobytes()]), pa.array([total[row].tobytes()])],
+                ["first_row", "rows", "pairs"],
+            )
+
+    def add_up(table: pa.Table) -> pa.Table:
+        rows, values = (np.frombuffer(b"".join(table.column(c).to_pylist()), t) for c, t in (("rows", "<i4"), ("pairs", float)))
+        total = np.bincount(rows, values)
+        row = np.flatnonzero(total)
+        return pa.table({"row": table.column("first_row")[0].as_py() + row, "pairs": total[row]})
 
-    scored = counted.select("first_rows", "entries").mapInArrow(score, "row long, pairs double")
+    # A run of texts has one row per task here, which holds only the texts that the task met.
+    partial = counted.select("first_rows", "entries").mapInArrow(score, "first_row long, rows binary, pairs binary")
+    scored = partial.groupBy("first_row").applyInArrow(add_up, "row long, pairs double")
     # Words without an id: their own probability, as a share of what they have together.
     rare = (
         described.select("row", F.explode("rare").alias("word"))
