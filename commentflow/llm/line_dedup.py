@@ -4,14 +4,18 @@ A line is the set of its words, in lower case. It is removed if an earlier line
 doc_id, then place in the text) has a Jaccard similarity of ``percent`` or more.
 
 Words are ordered by rarity. Two similar lines then share one of their first, rarest
-words: of n words, the first n - ceil(percent * n) + 1. Lines that share such a
-word are compared only if their sizes, the word's positions and the parities of 128
-word groups still allow the similarity. Equal sets become one line first. Of the rest, each line is compared
-with the first line of each of its rare words, which settles most copies of a hot
-passage; what is not settled is compared with all earlier lines.
+words: of n words, the first n - ceil(percent * n) + 1. Lines that share such
+words are compared only if their sizes, the words' positions and number and the
+parities of 64 word groups still allow the similarity.
 
-Built-in expressions only. A word is a number of 64 bits: how often its hash bucket
-occurs, above 40 bits of its hash.
+Copies are settled before that join, so that a passage with many of them is not
+compared with itself: equal sets count as one line, and each line is first compared
+with the earliest line that has the same least or greatest word hash. Only lines that
+this leaves open look for their partners, among all earlier lines.
+
+One table holds a short record of each line; the word sets are built again from the
+texts, and only for lines that are compared. Built-in expressions only. A word is a
+number of 64 bits: how often its hash bucket occurs, above 40 bits of its hash.
 
 Defined results: lines of fewer than ``min_words`` different words are always kept,
 since they are headings and list marks rather than copied text; a null text stays
@@ -24,62 +28,76 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from commentflow.session import checkpointed
+from commentflow.session import new_work_dir
 
 BUCKETS = 1 << 15
 MIN_WORDS = 5
-_WORDS = r"array_remove(split({}, '[ \\t-\\r]+'), '')"
+_SPACE = r"[ \t-\r]+"
+AT = ["doc_id", "line"]
 
 
-def _word_lines(docs: DataFrame) -> DataFrame:
-    """at (doc_id and place) and the hashes of the different words of each line."""
-    lines = docs.where("doc_id IS NOT NULL").selectExpr(
-        "CAST(doc_id AS BIGINT) AS doc_id", r"posexplode(split(lower(text), '\n')) AS (line, words)"
-    )
-    return lines.selectExpr(
-        "struct(doc_id, line) AS at",
-        f"transform(array_distinct({_WORDS.format('words')}), w -> xxhash64(w)) AS words",
+def _stored(df: DataFrame) -> DataFrame:
+    """``df`` written under the checkpoint folder and read again, so that its size is known."""
+    folder = new_work_dir(df.sparkSession, "lines")
+    df.write.parquet(folder)
+    return df.sparkSession.read.schema(df.schema).parquet(folder)
+
+
+def _lines(docs: DataFrame, *columns: str) -> DataFrame:
+    """doc_id, line and the text of each line in lower case, with ``columns`` of the document."""
+    return docs.where("doc_id IS NOT NULL").select(
+        F.col("doc_id").cast("long").alias("doc_id"),
+        *columns,
+        F.posexplode(F.split(F.lower("text"), "\n")).alias("line", "text"),
     )
 
 
-def _word_sets(docs: DataFrame, min_words: int) -> DataFrame:
-    """at and its words as sorted numbers, the rarest first."""
-    lines = _word_lines(docs).where(F.size("words") >= min_words)
+def _word_hashes() -> Column:
+    """The hashes of the different words of the column ``text``."""
+    words = F.array_remove(F.split("text", _SPACE), "")
+    return F.array_distinct(F.transform(words, lambda w: F.xxhash64(w)))
+
+
+def _bucket_counts(docs: DataFrame) -> Column:
+    """How many words of all texts fall into each hash bucket, as a constant array."""
     counts = (
-        lines.select(F.explode("words").alias("word"))
-        .groupBy(F.pmod("word", F.lit(BUCKETS)).cast("int").alias("bucket"))
+        docs.select(F.explode(F.split(F.lower("text"), _SPACE)).alias("word"))
+        .groupBy(F.pmod(F.xxhash64("word"), F.lit(BUCKETS)).cast("int").alias("bucket"))
         .count()
         .collect()  # one row per bucket
     )
     often = [0] * BUCKETS
     for row in counts:
         often[row.bucket] = min(row["count"], (1 << 23) - 1)
-    table = F.split(F.lit(" ".join(map(str, often))), " ").cast("array<bigint>")
-    number = lambda w: F.shiftleft(F.get(table, F.pmod(w, F.lit(BUCKETS)).cast("int")), 40).bitwiseOR(
-        F.shiftrightunsigned(w, 24)
-    )
-    return lines.select("at", F.sort_array(F.transform("words", number)).alias("words"))
+    return F.split(F.lit(" ".join(map(str, often))), " ").cast("array<bigint>")
 
 
-def _similar(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """Of ``pairs`` (at, other), the ``at`` whose word sets reach the similarity."""
-    pairs = pairs.distinct()
-    first = sets.select("at", F.col("words").alias("a"))
-    second = sets.select(F.col("at").alias("other"), F.col("words").alias("b"))
-    common = F.size(F.array_intersect("a", "b"))
-    return (
-        pairs.join(first, "at")
-        .join(second, "other")
-        .where(100 * common >= percent * (F.size("a") + F.size("b") - common))
-        .select("at")
-        .distinct()
-    )
+def _line_records(docs: DataFrame, percent: int) -> DataFrame:
+    """Each line's place, size n, set hashes h and g, least and greatest word hash,
+    parities (64 bits: whether an odd number of words falls on each) and rarest words."""
+    often = _bucket_counts(docs)
 
+    def number(w: Column) -> Column:
+        count = F.get(often, F.pmod(w, F.lit(BUCKETS)).cast("int"))
+        return F.shiftleft(count, 40).bitwiseOR(F.shiftrightunsigned(w, 24))
 
-def _parity(half: int) -> Column:
-    """64 bits that tell whether an odd number of words falls on each."""
-    return F.expr(
-        f"aggregate(words, 0L, (bits, w) -> bits ^ if((w & 64) = {64 * half}, shiftleft(1L, int(w & 63)), 0L))"
+    hashed = _lines(docs).select(*AT, _word_hashes().alias("hashes"))
+    words = hashed.select(
+        *AT,
+        F.array_min("hashes").alias("least"),
+        F.array_max("hashes").alias("greatest"),
+        F.sort_array(F.transform("hashes", number)).alias("words"),
+    )
+    n = F.size("words")
+    return words.select(
+        *AT,
+        n.alias("n"),
+        F.xxhash64("words").alias("h"),
+        F.hash("words").alias("g"),
+        "least",
+        "greatest",
+        F.expr("aggregate(words, 0L, (bits, w) -> bits ^ shiftleft(1L, int(w & 63)))").alias("parity"),
+        F.slice("words", F.lit(1), (n - F.ceil(n * percent / 100) + 1).cast("int")).alias("rare"),
     )
 
 
@@ -88,48 +106,78 @@ def _may_be_similar(percent: int) -> Column:
 
     Each differing parity bit needs a word of its own that only one line has.
     """
-    total = F.col("a.n") + F.col("b.n")
-    differing = sum(F.bit_count(F.col(f"a.p{h}").bitwiseXOR(F.col(f"b.p{h}"))) for h in (0, 1))
+    differing = F.bit_count(F.col("a.parity").bitwiseXOR(F.col("b.parity")))
     return (100 * F.least("a.n", "b.n") >= percent * F.greatest("a.n", "b.n")) & (
-        (100 + percent) * differing <= (100 - percent) * total
+        (100 + percent) * differing <= (100 - percent) * (F.col("a.n") + F.col("b.n"))
+    )
+
+
+def _b_is_earlier() -> Column:
+    return (F.col("b.doc_id") < F.col("a.doc_id")) | (
+        (F.col("b.doc_id") == F.col("a.doc_id")) & (F.col("b.line") < F.col("a.line"))
+    )
+
+
+def _pair() -> list[Column]:
+    return [F.struct(*(F.col(f"{side}.{c}") for c in AT)).alias(side) for side in ("a", "b")]
+
+
+def _similar(pairs: DataFrame, docs: DataFrame, percent: int) -> DataFrame:
+    """Places of the lines ``a`` of ``pairs`` (a, b) whose word sets reach the similarity."""
+    pairs = _stored(pairs)
+    compared = _stored(
+        pairs.select(F.explode(F.array("a", "b")).alias("at"))
+        .groupBy(F.col("at.doc_id").alias("doc"))
+        .agg(F.collect_set("at.line").alias("compared"))
+    )
+    wanted = docs.select("doc_id", "text").join(compared, F.col("doc_id").cast("long") == F.col("doc"))
+    sets = _lines(wanted, "compared").where(F.array_contains("compared", F.col("line")))
+    sets = sets.select(F.struct(*AT).alias("at"), _word_hashes().alias("words"))
+    common = F.size(F.array_intersect("x.words", "y.words"))
+    return (
+        pairs.join(sets.alias("x"), F.col("a") == F.col("x.at"))
+        .join(sets.alias("y"), F.col("b") == F.col("y.at"))
+        .where(100 * common >= percent * (F.size("x.words") + F.size("y.words") - common))
+        .select("a.*")
+        .distinct()
     )
 
 
 def repeated_lines(docs: DataFrame, percent: int = 80, min_words: int = MIN_WORDS) -> DataFrame:
     """doc_id and line (from 0) of every line of ``docs`` that nearly repeats an earlier one."""
-    sets = _word_sets(docs, min_words)
-    hashed = checkpointed(sets.select("at", F.xxhash64("words").alias("h"), F.hash("words").alias("g")))
-    firsts = hashed.groupBy("h", "g").agg(F.min("at").alias("first"))
-    classes = checkpointed(hashed.join(firsts, ["h", "g"]).select("at", "first"))
-    equal = classes.where("first < at").select("at")
-    distinct = checkpointed(sets.join(classes.where("first = at").select("at"), "at", "left_semi"))
-
-    size = F.size("words")
-    prefix = size - F.ceil(size * percent / 100) + 1
-    line = F.struct("at", size.alias("n"), *(_parity(half).alias(f"p{half}") for half in (0, 1)))
-    lines = checkpointed(
-        distinct.select(line.alias("a"), F.slice("words", F.lit(1), prefix.cast("int")).alias("rare"))
-    )
-    words = lines.select("a", F.posexplode("rare").alias("i", "word"))
-    shared = words.groupBy("word").agg(F.min("a").alias("b"), F.max("a.at").alias("last"))
+    lines = _stored(_line_records(docs, percent)).where(F.col("n") >= min_words)
     may = _may_be_similar(percent)
-    hubs = words.join(shared.where("b.at < last"), "word").where("b.at < a.at").where(may)
-    hubs = hubs.select("a.at", F.col("b.at").alias("other"))
-    settled = checkpointed(_similar(hubs, distinct, percent))
 
-    open_ = lines.join(settled, F.col("a.at") == F.col("at"), "left_anti")
-    open_ = open_.select("a", F.posexplode("rare").alias("i", "word"))
-    earlier = words.select(F.col("a").alias("b"), F.col("i").alias("j"), "word")
+    firsts = lines.groupBy("h", "g").agg(F.min(F.struct(*AT)).alias("first"), F.count("*").alias("lines"))
+    firsts = firsts.where("lines > 1").drop("lines")
+    equal = lines.select(*AT, "h", "g").join(firsts, ["h", "g"]).where(F.struct(*AT) > F.col("first"))
+    equal = _stored(equal.select(*AT).distinct())
+    distinct = lines.join(equal, AT, "left_anti")
+
+    record = F.struct(*AT, "n", "parity")
+    keyed = distinct.select(F.explode(F.array("least", "greatest")).alias("key"), record.alias("a"))
+    hubs = keyed.groupBy("key").agg(F.min("a").alias("b"), F.count("*").alias("lines")).where("lines > 1")
+    near_hubs = keyed.join(hubs, "key").where(_b_is_earlier() & may).select(*_pair()).distinct()
+    settled = _stored(_similar(near_hubs, docs, percent))
+
+    def by_rare_word(some: DataFrame) -> DataFrame:
+        return some.select(*AT, "n", "parity", F.posexplode("rare").alias("i", "word"))
+
     # At best all words before and after the shared one are common too.
-    common = F.least("i", "j") + F.least(F.col("a.n") - F.col("i"), F.col("b.n") - F.col("j"))
+    common = F.least("a.i", "b.i") + F.least(F.col("a.n") - F.col("a.i"), F.col("b.n") - F.col("b.i"))
     pairs = (
-        open_.join(earlier, "word")
-        .where((F.col("b.at") < F.col("a.at")) & may)
+        by_rare_word(distinct.join(settled, AT, "left_anti")).alias("a")
+        .join(by_rare_word(distinct).alias("b"), F.col("a.word") == F.col("b.word"))
+        .where(_b_is_earlier() & may)
         .where(100 * common >= percent * (F.col("a.n") + F.col("b.n") - common))
-        .select("a.at", F.col("b.at").alias("other"))
+        .groupBy(*_pair(), F.col("a.n").alias("n"), F.col("b.n").alias("m"))
+        .count()
     )
-    found = equal.union(settled).union(_similar(pairs, distinct, percent))
-    return found.select("at.doc_id", "at.line").distinct()
+    # Of the common words, one line has all but the shared rare ones behind its rarest words.
+    behind = F.ceil(F.greatest("n", "m") * percent / 100) - 1
+    pairs = pairs.where((100 + percent) * (F.col("count") + behind) >= percent * (F.col("n") + F.col("m")))
+    pairs = pairs.select("a", "b")
+    return equal.union(settled).union(_similar(pairs, docs, percent)).distinct()
 
 
 def without_repeated_lines(docs: DataFrame, percent: int = 80, min_words: int = MIN_WORDS) -> DataFrame:
