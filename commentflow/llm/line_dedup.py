@@ -78,7 +78,7 @@ def _line_records(docs: DataFrame, percent: int) -> DataFrame:
     often = _bucket_counts(docs)
 
     def number(w: Column) -> Column:
-        count = F.get(often, F.pmod(w, F.lit(BUCKETS)).cast("int"))
+        count = F.coalesce(F.get(often, F.pmod(w, F.lit(BUCKETS)).cast("int")), F.lit(0))
         return F.shiftleft(count, 40).bitwiseOR(F.shiftrightunsigned(w, 24))
 
     hashed = _lines(docs).select(*AT, _word_hashes().alias("hashes"))
@@ -165,14 +165,21 @@ def repeated_lines(docs: DataFrame, percent: int = 80, min_words: int = MIN_WORD
 
     # At best all words before and after the shared one are common too.
     common = F.least("a.i", "b.i") + F.least(F.col("a.n") - F.col("a.i"), F.col("b.n") - F.col("b.i"))
-    pairs = (
-        by_rare_word(distinct.join(settled, AT, "left_anti")).alias("a")
-        .join(by_rare_word(distinct).alias("b"), F.col("a.word") == F.col("b.word"))
-        .where(_b_is_earlier() & may)
-        .where(100 * common >= percent * (F.col("a.n") + F.col("b.n") - common))
-        .groupBy(*_pair(), F.col("a.n").alias("n"), F.col("b.n").alias("m"))
-        .count()
-    )
+    # Both sides of the first join are the same rows, so they are shuffled once.
+    # Settled lines are partners of open ones, but never meet each other.
+    open_ = by_rare_word(distinct.join(settled, AT, "left_anti"))
+    closed = by_rare_word(distinct.join(settled, AT, "left_semi"))
+
+    def sharing(partners: DataFrame) -> DataFrame:
+        return (
+            open_.alias("a")
+            .join(partners.alias("b"), F.col("a.word") == F.col("b.word"))
+            .where(_b_is_earlier() & may)
+            .where(100 * common >= percent * (F.col("a.n") + F.col("b.n") - common))
+            .select(*_pair(), F.col("a.n").alias("n"), F.col("b.n").alias("m"))
+        )
+
+    pairs = sharing(open_).union(sharing(closed)).groupBy("a", "b", "n", "m").count()
     # Of the common words, one line has all but the shared rare ones behind its rarest words.
     behind = F.ceil(F.greatest("n", "m") * percent / 100) - 1
     pairs = pairs.where((100 + percent) * (F.col("count") + behind) >= percent * (F.col("n") + F.col("m")))
