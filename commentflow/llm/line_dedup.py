@@ -6,7 +6,7 @@ doc_id, then place in the text) has a Jaccard similarity of ``percent`` or more.
 Words are ordered by rarity. Two similar lines then share one of their first, rarest
 words: of n words, the first n - ceil(percent * n) + 1. Lines that share such
 words are compared only if their sizes, the words' positions and number and the
-parities of 64 word groups still allow the similarity.
+parities of 128 word groups still allow the similarity.
 
 Copies are settled before that join, so that a passage with many of them is not
 compared with itself: equal sets count as one line, and each line is first compared
@@ -34,12 +34,13 @@ BUCKETS = 1 << 15
 MIN_WORDS = 5
 _SPACE = r"[ \t-\r]+"
 AT = ["doc_id", "line"]
+PARITY = ["parity0", "parity1"]
 
 
 def _stored(df: DataFrame) -> DataFrame:
     """``df`` written under the checkpoint folder and read again, so that its size is known."""
     folder = new_work_dir(df.sparkSession, "lines")
-    df.write.parquet(folder)
+    df.write.option("compression", "zstd").parquet(folder)
     return df.sparkSession.read.schema(df.schema).parquet(folder)
 
 
@@ -72,9 +73,15 @@ def _bucket_counts(docs: DataFrame) -> Column:
     return F.split(F.lit(" ".join(map(str, often))), " ").cast("array<bigint>")
 
 
+def _parity(half: int) -> Column:
+    """64 of the 128 parity bits; bit 6 of a word says in which half it falls."""
+    bit = f"shiftleft(if((w & 64) = {64 * half}, 1L, 0L), int(w & 63))"
+    return F.expr(f"aggregate(words, 0L, (bits, w) -> bits ^ {bit})")
+
+
 def _line_records(docs: DataFrame, percent: int) -> DataFrame:
     """Each line's place, size n, set hashes h and g, least and greatest word hash,
-    parities (64 bits: whether an odd number of words falls on each) and rarest words."""
+    parities (128 bits: whether an odd number of words falls on each) and rarest words."""
     often = _bucket_counts(docs)
 
     def number(w: Column) -> Column:
@@ -96,7 +103,8 @@ def _line_records(docs: DataFrame, percent: int) -> DataFrame:
         F.hash("words").alias("g"),
         "least",
         "greatest",
-        F.expr("aggregate(words, 0L, (bits, w) -> bits ^ shiftleft(1L, int(w & 63)))").alias("parity"),
+        _parity(0).alias("parity0"),
+        _parity(1).alias("parity1"),
         F.slice("words", F.lit(1), (n - F.ceil(n * percent / 100) + 1).cast("int")).alias("rare"),
     )
 
@@ -106,7 +114,7 @@ def _may_be_similar(percent: int) -> Column:
 
     Each differing parity bit needs a word of its own that only one line has.
     """
-    differing = F.bit_count(F.col("a.parity").bitwiseXOR(F.col("b.parity")))
+    differing = sum(F.bit_count(F.col(f"a.{p}").bitwiseXOR(F.col(f"b.{p}"))) for p in PARITY)
     return (100 * F.least("a.n", "b.n") >= percent * F.greatest("a.n", "b.n")) & (
         (100 + percent) * differing <= (100 - percent) * (F.col("a.n") + F.col("b.n"))
     )
@@ -149,19 +157,19 @@ def repeated_lines(docs: DataFrame, percent: int = 80, min_words: int = MIN_WORD
     may = _may_be_similar(percent)
 
     firsts = lines.groupBy("h", "g").agg(F.min(F.struct(*AT)).alias("first"), F.count("*").alias("lines"))
-    firsts = firsts.where("lines > 1").drop("lines")
+    firsts = _stored(firsts.where("lines > 1").drop("lines"))
     equal = lines.select(*AT, "h", "g").join(firsts, ["h", "g"]).where(F.struct(*AT) > F.col("first"))
     equal = _stored(equal.select(*AT).distinct())
     distinct = lines.join(equal, AT, "left_anti")
 
-    record = F.struct(*AT, "n", "parity")
+    record = F.struct(*AT, "n", *PARITY)
     keyed = distinct.select(F.explode(F.array("least", "greatest")).alias("key"), record.alias("a"))
     hubs = keyed.groupBy("key").agg(F.min("a").alias("b"), F.count("*").alias("lines")).where("lines > 1")
     near_hubs = keyed.join(hubs, "key").where(_b_is_earlier() & may).select(*_pair()).distinct()
     settled = _stored(_similar(near_hubs, docs, percent))
 
     def by_rare_word(some: DataFrame) -> DataFrame:
-        return some.select(*AT, "n", "parity", F.posexplode("rare").alias("i", "word"))
+        return some.select(*AT, "n", *PARITY, F.posexplode("rare").alias("i", "word"))
 
     # At best all words before and after the shared one are common too.
     common = F.least("a.i", "b.i") + F.least(F.col("a.n") - F.col("a.i"), F.col("b.n") - F.col("b.i"))
