@@ -4,12 +4,13 @@ A pair seen in training has its Good-Turing discounted frequency. The probabilit
 that the discounts leave over goes to the unseen pairs, in proportion to the single
 words' probabilities and scaled so that each context sums to one exactly.
 
-The ``MAX_VOCABULARY`` most frequent words have ids; the others share one, whose
-probability they divide by their own frequencies. Counts of all words are kept in a
-Spark table. Pairs travel as sorted arrays of 64-bit numbers, dealt by their context
-into parts of about ``PART_PAIRS`` pairs; a context too frequent for one part is
-dealt by both words, and its leftover probability is summed over the parts. Pairs
-are counted and scored in the part where they lie.
+All words and all pairs count. The ``CODED_WORDS`` most frequent words have short ids,
+which only saves space: pairs of two such words travel as sorted arrays of 64-bit
+numbers, dealt by their context into parts of about ``PART_PAIRS`` pairs, and are counted
+and scored in the part where they lie. A context too frequent for one part is dealt by
+both words. Pairs with any other word are rows of a Spark table, keyed by the words'
+hashes. What both kinds say about a context is summed before its leftover probability
+is worked out.
 
 Each text is a run of words in lower case and an end mark, which is also the context
 of the first word. The texts must come from a stored table, as it is read twice.
@@ -30,10 +31,12 @@ from commentflow.llm.hash_index import HashIndex
 from commentflow.llm.words import mix, words_of
 from commentflow.session import checkpointed
 
-MAX_VOCABULARY = 1_000_000
+CODED_WORDS = 1_000_000  # below 2 ** 20
 PART_PAIRS = 500_000
 LARGEST = 5  # counts up to this are discounted
 END = np.uint64(0x5EED)  # stands for the end mark's hash
+# Of a context: pairs with each count up to LARGEST, sum of higher counts, mass seen.
+SUMS = [f"pairs_{r}" for r in range(1, LARGEST + 1)] + ["higher", "mass"]
 _ID_BITS, _ROW_BITS = np.uint64(20), np.uint64(23)
 
 
@@ -61,8 +64,9 @@ class Vocabulary:
     """Ids and probabilities of single words. Id 0 is every word without an id of its own."""
 
     def __init__(self, words: np.ndarray, counts: np.ndarray, total: int, distinct: int) -> None:
-        self.index = HashIndex(len(words) + 1)
-        self.index.add(np.concatenate([[np.uint64(0)], words]))
+        self.word = np.concatenate([[np.uint64(0)], words])
+        self.index = HashIndex(len(self.word))
+        self.index.add(self.word)
         self.count = np.concatenate([[total - counts.sum()], counts])
         self.scale = total + 0.5 * (distinct + 1)
         p = (counts + 0.5) / self.scale
@@ -73,7 +77,7 @@ class Vocabulary:
 
 
 def _squeeze(numbers: np.ndarray) -> bytes:
-    """Sorted numbers as compressed differences, like bytes side by side."""
+    """Numbers, best sorted, as compressed differences, like bytes side by side."""
     steps = np.diff(numbers, prepend=np.uint64(0)).view(np.uint8).reshape(-1, 8)
     return len(numbers).to_bytes(8, "little") + pa.compress(steps.T.tobytes(), "zstd", asbytes=True)
 
@@ -104,7 +108,7 @@ def _pairs(entries: np.ndarray):
 
 
 def _context_sums(pair: np.ndarray, count: np.ndarray, words: Vocabulary):
-    """Per context: its id, pairs with each count up to LARGEST, sum of higher counts, mass seen."""
+    """Per context: its id and its ``SUMS``."""
     seen = count > 0
     pair, count = pair[seen], count[seen]
     context, first = np.unique(pair >> _ID_BITS, return_index=True)
@@ -118,10 +122,10 @@ def _context_sums(pair: np.ndarray, count: np.ndarray, words: Vocabulary):
     return context.astype(np.int64), sums
 
 
-def _backoff(context: np.ndarray, sums: np.ndarray, words: Vocabulary, factor: np.ndarray) -> np.ndarray:
-    """log10 of what scales single words' probabilities after each context."""
+def _backoff(count: np.ndarray, sums: np.ndarray, factor: np.ndarray) -> np.ndarray:
+    """log10 of what scales single words' probabilities after contexts that occur ``count`` times."""
     taken = sums[:, : LARGEST + 1] @ np.append(factor[1 : LARGEST + 1] * np.arange(1, LARGEST + 1), 1)
-    left = 1 - taken / (words.count[context] + 0.5)
+    left = 1 - taken / (count + 0.5)
     return np.log10(left / np.maximum(1 - sums[:, LARGEST + 1], 1e-12))
 
 
@@ -142,7 +146,7 @@ def score_texts(docs: DataFrame, in_training: Column) -> DataFrame:
     least, size = 1, 0
     for n, words_with_n in counts.groupBy("n").count().orderBy(F.desc("n")).collect():
         size += words_with_n
-        if size > MAX_VOCABULARY:
+        if size > CODED_WORDS:
             least = n + 1
             break
     frequent = counts.where(F.col("n") >= least).orderBy("word").toArrow()
@@ -159,18 +163,20 @@ def score_texts(docs: DataFrame, in_training: Column) -> DataFrame:
             for first, hashes, row in _tokens(batch.column(2)):
                 ids, n = words.ids(hashes), int(row[-1]) + 1 if len(row) else 0
                 own = ids > 0
-                rare, rare_row = hashes[~own].view(np.int64), row[~own]
-                ends = np.searchsorted(rare_row, np.arange(n + 1)).astype(np.int32)
+                loose = ~(own & np.roll(own, 1))  # each row ends with the end mark
+                ends = np.searchsorted(row[loose], np.arange(n + 1)).astype(np.int32)
+                pairs = [pa.array(x[loose].view(np.int64)) for x in (np.roll(hashes, 1), hashes)]
                 yield pa.RecordBatch.from_arrays(
                     [
                         batch.column(0).slice(first, n),
                         batch.column(1).slice(first, n),
+                        batch.column(3).slice(first, n),
                         pa.array(np.bincount(row, minlength=n)),
                         pa.array(np.bincount(row, own, n).astype(np.int64)),
                         pa.array(np.bincount(row, np.where(own, np.log10(words.p[ids]), 0), n)),
-                        pa.ListArray.from_arrays(pa.array(ends), pa.array(rare)),
+                        pa.ListArray.from_arrays(pa.array(ends), pa.StructArray.from_arrays(pairs, ["context", "word"])),
                     ],
-                    ["row", "doc_id", "n_tokens", "n_known", "base_score", "rare"],
+                    ["row", "doc_id", "train", "n_tokens", "n_known", "base_score", "loose"],
                 )
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -182,8 +188,9 @@ def score_texts(docs: DataFrame, in_training: Column) -> DataFrame:
             entries, part = [], []
             for first, hashes, row in _tokens(batch.column(2)):
                 second = words.ids(hashes).astype(np.uint64)
-                before = np.roll(second, 1)  # each row ends with the end mark
-                before[:1] = words.ids(np.array([END]))
+                before = np.roll(second, 1)
+                coded = (before > 0) & (second > 0)
+                before, second, row = before[coded], second[coded], row[coded]
                 pair = before << _ID_BITS | second
                 key = np.where(is_hot[before.astype(np.int64)], pair, before)
                 part.append((mix(key + END) % np.uint64(parts)).astype(np.int32))
@@ -192,6 +199,8 @@ def score_texts(docs: DataFrame, in_training: Column) -> DataFrame:
             if not entries:
                 continue
             entries, part = np.concatenate(entries), np.concatenate(part)
+            if not len(entries):
+                continue
             order = np.lexsort((entries, part))
             entries, part = entries[order], part[order]
             names, begin = np.unique(part, return_index=True)
@@ -209,54 +218,85 @@ def score_texts(docs: DataFrame, in_training: Column) -> DataFrame:
         blobs = table.column("entries").to_pylist()
         pair, n, _ = _pairs(np.concatenate([_restore(b) for b in blobs]))
         context, sums = _context_sums(pair, n, words)
-        some = np.isin(context, hot)
+        columns = np.vstack([context, sums.T]).reshape(-1).view(np.uint64)
         return pa.table(
             {
                 "first_rows": pa.array([table.column("first_row").to_pylist()], pa.list_(pa.int64())),
                 "entries": pa.array([blobs], pa.list_(pa.binary())),
                 "repeats": pa.array([np.bincount(np.minimum(n, LARGEST + 2), minlength=LARGEST + 3).tolist()]),
-                "hot": pa.array([[{"context": c, "sums": s} for c, s in zip(context[some].tolist(), sums[some].tolist(), strict=True)]], pa.list_(pa.struct([("context", pa.int64()), ("sums", pa.list_(pa.float64()))]))),
+                "contexts": pa.array([_squeeze(columns)], pa.binary()),
             }
         )
 
+    def context_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        words = shared.value
+        for batch in batches:
+            for data in batch.column(0).to_pylist():
+                context, *sums = _restore(data).view(float).reshape(len(SUMS) + 1, -1)
+                word = words.word[context.astype(np.int64)].view(np.int64)
+                yield pa.RecordBatch.from_arrays([pa.array(word), *map(pa.array, sums)], ["context", *SUMS])
+
     described = checkpointed(
         numbered.mapInArrow(
-            describe, "row long, doc_id long, n_tokens long, n_known long, base_score double, rare array<long>"
+            describe,
+            "row long, doc_id long, train boolean, n_tokens long, n_known long, base_score double, "
+            "loose array<struct<context: bigint, word: bigint>>",
         )
     )
     counted = checkpointed(
         numbered.mapInArrow(deal, "part int, first_row long, entries binary")
         .groupBy("part")
-        .applyInArrow(
-            count,
-            "first_rows array<long>, entries array<binary>, repeats array<long>, "
-            "hot array<struct<context: bigint, sums: array<double>>>",
-        )
+        .applyInArrow(count, "first_rows array<long>, entries array<binary>, repeats array<long>, contexts binary")
     )
-    repeats = counted.select(F.posexplode("repeats").alias("r", "n")).groupBy("r").agg(F.sum("n")).collect()
-    factor = discounts(np.array([n for _, n in sorted(map(tuple, repeats))] or [0] * (LARGEST + 3), float))
-    sums = (
-        counted.select(F.explode("hot").alias("hot"))
-        .groupBy("hot.context")
-        .agg(*(F.sum(F.col("hot.sums")[i]) for i in range(LARGEST + 2)))
-        .orderBy("context")
-        .collect()  # at most four contexts for each part
+    loose = described.select("row", "train", F.inline("loose"))
+    n, word_count = F.col("n"), F.col("word_count")
+    pairs = checkpointed(
+        loose.groupBy("context", "word")
+        .agg(F.count_if("train").alias("n"))
+        .join(counts.select("word", n.alias("word_count")), "word", "left")
+        .select("context", "word", "n", F.coalesce(word_count, F.lit(0)).alias("word_count"))
     )
-    hot_context = np.array([r[0] for r in sums], np.int64)
-    hot_backoff = _backoff(hot_context, np.array([r[1:] for r in sums], float).reshape(-1, LARGEST + 2), known, factor)
+    repeats = np.zeros(LARGEST + 3)
+    for r, some in (
+        counted.select(F.posexplode("repeats").alias("r", "pairs"))
+        .union(pairs.groupBy(F.least(n, F.lit(LARGEST + 2)).cast("int")).count())
+        .groupBy("r")
+        .agg(F.sum("pairs"))
+        .collect()
+    ):
+        repeats[r] = some
+    factor = discounts(repeats)
+
+    p = (word_count + 0.5) / float(known.scale)
+    loose_sums = [F.when(n == r, 1.0).otherwise(0.0) for r in range(1, LARGEST + 1)]
+    loose_sums += [F.when(n > LARGEST, n.cast("double")).otherwise(0.0), p]
+    times = sum((r * F.col(SUMS[r - 1]) for r in range(1, LARGEST + 1)), F.col("higher"))
+    backoff = F.arrow_udf(
+        lambda times, *sums: pa.array(_backoff(times.to_numpy(), np.stack([x.to_numpy() for x in sums], 1), factor)),
+        "double",
+    )
+    contexts = checkpointed(
+        counted.select("contexts")
+        .mapInArrow(context_rows, ", ".join(["context long", *(f"{x} double" for x in SUMS)]))
+        .union(pairs.where("n > 0").select("context", *loose_sums))
+        .groupBy("context")
+        .agg(*(F.sum(x).alias(x) for x in SUMS))
+        .withColumn("times", times)
+        .select("context", "times", backoff("times", *SUMS).alias("backoff"))
+    )
+    coded = contexts.where(F.col("times") >= least).toArrow()  # the words with ids
+    of_coded = np.zeros(len(known.count))
+    of_coded[known.ids(coded.column("context").to_numpy().view(np.uint64))] = coded.column("backoff").to_numpy()
+    shared_backoff = spark.sparkContext.broadcast(of_coded)
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        words = shared.value
+        words, backoff = shared.value, shared_backoff.value
         result: dict[int, np.ndarray] = {}
         for batch in batches:
             for first_rows, blobs in zip(batch.column(0).to_pylist(), batch.column(1), strict=True):
                 blobs = [_restore(b) for b in blobs.as_py()]
                 entries = np.concatenate(blobs)
                 pair, n, place = _pairs(entries)
-                context, own = _context_sums(pair, n, words)
-                backoff = np.zeros(len(words.count))  # a context never seen leaves all to single words
-                backoff[context] = _backoff(context, own, words, factor)
-                backoff[hot_context] = hot_backoff
                 before = (pair >> _ID_BITS).astype(np.int64)
                 second = (pair & np.uint64((1 << int(_ID_BITS)) - 1)).astype(np.int64)
                 seen = factor[np.minimum(n, LARGEST + 1)] * n / (words.count[before] + 0.5)
@@ -285,27 +325,26 @@ def score_texts(docs: DataFrame, in_training: Column) -> DataFrame:
     # A run of texts has one row per task here, which holds only the texts that the task met.
     partial = counted.select("first_rows", "entries").mapInArrow(score, "first_row long, rows binary, pairs binary")
     scored = partial.groupBy("first_row").applyInArrow(add_up, "row long, pairs double")
-    # Words without an id: their own probability, as a share of what they have together.
-    rare = (
-        described.select("row", F.explode("rare").alias("word"))
-        .groupBy("row", "word")
-        .agg(F.count("*").alias("times"))
-        .join(counts, "word", "left")
-        .select(
-            "row",
-            F.when(F.col("n").isNotNull(), F.col("times")).otherwise(0).alias("known"),
-            (F.col("times") * F.log10((F.coalesce("n", F.lit(0)) + 0.5) / float(known.scale))).alias("base"),
-            (F.col("times") * -float(np.log10(known.p[0]))).alias("share"),
-        )
+    # Pairs with a word that has no id. A context never seen leaves all to single words.
+    zero, log_p = F.lit(0.0), F.log10(p)
+    share = F.get(F.array(*map(F.lit, factor.tolist())), F.least(n, F.lit(LARGEST + 1)).cast("int"))
+    valued = pairs.join(contexts, "context", "left").select(
+        "context",
+        "word",
+        F.when((word_count > 0) & (word_count < least), 1).otherwise(0).alias("known"),
+        F.when(word_count < least, log_p).otherwise(zero).alias("base"),
+        F.when(n > 0, F.log10(share * n / (F.col("times") + 0.5)))
+        .otherwise(F.coalesce("backoff", zero) + log_p)
+        .alias("pairs"),
     )
-    zero = F.lit(0.0)
     extra = (
-        rare.select("row", "known", "base", (F.col("base") + F.col("share")).alias("pairs"))
-        .union(scored.select("row", F.lit(0).cast("long"), zero, "pairs"))
+        loose.join(valued, ["context", "word"])
+        .select("row", "known", "base", "pairs")
+        .union(scored.select("row", F.lit(0), zero, "pairs"))
         .groupBy("row")
         .agg(F.sum("known").alias("known"), F.sum("base").alias("base"), F.sum("pairs").alias("pairs"))
     )
-    return described.drop("rare").join(extra, "row", "left").select(
+    return described.drop("loose", "train").join(extra, "row", "left").select(
         "doc_id",
         "n_tokens",
         (F.col("n_known") + F.coalesce("known", F.lit(0))).alias("n_known"),

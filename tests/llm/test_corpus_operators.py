@@ -214,12 +214,38 @@ def test_backoff_probabilities_sum_to_one(spark, no_docs):
     n = np.array([3, 1, 2])
     factor = katz.discounts(np.array([0, 1, 1, 1, 0, 0, 0], float))
     context, sums = katz._context_sums(pair, n, known)
-    scale = 10 ** katz._backoff(context, sums, known, factor)
+    scale = 10 ** katz._backoff(known.count[context], sums, factor)
     seen = factor[3] * 3 / (known.count[1] + 0.5) + factor[1] / (known.count[1] + 0.5)
     assert seen + scale[0] * (1 - known.p[2] - known.p[3]) == pytest.approx(1)
     assert katz.score_texts(no_docs, F.lit(True)).count() == 0
 
 
+@pytest.mark.parametrize("coded", [1_000_000, 6, 0])
+def test_backoff_counts_the_pairs_of_all_words(docs, rows, monkeypatch, coded):
+    monkeypatch.setattr(katz, "CODED_WORDS", coded)
+    tokens = {r.doc_id: [".", *words((r.text or "").lower()), "."] for r in rows}
+    train = [tokens[r.doc_id] for r in rows if r.doc_id is not None and r.doc_id % 3]
+    single = Counter(w for x in train for w in x[1:])
+    pairs = Counter(p for x in train for p in zip(x, x[1:], strict=False))
+    factor = katz.discounts(np.array([sum(n == r for n in pairs.values()) for r in range(8)], float))
+    scale = single.total() + 0.5 * (len(single) + 1)
+    left, unseen = defaultdict(lambda: 1.0), defaultdict(lambda: 1.0)
+    for (a, b), n in pairs.items():
+        left[a] -= factor[min(n, 6)] * n / (single[a] + 0.5)
+        unseen[a] -= (single[b] + 0.5) / scale
+
+    def log_p(a, b):
+        if pairs[a, b]:
+            return np.log10(factor[min(pairs[a, b], 6)] * pairs[a, b] / (single[a] + 0.5))
+        return np.log10(left[a] / unseen[a] * (single[b] + 0.5) / scale)
+
+    for r in katz.score_texts(docs, F.col("doc_id") % 3 > 0).where("doc_id IS NOT NULL").collect():
+        own = tokens[r.doc_id]
+        assert r.n_known == sum(single[w] > 0 for w in own[1:])
+        assert r.base_score == pytest.approx(sum(np.log10((single[w] + 0.5) / scale) for w in own[1:]))
+        assert r.score == pytest.approx(sum(log_p(a, b) for a, b in zip(own, own[1:], strict=False)))
+
+
 def test_quality_trees_learn_and_take_odd_texts(docs, rows):
     labels = docs.selectExpr("doc_id", "IF(length(text) > 300, 1, 0) AS quality")
     model = quality_model.train_quality_model(docs, labels)
