@@ -17,9 +17,9 @@ One table holds a short record of each line; the word sets are built again from
 texts, and only for lines that are compared. Built-in expressions only. A word is a
 number of 64 bits: how often its hash bucket occurs, above 40 bits of its hash.
 
-Defined results: lines of fewer than ``min_words`` different words are always kept,
-since they are headings and list marks rather than copied text; a null text stays
-null; rows without doc_id stay as they are; rows that repeat a doc_id are the same
+Defined results: short lines count like others, so only the first of many equal
+headings stays; lines of fewer than ``min_words`` different words, by default those
+without any, are always kept; a null text stays null; rows without doc_id stay as they are; rows that repeat a doc_id are the same
 document; all columns are kept.
 """
 
@@ -31,7 +31,7 @@ from pyspark.sql import functions as F
 from commentflow.session import new_work_dir
 
 BUCKETS = 1 << 15
-MIN_WORDS = 5
+MIN_WORDS = 1
 _SPACE = r"[ \t-\r]+"
 AT = ["doc_id", "line"]
 PARITY = ["parity0", "parity1"]

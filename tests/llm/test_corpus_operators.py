@@ -69,13 +69,14 @@ def test_line_dedup_equals_all_comparisons(docs, rows, no_docs):
     for row in rows:
         if row.doc_id is not None:
             for i, line in enumerate((row.text or "").lower().split("\n")):
-                if len(set(words(line))) >= 5:
+                if words(line):
                     lines[row.doc_id, i] = set(words(line))
     order = sorted(lines)
     expected = {
         b for j, b in enumerate(order) for a in order[:j]
         if 100 * len(lines[a] & lines[b]) >= 80 * len(lines[a] | lines[b])
     }
+    assert any(len(lines[x]) < 5 for x in expected)
     assert {tuple(r) for r in line_dedup.repeated_lines(docs).collect()} == expected
     cleaned = line_dedup.without_repeated_lines(docs)
     assert cleaned.columns == docs.columns and cleaned.count() == len(rows)
