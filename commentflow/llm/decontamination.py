@@ -2,7 +2,10 @@
 
 A text becomes a template: numbers, names and units turn into typed placeholders,
 other words stay, in lower case and without punctuation. A name is a word inside a
-sentence whose first letter alone is a capital. Windows of ``WINDOW`` template words are then matched by
+sentence whose first letter alone is a capital. Since capitals may be lost or added,
+there are two more forms: one in which names are plain words, and one in which a word
+that begins a sentence is a name if it is one elsewhere in the text. Windows of
+``WINDOW`` template words, in any form, are then matched by
 hash. A match only counts if the filled-in values are consistent: two places that
 hold the same value in the question hold the same value in the document, and two
 different values stay different. A question with other numbers or names is
@@ -61,9 +64,13 @@ class Template:
     code: np.ndarray
     value: np.ndarray
     row: np.ndarray
+    changed: np.ndarray | None = None  # words that differ from the first form
 
     def windows(self, size: int) -> tuple[np.ndarray, np.ndarray]:
-        """(first word, hash) of each window of ``size`` words with enough plain ones."""
+        """(first word, hash) of each window of ``size`` words with enough plain ones.
+
+        Later forms leave out the windows that are the same in the first.
+        """
         n = len(self.code) - size + 1
         if n <= 0:
             return np.zeros(0, np.int64), np.zeros(0, np.uint64)
@@ -72,12 +79,15 @@ class Template:
             total += self.code[i : n + i] * np.uint64(pow(_BASE, i + 1, 2**64))
         plain = np.concatenate([[0], np.cumsum(self.code > _UNIT)])
         fits = (self.row[:n] == self.row[size - 1 :]) & (2 * (plain[size:] - plain[:-size]) >= size)
+        if self.changed is not None:
+            changed = np.concatenate([[0], np.cumsum(self.changed)])
+            fits &= changed[size:] > changed[:-size]
         at = np.flatnonzero(fits)
         return at, mix(total[at])
 
 
 def templates(column: pa.Array):
-    """The templates of a text column, a bounded run of rows at a time."""
+    """The templates of a text column in all forms, a bounded run of rows at a time."""
     units = _unit_hashes()
     for words in words_of(column, space=_SEPARATES):
         if not len(words.start):
@@ -88,13 +98,20 @@ def templates(column: pa.Array):
         begins = np.ones(len(first), bool)
         begins[1:] = (words.row[1:] != words.row[:-1]) | (ended[words.start[1:]] > ended[words.end[:-1]])
         second = words.data[np.minimum(words.start + 1, words.end - 1)]
-        name = (first >= 65) & (first <= 90) & ~((second >= 65) & (second <= 90)) & ~begins
+        capital = (first >= 65) & (first <= 90) & ~((second >= 65) & (second <= 90))
+        name = capital & ~begins
+        in_row = mix(words.hash + words.row.astype(np.uint64) * np.uint64(_BASE))
+        also_first = name | (capital & np.isin(in_row, in_row[name]))
         place = np.minimum(np.searchsorted(units, words.hash), len(units) - 1)
         after_number = np.concatenate([[False], number[:-1]])
-        code = np.where(after_number & (units[place] == words.hash), _UNIT, words.hash | np.uint64(4))
-        code = np.where(number, _NUMBER, np.where(name, _NAME, code))
+        plain = np.where(after_number & (units[place] == words.hash), _UNIT, words.hash | np.uint64(4))
+        plain = np.where(number, _NUMBER, plain)
         kept = ~(number & after_number)  # 3.5 and 12 are one number each
-        yield Template(words.first_row, words.n_rows, code[kept], words.hash[kept], words.row[kept])
+        value, row = words.hash[kept], words.row[kept]
+        code = np.where(name, _NAME, plain)[kept]
+        yield Template(words.first_row, words.n_rows, code, value, row)
+        for other in (plain[kept], np.where(also_first, _NAME, plain)[kept]):
+            yield Template(words.first_row, words.n_rows, other, value, row, other != code)
 
 
 def _consistent(a: np.ndarray, b: np.ndarray, slots: np.ndarray) -> np.ndarray:
@@ -147,9 +164,10 @@ class Benchmark:
                 at = np.repeat(at, n)
                 own = part.value[at[:, None] + np.arange(size)]
                 good = _consistent(own, value[match], slot[match])
-                hits.append(np.stack([part.first_row + part.row[at[good]], item[match[good]]], 1))
-        pairs = np.concatenate([*hits, np.zeros((0, 2), np.int64)])
-        pairs, n = np.unique(pairs, axis=0, return_counts=True)
+                at = at[good]
+                hits.append(np.stack([part.first_row + part.row[at], item[match[good]], at], 1))
+        places = np.unique(np.concatenate([*hits, np.zeros((0, 3), np.int64)]), axis=0)
+        pairs, n = np.unique(places[:, :2], axis=0, return_counts=True)
         ends = np.searchsorted(pairs[:, 0], np.arange(len(column) + 1)).astype(np.int32)
         items = pa.array([self.item_ids[i] for i in pairs[:, 1]], pa.int64())
         found = pa.StructArray.from_arrays([items, pa.array(n, pa.int32())], ["item_id", "windows"])
@@ -159,8 +177,8 @@ class Benchmark:
 def benchmark_matches(questions: DataFrame, text: str = "text") -> Column:
     """A column with the ``questions`` (item_id, text) found in ``text`` and their windows."""
     length = F.coalesce(F.sum(F.length("text")), F.lit(0))
-    # A window begins at a word, and a word takes two characters or more.
-    blocks = questions.agg(length).first()[0] // (2 * MAX_WINDOWS) + 1
+    # A window begins at a word, has up to three forms, and a word takes two characters or more.
+    blocks = 3 * questions.agg(length).first()[0] // (2 * MAX_WINDOWS) + 1
     dealt = questions.select(F.col("item_id").cast("long"), "text")
     found = []
     for block in range(blocks):

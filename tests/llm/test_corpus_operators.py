@@ -282,3 +282,10 @@ def test_reworded_questions_are_found():
     ]
     found = [[m["item_id"] for m in x] for x in benchmark.find(pa.array(texts)).to_pylist()]
     assert found[0] == [7] and found[1] == [] and found[3:] == [[], []]
+    assert found[2] == [7] and benchmark.find(pa.array([question.lower()])).to_pylist()[0][0]["item_id"] == 7
+
+
+def test_a_changed_name_may_begin_a_sentence():
+    benchmark = decontamination.Benchmark([7], ["Now Anna buys red apples. Anna eats two of them at home today."])
+    text = "Tom sleeps. Zoe eats two of them at home today. Later we saw Zoe again."
+    assert [m["item_id"] for m in benchmark.find(pa.array([text])).to_pylist()[0]] == [7]
