@@ -24,6 +24,7 @@ from commentflow.llm import (
     training_order,
 )
 from commentflow.llm import quality_rules as rules
+from commentflow.session import new_work_dir
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -121,11 +122,15 @@ def repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def training_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The corpus as fixed-length token sequences, each with its slot in the training order."""
+    """The corpus as fixed-length token sequences in training order, read back from its shards.
+
+    The binary shards stay in a folder of their own under the checkpoint folder.
+    """
     # The vocabulary has fewer than 65,536 ids, so two bytes hold one.
-    return training_order.training_sequences(
+    sequences = training_order.training_sequences(
         _table(spark, data_dir, "documents"), tokenizer_definition(), id_bytes=2
     )
+    return training_order.stored_sequences(sequences, new_work_dir(spark, "shards"), id_bytes=2)
 
 
 def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:

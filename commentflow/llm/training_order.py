@@ -19,14 +19,16 @@ empty table gives no sequences; columns other than doc_id and text are ignored.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from commentflow.llm.packing import token_pieces
 from commentflow.llm.words import mix
-from commentflow.session import checkpointed
+from commentflow.session import checkpointed, path_exists
 
 ROUNDS = 4
 
@@ -84,14 +86,17 @@ def training_sequences(
         saved.join(F.broadcast(start), "part")
         .select("doc_id", F.inline(halves))
         .groupBy("sequence")
-        .agg(F.sort_array(F.collect_list(F.struct("at", "ids", "doc_id"))).alias("parts"))
+        .agg(  # two lists, so that the ids are not moved where only doc_ids are asked for
+            F.sort_array(F.collect_list(F.struct("at", "ids"))).alias("parts"),
+            F.sort_array(F.collect_list(F.struct("at", "doc_id"))).alias("docs"),
+        )
         .withColumn("slot", slot("sequence"))
         .select(
             "sequence",
             "slot",
             F.floor(F.col("slot") / shard_slots).alias("shard"),
             (F.col("slot") % shard_slots).alias("record"),
-            F.array_distinct("parts.doc_id").alias("doc_ids"),
+            F.array_distinct("docs.doc_id").alias("doc_ids"),
             F.substring(
                 F.concat(F.expr("aggregate(parts, X'', (all, part) -> concat(all, part.ids))"), padding),
                 1,
@@ -108,3 +113,32 @@ def write_shards(sequences: DataFrame, path: str) -> None:
         dealt = sequences.select("shard", "slot", F.col("ids").cast("string").alias("value"))
         ordered = dealt.repartition(last + 1, "shard").sortWithinPartitions("shard", "slot")
         ordered.select("shard", "value").write.partitionBy("shard").text(path)
+
+
+def read_shards(spark: SparkSession, path: str, length: int = 2048, id_bytes: int = 4) -> DataFrame:
+    """shard, record and ids of every record that ``write_shards`` wrote under ``path``."""
+    size = length * id_bytes
+    files = spark.read.format("binaryFile").option("pathGlobFilter", "part-*").load(path)
+
+    def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for shard, content in zip(batch.column(0).to_pylist(), batch.column(1), strict=True):
+                ids = np.frombuffer(content.as_buffer(), np.uint8).reshape(-1, size + 1)[:, :size]
+                ends = np.arange(len(ids) + 1, dtype=np.int32) * np.int32(size)
+                buffers = [None, pa.py_buffer(ends), pa.py_buffer(np.ascontiguousarray(ids))]
+                records = pa.Array.from_buffers(pa.binary(), len(ids), buffers)
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(np.full(len(ids), shard)), pa.array(np.arange(len(ids))), records],
+                    ["shard", "record", "ids"],
+                )
+
+    return files.select(F.col("shard").cast("long"), "content").mapInArrow(split, "shard long, record long, ids binary")
+
+
+def stored_sequences(sequences: DataFrame, path: str, length: int = 2048, id_bytes: int = 4) -> DataFrame:
+    """``sequences`` written as shards under ``path``, with the ids that the files hold."""
+    write_shards(sequences, path)
+    if not path_exists(sequences.sparkSession, path):  # no sequences, no shards
+        return sequences
+    records = read_shards(sequences.sparkSession, path, length, id_bytes)
+    return sequences.drop("ids").join(records, ["shard", "record"], "left").select(sequences.columns)

@@ -27,7 +27,8 @@ from commentflow.llm import (
     training_order,
 )
 from commentflow.llm.components import connected_components
-from commentflow.llm.queries import tokenizer_definition
+from commentflow.llm.queries import tokenizer_definition, training_sequences
+from commentflow.session import checkpoint_root
 
 
 @pytest.fixture(scope="module")
@@ -201,6 +202,20 @@ def test_training_order_round_trip(docs, no_docs, tmp_path):
     assert training_order.training_sequences(no_docs, tokenizer_definition()).count() == 0
 
 
+def test_the_training_order_is_written_and_read_back(spark, docs, no_docs, tmp_path):
+    docs.write.parquet(str(tmp_path / "documents.parquet"))
+    folder = Path(checkpoint_root(spark).removeprefix("file:"), "commentflow")
+    before = set(folder.glob("shards-*"))
+    got = training_sequences(spark, str(tmp_path)).collect()
+    (written,) = set(folder.glob("shards-*")) - before
+    assert sum(x.stat().st_size for x in written.glob("shard=*/part*")) == len(got) * (2048 * 2 + 1)
+    stored = spark.read.parquet(str(tmp_path / "documents.parquet"))
+    plain = training_order.training_sequences(stored, tokenizer_definition(), id_bytes=2).collect()
+    assert sorted(map(tuple, got)) == sorted(map(tuple, plain))
+    no_docs.write.parquet(str(tmp_path / "none" / "documents.parquet"))
+    assert training_sequences(spark, str(tmp_path / "none")).count() == 0
+
+
 def test_backoff_probabilities_sum_to_one(spark, no_docs):
     train = [(0, "a b a b c"), (1, "a b c c"), (2, "b a")]
     # A pair's probability is the difference of two scores that share their start.
