@@ -18,6 +18,7 @@ from commentflow.llm import (
     line_dedup,
     near_dedup,
     packing,
+    periodic_runs,
     quality_model,
     sharding,
     toxicity,
@@ -138,3 +139,31 @@ def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 5 == 1, F.lit(False))
     scores = katz.score_texts(_table(spark, data_dir, "documents"), ~held_out)
     return scores.select("doc_id", held_out.alias("held_out"), *scores.columns[1:])
+
+
+def run_digests(docs: DataFrame) -> DataFrame:
+    """Each document's strongest run of repeated words, and digests of all its runs.
+
+    The strongest run has the most periods; the columns that describe it are null
+    where a text has no run.
+    """
+    found = docs.select("doc_id", periodic_runs.periodic_runs().alias("found")).select("doc_id", "found.*")
+    strongest = F.array_max(
+        F.transform(
+            "runs",
+            lambda run: F.struct(
+                run.length / run.period, -run.start, -run.period, run.start, run.length, run.period
+            ),
+        )
+    )
+    lines = F.transform("runs", lambda run: F.format_string("%d,%d,%d\n", run.start, run.length, run.period))
+    return found.withColumn("strongest", strongest).select(
+        "doc_id",
+        F.size("runs").cast("long").alias("n_runs"),
+        "strongest.start",
+        "strongest.length",
+        "strongest.period",
+        F.expr("1000 * strongest.length div strongest.period").alias("exponent_milli"),
+        F.sha2(F.array_join(lines, ""), 256).alias("runs_sha256"),
+        F.sha2("collapsed", 256).alias("collapsed_sha256"),
+    )
