@@ -21,6 +21,7 @@ from commentflow.llm import (
     periodic_runs,
     quality_model,
     sharding,
+    suffix_dedup,
     toxicity,
     training_order,
 )
@@ -167,3 +168,15 @@ def run_digests(docs: DataFrame) -> DataFrame:
         F.sha2(F.array_join(lines, ""), 256).alias("runs_sha256"),
         F.sha2("collapsed", 256).alias("collapsed_sha256"),
     )
+
+
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of each document repeats a passage of 400 bytes, and a digest of the rest."""
+    cut = suffix_dedup.without_repeated_passages(_table(spark, data_dir, "documents"))
+    return cut.select(
+        "doc_id",
+        F.coalesce(F.octet_length("text"), F.lit(0)).cast("long").alias("n_bytes"),
+        "n_removed",
+        F.size("spans").cast("long").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )

@@ -41,8 +41,8 @@ RATIO = 5
 MAX_BLOCKS = 1 << 23
 WORDS_PER_BLOCK = 4
 BITS = 5  # set in a block for each word
-MAX_DISTINCT = 300_000  # words a task counts before it hands the counts on
-_CELLS = 1 << 21  # edits probed at a time
+MAX_DISTINCT = 200_000  # words a task counts before it hands the counts on
+_CELLS = 1 << 19  # edits probed at a time
 
 _LETTERS = re.compile("[a-zÀ-ÿ]+")
 _BASE = 0x9E3779B97F4A7C15
@@ -59,9 +59,9 @@ def word_counts(docs: DataFrame) -> DataFrame:
             return pa.RecordBatch.from_arrays(arrays, ["word", "n"])
 
         for batch in batches:
-            for text in batch.column(0).to_pylist():
+            for text in batch.column(0):
                 # bytes.lower changes A-Z only.
-                counts.update(_LETTERS.findall((text or "").encode().lower().decode()))
+                counts.update(_LETTERS.findall((text.as_py() or "").encode().lower().decode()))
                 if len(counts) > MAX_DISTINCT:
                     yield rows()
                     counts.clear()
