@@ -49,6 +49,14 @@ def new_work_dir(spark: SparkSession, name: str) -> str:
     return f"{checkpoint_root(spark)}/commentflow/{name}-{uuid.uuid4().hex}"
 
 
+def drop_work_dir(spark: SparkSession, path: str) -> None:
+    """Remove a folder that this run made inside a folder of :func:`new_work_dir`."""
+    if not path.startswith(f"{checkpoint_root(spark)}/commentflow/"):
+        raise ValueError(f"not a working folder: {path}")
+    fs, hadoop_path = _hadoop_path(spark, path)
+    fs.delete(hadoop_path, True)
+
+
 def check_name(name: str) -> str:
     """Reject names that would not make a plain path segment."""
     if not _SAFE_NAME.match(name):
