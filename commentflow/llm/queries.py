@@ -176,7 +176,7 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     return cut.select(
         "doc_id",
         F.coalesce(F.octet_length("text"), F.lit(0)).cast("long").alias("n_bytes"),
-        "n_removed",
+        F.aggregate("spans", F.lit(0).cast("long"), lambda n, span: n + span.length).alias("n_removed"),
         F.size("spans").cast("long").alias("n_spans"),
-        F.sha2("kept", 256).alias("kept_sha256"),
+        F.sha2("rest", 256).alias("kept_sha256"),
     )

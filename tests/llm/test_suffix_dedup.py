@@ -56,7 +56,7 @@ def test_rest_equals_a_count_of_all_windows(spark, length):
         doc_id = number if number < len(own) else None if number == len(own) else 5
         expected[doc_id, rest, spans, len((everything[number] or "").encode()) - len(rest)] += 1
     got = without_repeated_passages(docs, length).collect()
-    assert Counter((r.doc_id, bytes(r.kept), len(r.spans), r.n_removed) for r in got) == expected
+    assert Counter((r.doc_id, bytes(r.rest), len(r.spans), sum(s.length for s in r.spans)) for r in got) == expected
     assert any(rest and spans for _, rest, spans, _ in expected)
 
 
