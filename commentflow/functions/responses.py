@@ -18,7 +18,8 @@ LOOKUP_RESPONSE_JSON = (
     "response struct<repository: struct<pullRequest: struct<id: variant>>>, whole int"
 )
 STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
-WRITTEN_ID = r'"id"\s*:\s*(-?[0-9][-+.0-9eE]*)'
+# A key "id" with a number: in valid JSON these characters can't stand anywhere else.
+NUMERIC_ID = r'"id"\s*:\s*(-?(?:0|[1-9][0-9]*)(?:\.[0-9]+)?(?:[eE][-+]?[0-9]+)?)(?=\s*[,}])'
 
 RECEIPT_TYPE = StructType(
     [
@@ -51,21 +52,16 @@ def decode_subject_id(response: Column) -> Column:
     an object, a missing or null repository, pullRequest or id, and an id that is
     neither a string nor a number all give null.
     """
-    wrapped = F.concat(F.lit('{"response":'), response, F.lit(',"whole":1}'))
+    # Parsing would lose how a number was written, so a numeric id is quoted first.
+    quoted = F.regexp_replace(response, NUMERIC_ID, '"id":"$1"')
+    wrapped = F.concat(F.lit('{"response":'), quoted, F.lit(',"whole":1}'))
     parsed = F.from_json(wrapped, LOOKUP_RESPONSE_JSON, STRICT_JSON)
+    # Text around the object could pass as further fields there, but not as part of a list.
+    listed = F.from_json(F.concat(F.lit("["), response, F.lit("]")), "array<string>", STRICT_JSON)
     found = parsed["response"]["repository"]["pullRequest"]["id"]
-    kind = F.schema_of_variant(found)
+    is_text = F.schema_of_variant(found) == "STRING"
     text = F.try_variant_get(found, "$", "string")
-    # Parsing drops how a fraction was written, so it is looked up by its value.
-    number = text.try_cast("double")
-    written = F.filter(
-        F.regexp_extract_all(response, F.lit(WRITTEN_ID), F.lit(1)),
-        lambda one: one.try_cast("double") == number,
-    )
-    whole = parsed["whole"] == 1
-    return F.when(whole & kind.isin("STRING", "BIGINT"), text).when(
-        whole & (kind.startswith("DECIMAL") | kind.isin("DOUBLE", "FLOAT")), F.get(written, F.lit(0))
-    )
+    return F.when((parsed["whole"] == 1) & is_text & (F.size(listed) == 1), text)
 
 
 def comment_receipt(created_at: Column, body: Column, subject_id: Column) -> Column:

@@ -73,7 +73,7 @@ def annotate_from_saved_lookups(
     The key columns and validation codes are those of validate_requests; the
     subject id is the decoded id saved for the request_id, and a request with
     none fails with ``subject_not_found``, after any validation failure and
-    before ``missing_body``. Responses for unknown request_ids are ignored.
+    before ``missing_body``. A request that fails validation is never looked up. Responses for unknown request_ids are ignored.
     The decoded ids are kept in the session's checkpoint folder when it names
     one.
     """
@@ -86,7 +86,7 @@ def annotate_from_saved_lookups(
         ["request_id"],
         right_size=measure(ids),
         broadcast_limit_bytes=broadcast_limit_bytes,
-    )
+    ).withColumn("subject_id", F.when(F.col("error_code").isNull(), F.col("subject_id")))
     not_found = F.when(F.col("subject_id").isNull(), F.lit(SUBJECT_NOT_FOUND))
     resolved = joined.withColumn("error_code", F.coalesce(F.col("error_code"), not_found))
     return apply_comment_body(resolved.select(*OUTCOME_COLUMNS), body)

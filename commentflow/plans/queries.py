@@ -275,7 +275,8 @@ WITH saved AS (
   FROM ({DECODED_RESPONSES_SQL}) d WHERE subject_id IS NOT NULL GROUP BY request_id
 )
 SELECT v.request_id, v.requested_at, v.repository, v.ref, v.body,
-       v.owner, v.repo, v.pull_number, s.subject_id,
+       v.owner, v.repo, v.pull_number,
+       CASE WHEN v.error_code IS NULL THEN s.subject_id END AS subject_id,
        COALESCE(v.error_code,
                 CASE WHEN s.subject_id IS NULL THEN 'subject_not_found' END,
                 CASE WHEN v.body IS NULL THEN 'missing_body' END) AS error_code

@@ -29,6 +29,20 @@ RESPONSE_CASES = [
     ("<html><body><h1>502 Bad Gateway</h1></body></html>", None),
     ('[{"repository":{"pullRequest":{"id":"PR_in_array"}}}]', None),
     ('{"repository":{"pullRequest":{"id":" Pr_Case "}}}', " Pr_Case "),
+    # Made-up answers with text around the object, and numbers written in odd ways.
+    ('{"repository":{"pullRequest":{"id":"PR_1"}}},"x":1', None),
+    ('1,"response":{"repository":{"pullRequest":{"id":"PR_1"}}}', None),
+    ('{"repository":{"pullRequest":{"id":"PR_1"}}}] ,[1', None),
+    ('{"repository":{"pullRequest":{"id":"PR_1"}}} x', None),
+    ('{"repository":{"pullRequest":{"id":-0}}}', "-0"),
+    ('{"id":1.5,"repository":{"id":1.5,"pullRequest":{"id": 1.50 }}}', "1.50"),
+    ('{"repository":{"pullRequest":{"id":1E+3,"n":2}}}', "1E+3"),
+    ('{"repository":{"pullRequest":{"id":01}}}', None),
+    ('{"repository":{"pullRequest":{"id":1.}}}', None),
+    ('{"repository":{"pullRequest":{"id":true}}}', None),
+    ('{"repository":{"pullRequest":{"id":"true"}}}', "true"),
+    ('{"repository":{"pullRequest":{"id":{"id":5}}}}', None),
+    ('{"note":"\\"id\\": 7, no","repository":{"pullRequest":{"id":"\\"id\\": 7 }"}}}', '"id": 7 }'),
 ]
 
 
