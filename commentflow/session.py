@@ -77,6 +77,39 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hadoop_path))
 
 
+def data_files(spark: SparkSession, path: str) -> list[str]:
+    """The data files of a folder and its subfolders, or the file that ``path`` names.
+
+    Files and folders whose name begins with ``_`` or ``.`` hold no data.
+    """
+    fs, hadoop_path = _hadoop_path(spark, path)
+    if fs.getFileStatus(hadoop_path).isFile():
+        return [hadoop_path.toString()]
+    found = []
+    for status in fs.listStatus(hadoop_path):
+        name = status.getPath().getName()
+        if not name.startswith(("_", ".")):
+            child = status.getPath().toString()
+            found += data_files(spark, child) if status.isDirectory() else [child]
+    return sorted(found)
+
+
+def move_files(spark: SparkSession, files: list[str], folder: str) -> None:
+    """Move files, unchanged, into ``folder``; one that is no longer there is passed over.
+
+    A name that the folder already holds is refused, so nothing there is replaced.
+    """
+    fs, target = _hadoop_path(spark, folder)
+    fs.mkdirs(target)
+    for file in files:
+        _, source = _hadoop_path(spark, file)
+        _, moved = _hadoop_path(spark, f"{folder.rstrip('/')}/{source.getName()}")
+        if not fs.exists(source):
+            continue
+        if fs.exists(moved) or not fs.rename(source, moved):
+            raise FileExistsError(f"cannot move {file} to {moved.toString()}")
+
+
 def touch(spark: SparkSession, path: str) -> None:
     """Create an empty file at ``path`` (parents included), replacing none."""
     fs, hadoop_path = _hadoop_path(spark, path)

@@ -13,6 +13,7 @@ from commentflow.sources.sinks import (
 )
 from commentflow.sources.tables import (
     SchemaMismatchError,
+    misfit_files,
     read_lookup_responses,
     read_posted_comments,
     read_requests,
@@ -24,6 +25,7 @@ from commentflow.sources.tables import (
 __all__ = [
     "SchemaMismatchError",
     "append_comments",
+    "misfit_files",
     "read_comments",
     "read_failures",
     "read_lookup_responses",

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
@@ -12,6 +14,7 @@ from commentflow.schemas import (
     SUBJECT_SCHEMA,
     TABLE_FILES,
 )
+from commentflow.session import data_files
 
 # JSON timestamps are ISO-8601 local date-times with up to microseconds.
 JSON_TIMESTAMP_NTZ_FORMAT = "yyyy-MM-dd'T'HH:mm:ss[.SSSSSS]"
@@ -22,28 +25,61 @@ JSON_TIMESTAMP_NTZ_FORMAT = "yyyy-MM-dd'T'HH:mm:ss[.SSSSSS]"
 MAX_FILE_AGE = "36500d"
 
 
+FOOTER_THREADS = 16
+
+
 class SchemaMismatchError(ValueError):
     """Raised when stored files do not carry the columns a schema declares."""
 
 
+def _misfits(stored: StructType, schema: StructType) -> dict[str, str]:
+    """Declared columns that ``stored`` lacks or holds as another type."""
+    types = {field.name: field.dataType for field in stored.fields}
+    problems = {}
+    for field in schema.fields:
+        if field.name not in types:
+            problems[field.name] = "missing"
+        elif types[field.name] != field.dataType:
+            problems[field.name] = (
+                f"stored {types[field.name].simpleString()}, declared {field.dataType.simpleString()}"
+            )
+    return problems
+
+
+def misfit_files(spark: SparkSession, files: list[str], schema: StructType) -> dict[str, dict[str, str]]:
+    """Parquet files that don't fit ``schema``, each with its problems by column.
+
+    Only file footers are read, several at a time. Files written alike share one
+    schema text, and Spark's types are looked up once for each distinct text.
+    """
+    jvm, conf = spark.sparkContext._jvm, spark.sparkContext._jsc.hadoopConfiguration()
+
+    def schema_text(file: str) -> str:
+        source = jvm.org.apache.parquet.hadoop.util.HadoopInputFile.fromPath(
+            jvm.org.apache.hadoop.fs.Path(file), conf
+        )
+        reader = jvm.org.apache.parquet.hadoop.ParquetFileReader.open(source)
+        try:
+            return reader.getFileMetaData().getSchema().toString()
+        finally:
+            reader.close()
+
+    with ThreadPoolExecutor(FOOTER_THREADS) as pool:
+        texts = dict(zip(files, pool.map(schema_text, files), strict=True))
+    examples = {text: file for file, text in texts.items()}
+    problems = {text: _misfits(spark.read.parquet(file).schema, schema) for text, file in examples.items()}
+    return {file: problems[text] for file, text in texts.items() if problems[text]}
+
+
 def check_parquet_columns(spark: SparkSession, path: str, schema: StructType) -> None:
-    """Fail if the Parquet files at ``path`` lack a declared column or type.
+    """Fail if any Parquet file at ``path`` lacks a declared column or type.
 
     A Parquet read with a declared schema fills absent columns with nulls; this
-    check reads only file footers and turns that silent guess into an error.
+    check turns that silent guess into an error.
     """
-    stored = {f.name: f.dataType for f in spark.read.parquet(path).schema.fields}
-    problems = []
-    for field in schema.fields:
-        if field.name not in stored:
-            problems.append(f"{field.name}: missing")
-        elif stored[field.name] != field.dataType:
-            problems.append(
-                f"{field.name}: stored {stored[field.name].simpleString()}, "
-                f"declared {field.dataType.simpleString()}"
-            )
-    if problems:
-        raise SchemaMismatchError(f"{path} does not fit the schema: {'; '.join(problems)}")
+    for file, problems in misfit_files(spark, data_files(spark, path), schema).items():
+        listed = "; ".join(f"{column}: {problem}" for column, problem in problems.items())
+        raise SchemaMismatchError(f"{file} does not fit the schema: {listed}")
 
 
 def read_table(

@@ -41,6 +41,18 @@ def test_json_round_trip_keeps_values_and_nulls(spark):
     assert bag(read_requests(spark, folder, format="json").collect()) == bag(ODD_ROWS)
 
 
+@pytest.mark.parametrize("misfit_name", ["a", "z"])
+@pytest.mark.parametrize("columns", [["request_id", "requested_at", "repository", "ref"], ["string(request_id) request_id", "requested_at", "repository", "ref", "body"]])
+def test_one_misfit_file_fails_the_read(spark, columns, misfit_name):
+    folder = new_work_dir(spark, "misfit")
+    rows = spark.createDataFrame(ODD_ROWS, REQUEST_SCHEMA)
+    rows.select(*reversed(rows.columns)).write.parquet(f"{folder}/m")
+    assert read_requests(spark, folder + "/m").count() == len(ODD_ROWS)
+    rows.selectExpr(*columns).write.parquet(f"{folder}/{misfit_name}")
+    with pytest.raises(SchemaMismatchError, match="body" if len(columns) == 4 else "request_id"):
+        read_requests(spark, folder)
+
+
 def test_missing_column_fails_the_read(spark):
     folder = new_work_dir(spark, "misfit")
     spark.createDataFrame([(1, "a/b")], "request_id bigint, repository string").write.parquet(folder)
