@@ -14,7 +14,7 @@ from commentflow.operators.lookup import (
 )
 from commentflow.operators.validate import validate_requests
 from commentflow.session import checkpointed
-from commentflow.schemas import OUTCOME_COLUMNS, SUBJECT_NOT_FOUND
+from commentflow.schemas import OUTCOME_COLUMNS, SUBJECT_KEY, SUBJECT_NOT_FOUND
 
 
 def decode_lookup_responses(responses: DataFrame) -> DataFrame:
@@ -92,6 +92,27 @@ def annotate_from_saved_lookups(
     return apply_comment_body(resolved.select(*OUTCOME_COLUMNS), body)
 
 
+def subject_evidence(requests: DataFrame, responses: DataFrame) -> DataFrame:
+    """What the saved responses say about each target: the least and greatest id decoded.
+
+    Columns: owner, repo, pull_number, subject_id, other_subject_id. The two ids are equal
+    where all answers agree. A response answers for the target of the request with its
+    request_id. Targets without a decoded id, and requests that fail validation, are absent.
+    """
+    targets = (
+        validate_requests(requests)
+        .where(F.col("error_code").isNull())
+        .select("request_id", *SUBJECT_KEY)
+        .distinct()
+    )
+    ids = decode_lookup_responses(responses).where(F.col("subject_id").isNotNull()).distinct()
+    return (
+        targets.join(ids, "request_id")
+        .groupBy(*SUBJECT_KEY)
+        .agg(F.min("subject_id").alias("subject_id"), F.max("subject_id").alias("other_subject_id"))
+    )
+
+
 def lookup_subject_agreement(outcomes: DataFrame, responses: DataFrame) -> DataFrame:
     """Does each saved subject id equal the one resolved from the request's key?
 

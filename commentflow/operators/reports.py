@@ -7,7 +7,7 @@ per task before anything is shuffled.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from commentflow.functions.responses import comment_receipt
@@ -146,3 +146,30 @@ def comment_history_per_subject(history: DataFrame, outcomes: DataFrame) -> Data
         F.min("created_at").alias("first_created_at"),
         F.max("created_at").alias("last_created_at"),
     )
+
+
+def finished_runs(outcomes: DataFrame) -> DataFrame:
+    """One row per run: its requests, comments and failures, and its subjects old and new.
+
+    ``outcomes`` are stored outcomes with their run_id; only three of their columns are
+    read. n_subjects counts the distinct subjects commented, n_subjects_again those of
+    them that a run with a lesser run_id had commented too. Runs are not compared with
+    each other: outcomes are counted per run and subject first, combining map-side, and a
+    window over each subject's few rows tells its first run.
+    """
+    subject = F.when(F.col("error_code").isNull(), F.col("subject_id")).alias("subject_id")
+    counts = outcomes.groupBy("run_id", subject).agg(F.count(F.lit(1)).alias("n"))
+    failed = F.col("subject_id").isNull()
+    # Failures have no subject here; the run keeps those of all runs from meeting in one task.
+    by_subject = Window.partitionBy("subject_id", F.when(failed, F.col("run_id")))
+    return (
+        counts.withColumn("first_run", F.min("run_id").over(by_subject))
+        .groupBy("run_id")
+        .agg(
+            F.sum("n").alias("n_requests"),
+            F.sum(F.when(failed, 0).otherwise(F.col("n"))).alias("n_comments"),
+            F.sum(F.when(failed, F.col("n")).otherwise(0)).alias("n_failed"),
+            F.count("subject_id").alias("n_subjects"),
+            F.count_if(~failed & (F.col("first_run") < F.col("run_id"))).alias("n_subjects_again"),
+        )
+    )

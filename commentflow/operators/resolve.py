@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from string import ascii_lowercase, ascii_uppercase
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from commentflow.operators.lookup import (
@@ -103,6 +105,35 @@ def resolve_subjects(
     ).select(*OUTCOME_COLUMNS)
 
 
+def _folded(name: Column) -> Column:
+    """A name with A-Z as a-z and without outer spaces, tabs and line ends; the rest counts."""
+    return F.translate(F.btrim(name, F.lit(" \t\r\n")), ascii_uppercase, ascii_lowercase)
+
+
+def suggest_missed_subjects(missed: DataFrame, subjects: DataFrame) -> DataFrame:
+    """Subjects that a missed target may have meant: equal but for case or outer white space.
+
+    ``missed`` has a row for each target without a subject (owner, repo, pull_number) and
+    its n_requests. One row per target and such subject: the target, subject_id,
+    known_owner, known_repo and n_requests. Only A-Z are folded: ``É`` and ``é`` stay
+    different letters.
+    """
+    known = subjects.select(
+        _folded(F.col("owner")).alias("owner_folded"),
+        _folded(F.col("repo")).alias("repo_folded"),
+        "pull_number",
+        "subject_id",
+        F.col("owner").alias("known_owner"),
+        F.col("repo").alias("known_repo"),
+    )
+    wanted = missed.withColumns(
+        {"owner_folded": _folded(F.col("owner")), "repo_folded": _folded(F.col("repo"))}
+    )
+    return wanted.join(known, ["owner_folded", "repo_folded", "pull_number"]).select(
+        *SUBJECT_KEY, "subject_id", "known_owner", "known_repo", "n_requests"
+    )
+
+
 def hot_subject_keys(
     requests: DataFrame,
     hot_key_share: float | None = DEFAULT_HOT_KEY_SHARE,

@@ -4,7 +4,7 @@ A job run works in a *store*, a folder holding three things::
 
     <store>/comments/run_id=<id>/...            the comments table (all runs)
     <store>/failures/run_id=<id>/...            the failures table (all runs)
-    <store>/runs/<id>/outcomes/ok=true|false/   one run's outcomes
+    <store>/outcomes/run_id=<id>/ok=true|false/ the outcomes of all runs
 
 Steps, each safe to repeat:
 
@@ -59,8 +59,12 @@ class CommentStore:
     def failures(self) -> str:
         return f"{self.root.rstrip('/')}/failures"
 
+    @property
+    def all_outcomes(self) -> str:
+        return f"{self.root.rstrip('/')}/outcomes"
+
     def outcomes(self, run_id: str) -> str:
-        return f"{self.root.rstrip('/')}/runs/{check_name(run_id)}/outcomes"
+        return f"{self.all_outcomes}/run_id={check_name(run_id)}"
 
     def step_marker(self, run_id: str, step: str) -> str:
         return f"{self.root.rstrip('/')}/runs/{check_name(run_id)}/done/{check_name(step)}"

@@ -54,16 +54,15 @@ from commentflow.operators.reports import (
 )
 from commentflow.operators.resolve import resolve_subjects as resolve_subjects_op
 from commentflow.operators.resolve import subject_key_conflicts as subject_key_conflicts_op
+from commentflow.operators.resolve import suggest_missed_subjects as suggest_missed_subjects_op
 from commentflow.operators.validate import repeated_request_rows as repeated_request_rows_op
 from commentflow.operators.validate import valid_requests as valid_requests_op
 from commentflow.operators.validate import validate_requests as validate_requests_op
 from commentflow.plans.annotate import annotate
+from commentflow.plans.build_subjects import build_subjects, read_built_subjects
 from commentflow.plans.comment_job import CommentRun, run_comment_job
+from commentflow.plans.intake import QuarantineJob
 from commentflow.session import new_work_dir
-from commentflow.plans.quarantine import (
-    quarantine_invalid_requests as quarantine_invalid_requests_op,
-)
-from commentflow.sources.sinks import read_quarantine
 from commentflow.sources.tables import (
     read_lookup_responses,
     read_posted_comments,
@@ -283,6 +282,29 @@ SELECT v.request_id, v.requested_at, v.repository, v.ref, v.body,
 FROM ({VALIDATED_SQL}) v LEFT JOIN saved s ON s.request_id = v.request_id
 """
 
+BUILT_SUBJECTS_SQL = f"""
+SELECT v.owner, v.repo, v.pull_number, min(d.subject_id) AS subject_id
+FROM ({VALIDATED_SQL}) v JOIN ({DECODED_RESPONSES_SQL}) d ON d.request_id = v.request_id
+WHERE v.error_code IS NULL AND d.subject_id IS NOT NULL
+GROUP BY v.owner, v.repo, v.pull_number
+HAVING count(DISTINCT d.subject_id) = 1
+"""
+
+
+def _folded_sql(name: str) -> str:
+    upper, lower = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
+    return f"translate(trim({name}, ' ' || chr(9) || chr(13) || chr(10)), '{upper}', '{lower}')"
+
+
+SUGGESTED_SUBJECTS_SQL = f"""
+SELECT m.owner, m.repo, m.pull_number, s.subject_id,
+       s.owner AS known_owner, s.repo AS known_repo, m.n_requests
+FROM ({UNRESOLVED_SUBJECT_KEYS_SQL}) m JOIN pull_subjects s
+  ON s.pull_number = m.pull_number
+ AND {_folded_sql("s.owner")} = {_folded_sql("m.owner")}
+ AND {_folded_sql("s.repo")} = {_folded_sql("m.repo")}
+"""
+
 REPEATED_REQUEST_ROWS_SQL = """
 SELECT request_id, count(*) AS n_rows
 FROM comment_requests GROUP BY request_id HAVING count(*) > 1
@@ -368,10 +390,11 @@ def valid_requests(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def quarantine_invalid_requests(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write unparseable requests to a quarantine folder; return what was written."""
-    folder = new_work_dir(spark, "quarantine")
-    quarantine_invalid_requests_op(requests_table(spark, data_dir), folder)
-    return read_quarantine(spark, folder)
+    """Run the comment job on the requests that parse; return those set aside before it."""
+    store = new_work_dir(spark, "quarantine")
+    job = QuarantineJob(requests_table(spark, data_dir), subjects_table(spark, data_dir), store)
+    job.run()
+    return job.quarantined()
 
 
 def apply_comment_body(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -488,3 +511,16 @@ def comment_history_per_subject(spark: SparkSession, data_dir: str) -> DataFrame
     return comment_history_per_subject_op(
         posted_comments_table(spark, data_dir), outcomes(spark, data_dir)
     )
+
+
+def build_subjects_from_lookups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Build a subjects table from the requests and the saved answers; return it."""
+    folder = new_work_dir(spark, "built-subjects")
+    build_subjects(requests_table(spark, data_dir), responses_table(spark, data_dir), folder)
+    return read_built_subjects(spark, folder).select("owner", "repo", "pull_number", "subject_id")
+
+
+def suggest_missed_subjects(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For targets without a subject, those that differ in case or outer white space only."""
+    missed = unresolved_subject_keys(spark, data_dir)
+    return suggest_missed_subjects_op(missed, subjects_table(spark, data_dir))

@@ -77,6 +77,11 @@ FAILURE_SCHEMA = StructType(
     ]
 )
 
+# Successful requests whose text the pull request already carried.
+SKIPPED_SCHEMA = StructType(
+    [StructField("request_id", LongType()), StructField("subject_id", StringType())]
+)
+
 QUARANTINE_SCHEMA = StructType(
     REQUEST_SCHEMA.fields + [StructField("error_code", StringType())]
 )

@@ -2,6 +2,7 @@
 
 from commentflow.sources.sinks import (
     append_comments,
+    read_all_outcomes,
     read_comments,
     read_failures,
     read_outcomes,
@@ -26,6 +27,7 @@ __all__ = [
     "SchemaMismatchError",
     "append_comments",
     "misfit_files",
+    "read_all_outcomes",
     "read_comments",
     "read_failures",
     "read_lookup_responses",

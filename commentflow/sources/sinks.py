@@ -134,6 +134,12 @@ def read_outcomes(spark: SparkSession, folder: str, ok: bool | None = None) -> D
     return outcomes_where(df, ok)
 
 
+def read_all_outcomes(spark: SparkSession, table: str) -> DataFrame:
+    """The outcomes of every run in a store, with the run's ``run_id``."""
+    schema = _with_run(OUTCOME_PARTITIONED_SCHEMA)
+    return spark.read.schema(schema).parquet(table).select(*OUTCOME_COLUMNS, RUN_COLUMN)
+
+
 def write_quarantine(rows: DataFrame, folder: str) -> None:
     """Write set-aside request rows with their reason into a new folder.
 

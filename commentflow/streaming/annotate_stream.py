@@ -330,6 +330,15 @@ def read_stream_outcomes(spark: SparkSession, layout: StreamLayout) -> DataFrame
     return read_sink(spark, layout.outcomes, OUTCOME_SCHEMA)
 
 
+def hot_stream_keys(spark: SparkSession, layout: StreamLayout, **thresholds) -> list[HotKey]:
+    """The keys that draw many of the requests committed so far, for the stream's next start.
+
+    Passed as ``hot_keys``, they spread their rows where the subjects are too many to
+    broadcast; the outcomes stay the same. ``thresholds`` are those of ``find_hot_keys``.
+    """
+    return find_hot_keys(read_stream_outcomes(spark, layout), SUBJECT_KEY, **thresholds)
+
+
 def read_stream_comments(spark: SparkSession, layout: StreamLayout) -> DataFrame:
     return read_sink(spark, layout.comments, COMMENT_SCHEMA)
 

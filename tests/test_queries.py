@@ -37,6 +37,8 @@ QUERY_SQL = {
     "conflicting_saved_lookups": q.CONFLICTING_SAVED_LOOKUPS_SQL,
     "busiest_targets": q.BUSIEST_TARGETS_SQL,
     "comment_history_per_subject": q.COMMENT_HISTORY_PER_SUBJECT_SQL,
+    "build_subjects_from_lookups": q.BUILT_SUBJECTS_SQL,
+    "suggest_missed_subjects": q.SUGGESTED_SUBJECTS_SQL,
 }
 
 
