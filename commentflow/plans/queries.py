@@ -61,7 +61,9 @@ from commentflow.operators.validate import validate_requests as validate_request
 from commentflow.plans.annotate import annotate
 from commentflow.plans.build_subjects import build_subjects, read_built_subjects
 from commentflow.plans.comment_job import CommentRun, run_comment_job
+from commentflow.plans.daily_digests import DigestJob
 from commentflow.plans.intake import QuarantineJob
+from commentflow.plans.standing_comments import StandingCommentJob
 from commentflow.session import new_work_dir
 from commentflow.sources.tables import (
     read_lookup_responses,
@@ -305,6 +307,36 @@ FROM ({UNRESOLVED_SUBJECT_KEYS_SQL}) m JOIN pull_subjects s
  AND {_folded_sql("s.repo")} = {_folded_sql("m.repo")}
 """
 
+STANDING_COMMENTS_SQL = f"""
+WITH own AS (
+  SELECT request_id, subject_id, body, created_at, true AS former FROM posted_comments
+  UNION ALL
+  SELECT request_id, subject_id, body, created_at, false FROM ({APPENDED_COMMENTS_SQL}) a
+), ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY subject_id ORDER BY created_at DESC, request_id DESC, body DESC) AS n,
+         row_number() OVER (PARTITION BY subject_id, former
+                            ORDER BY created_at DESC, request_id DESC, body DESC) AS n_side
+  FROM own
+), stood AS (SELECT subject_id, body FROM ranked WHERE former AND n_side = 1),
+first AS (SELECT subject_id, min(created_at) AS created_at FROM own GROUP BY subject_id)
+SELECT r.subject_id, r.request_id, r.body, f.created_at, r.created_at AS updated_at,
+       CASE WHEN s.subject_id IS NULL THEN 'created' WHEN s.body = r.body THEN 'unchanged' ELSE 'edited' END AS change
+FROM ranked r JOIN first f ON f.subject_id = r.subject_id LEFT JOIN stood s ON s.subject_id = r.subject_id
+WHERE r.n = 1
+"""
+
+DAILY_DIGESTS_SQL = f"""
+WITH texts AS (
+  SELECT subject_id, CAST(requested_at AS DATE) AS day, body, count(*) AS n,
+         min({{'at': requested_at, 'id': request_id}}) AS first
+  FROM ({OUTCOMES_SQL}) o WHERE error_code IS NULL
+  GROUP BY subject_id, CAST(requested_at AS DATE), body
+)
+SELECT subject_id, day, string_agg(body, chr(10) || chr(10) ORDER BY first) AS body,
+       count(*) AS n_texts, CAST(sum(n) AS BIGINT) AS n_requests
+FROM texts GROUP BY subject_id, day
+"""
+
 REPEATED_REQUEST_ROWS_SQL = """
 SELECT request_id, count(*) AS n_rows
 FROM comment_requests GROUP BY request_id HAVING count(*) > 1
@@ -524,3 +556,23 @@ def suggest_missed_subjects(spark: SparkSession, data_dir: str) -> DataFrame:
     """For targets without a subject, those that differ in case or outer white space only."""
     missed = unresolved_subject_keys(spark, data_dir)
     return suggest_missed_subjects_op(missed, subjects_table(spark, data_dir))
+
+
+def keep_standing_comments(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run the comment job over the stored history, one comment per pull request; return those."""
+    job = StandingCommentJob(
+        requests_table(spark, data_dir),
+        subjects_table(spark, data_dir),
+        posted_comments_table(spark, data_dir),
+        new_work_dir(spark, "standing"),
+    )
+    job.run()
+    return job.standing()
+
+
+def post_daily_digests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run the comment job with one comment per pull request and day; return the digests."""
+    store = new_work_dir(spark, "digests")
+    job = DigestJob(requests_table(spark, data_dir), subjects_table(spark, data_dir), store)
+    job.run()
+    return job.digests().select("subject_id", "day", "body", "n_texts", "n_requests")

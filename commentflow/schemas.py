@@ -6,6 +6,7 @@ Every table is read with one of these schemas; nothing is inferred.
 from __future__ import annotations
 
 from pyspark.sql.types import (
+    DateType,
     IntegerType,
     LongType,
     StringType,
@@ -82,6 +83,31 @@ SKIPPED_SCHEMA = StructType(
     [StructField("request_id", LongType()), StructField("subject_id", StringType())]
 )
 
+# The one comment that stands on a pull request, since when and as of when.
+STANDING_SCHEMA = StructType(
+    [
+        StructField("subject_id", StringType()),
+        StructField("request_id", LongType()),
+        StructField("body", StringType()),
+        StructField("created_at", TimestampNTZType()),
+        StructField("updated_at", TimestampNTZType()),
+        StructField("change", StringType()),
+    ]
+)
+
+# A pull request's texts of one day in one comment.
+DIGEST_SCHEMA = StructType(
+    [
+        StructField("subject_id", StringType()),
+        StructField("day", DateType()),
+        StructField("body", StringType()),
+        StructField("n_texts", LongType()),
+        StructField("n_requests", LongType()),
+        StructField("request_id", LongType()),
+        StructField("created_at", TimestampNTZType()),
+    ]
+)
+
 QUARANTINE_SCHEMA = StructType(
     REQUEST_SCHEMA.fields + [StructField("error_code", StringType())]
 )

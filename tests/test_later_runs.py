@@ -6,7 +6,8 @@ import datetime as dt
 
 import pytest
 
-from commentflow.operators.reports import finished_runs
+from commentflow.operators.confirmations import owed_comments, surplus_receipts
+from commentflow.operators.reports import comment_receipts, finished_runs
 from commentflow.operators.resolve import (
     SubjectKeyConflictError,
     subject_key_conflicts,
@@ -18,10 +19,12 @@ from commentflow.plans.build_subjects import (
     read_built_subjects,
     read_subject_conflicts,
 )
+from commentflow.plans.daily_digests import DigestJob
 from commentflow.plans.intake import QuarantineJob, import_request_files
 from commentflow.plans.new_comments import NewCommentJob
 from commentflow.plans.retry import open_failures, retry_failed_requests
-from commentflow.schemas import LOOKUP_RESPONSE_SCHEMA, REQUEST_SCHEMA, SUBJECT_SCHEMA
+from commentflow.plans.standing_comments import StandingCommentJob
+from commentflow.schemas import COMMENT_SCHEMA, LOOKUP_RESPONSE_SCHEMA, REQUEST_SCHEMA, SUBJECT_SCHEMA
 from commentflow.session import data_files, new_work_dir
 from commentflow.sources.sinks import read_all_outcomes
 from commentflow.streaming import run_inbox_round
@@ -206,3 +209,49 @@ def test_built_subjects_have_no_conflicts(spark, requests):
     assert [tuple(r) for r in built.collect()] == [("PR_1", "a", "b", 1)]
     assert subject_key_conflicts(built).count() == 0
     assert [tuple(r) for r in read_subject_conflicts(spark, folder).collect()] == [("a", "b", 2, "PR_2", "PR_3")]
+
+
+def test_standing_comments_are_edited_and_a_repeated_run_changes_nothing(spark, requests, subjects, store):
+    history = spark.createDataFrame(
+        [(90, "PR_1", "old", at(0)), (91, "PR_1", "older", at(0) - dt.timedelta(1)), (92, "PR_3", "x", at(20))],
+        COMMENT_SCHEMA,
+    )
+    job = StandingCommentJob(requests, subjects, history, store)
+    job.run()
+    got = {r.subject_id: (r.request_id, r.body, r.created_at, r.updated_at, r.change) for r in job.standing().collect()}
+    assert got == {
+        "PR_1": (7, "", at(0) - dt.timedelta(1), at(7), "edited"),
+        "PR_2": (3, "hello", at(2), at(2), "created"),
+        "PR_3": (92, "x", at(20), at(20), "unchanged"),
+    }
+    again = StandingCommentJob(requests, subjects, job.standing(), store)
+    again.run()
+    assert {r.change for r in again.standing().collect()} == {"unchanged"}
+    assert bag(again.standing().drop("change").collect()) == bag(job.standing().drop("change").collect())
+
+
+def test_digests_hold_each_text_once_in_order(spark, requests, subjects, store):
+    late = spark.createDataFrame([(8, at(0), "a/b", "refs/pull/1/merge", "first")], REQUEST_SCHEMA)
+    job = DigestJob(requests.union(late), subjects, store)
+    comments = {r.subject_id: r for r in job.run().comments().collect()}
+    assert comments["PR_1"].body == "first\n\nhello\n\n" and comments["PR_1"].request_id == 8
+    assert {(r.subject_id, r.n_texts, r.n_requests) for r in job.digests().collect()} == {
+        ("PR_1", 3, 4), ("PR_2", 1, 2)
+    }
+
+
+def test_what_is_owed_is_settled_by_its_own_receipts(spark):
+    rows = [(i, f"PR_{i % 2}", "ab"[i % 3 == 0], dt.datetime(2026, 3, 2, i % 5, i % 7)) for i in range(60)]
+    comments = spark.createDataFrame([*rows, *rows[:9]], COMMENT_SCHEMA)
+    receipts = comment_receipts(comments.where("request_id % 4 = 1"))
+    owed = owed_comments(comments, receipts)
+    expected = []
+    for pair in {(r[1], r[2]) for r in rows}:
+        own = sorted((r for r in [*rows, *rows[:9]] if r[1:3] == pair), key=lambda r: (r[3], r[0]), reverse=True)
+        expected += own[: len(own) - sum(r[0] % 4 == 1 for r in own)]
+    assert bag(owed.collect()) == bag(expected)
+    assert owed_comments(comments, receipts.union(comment_receipts(owed))).count() == 0
+    assert surplus_receipts(comments, receipts).count() == 0
+    one = comments.where("request_id = 1")
+    sent_twice = surplus_receipts(one, comment_receipts(one.union(one)))
+    assert [(r.n_comments, r.n_receipts) for r in sent_twice.collect()] == [(2, 4)]

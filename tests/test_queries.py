@@ -39,6 +39,8 @@ QUERY_SQL = {
     "comment_history_per_subject": q.COMMENT_HISTORY_PER_SUBJECT_SQL,
     "build_subjects_from_lookups": q.BUILT_SUBJECTS_SQL,
     "suggest_missed_subjects": q.SUGGESTED_SUBJECTS_SQL,
+    "keep_standing_comments": q.STANDING_COMMENTS_SQL,
+    "post_daily_digests": q.DAILY_DIGESTS_SQL,
 }
 
 
