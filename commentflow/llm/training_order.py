@@ -19,8 +19,6 @@ empty table gives no sequences; columns other than doc_id and text are ignored.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -28,7 +26,8 @@ from pyspark.sql import functions as F
 
 from commentflow.llm.packing import token_pieces
 from commentflow.llm.words import mix
-from commentflow.session import checkpointed, path_exists
+from commentflow.operators.lookup import TableSize, lookup_join
+from commentflow.session import checkpointed, data_files, new_work_dir
 
 ROUNDS = 4
 
@@ -61,9 +60,10 @@ def training_sequences(
     """sequence, slot, shard, record, doc_ids and ids (binary) of every sequence of ``docs``."""
     spark = docs.sparkSession
     pieces = token_pieces(docs, tokenizer, length, end_id, id_bytes)
-    saved = checkpointed(
-        pieces.select(F.spark_partition_id().alias("part"), "run_start", "length", "doc_id", "ids")
-    )
+    folder = new_work_dir(spark, "tokens")
+    numbered = pieces.select(F.spark_partition_id().alias("part"), "run_start", "length", "doc_id", "ids")
+    numbered.write.option("compression", "zstd").parquet(folder)
+    saved = spark.read.schema(numbered.schema).parquet(folder)
     before, starts = 0, []
     for part, n in saved.groupBy("part").agg(F.sum("length")).orderBy("part").collect():
         starts.append((part, before))
@@ -82,19 +82,23 @@ def training_sequences(
         lambda x: pa.array(feistel_slots(x.to_numpy(zero_copy_only=False), n_sequences, key)), "long"
     )
     padding = F.lit(int(end_id).to_bytes(id_bytes, "little") * length)
+    shards = -(-n_sequences // shard_slots)
+    # Dealt out by shard, the pieces of a sequence meet where its shard is written.
     return (
         saved.join(F.broadcast(start), "part")
         .select("doc_id", F.inline(halves))
-        .groupBy("sequence")
+        .withColumn("slot", slot("sequence"))
+        .withColumn("shard", F.floor(F.col("slot") / shard_slots))
+        .repartition(max(shards, 1), "shard")
+        .groupBy("shard", "slot", "sequence")
         .agg(  # two lists, so that the ids are not moved where only doc_ids are asked for
             F.sort_array(F.collect_list(F.struct("at", "ids"))).alias("parts"),
             F.sort_array(F.collect_list(F.struct("at", "doc_id"))).alias("docs"),
         )
-        .withColumn("slot", slot("sequence"))
         .select(
             "sequence",
             "slot",
-            F.floor(F.col("slot") / shard_slots).alias("shard"),
+            "shard",
             (F.col("slot") % shard_slots).alias("record"),
             F.array_distinct("docs.doc_id").alias("doc_ids"),
             F.substring(
@@ -107,38 +111,36 @@ def training_sequences(
 
 
 def write_shards(sequences: DataFrame, path: str) -> None:
-    """One file of fixed-size records per shard, under ``path``/shard=<number>."""
-    last = sequences.agg(F.max("shard")).first()[0]
-    if last is not None:
-        dealt = sequences.select("shard", "slot", F.col("ids").cast("string").alias("value"))
-        ordered = dealt.repartition(last + 1, "shard").sortWithinPartitions("shard", "slot")
-        ordered.select("shard", "value").write.partitionBy("shard").text(path)
+    """One file of fixed-size records per shard, under ``path``/shard=<number>.
+
+    ``sequences`` are those of ``training_sequences``, which has each shard in one task.
+    """
+    dealt = sequences.select("shard", "slot", F.col("ids").cast("string").alias("value"))
+    ordered = dealt.sortWithinPartitions("shard", "slot")
+    ordered.select("shard", "value").write.partitionBy("shard").text(path)
 
 
 def read_shards(spark: SparkSession, path: str, length: int = 2048, id_bytes: int = 4) -> DataFrame:
     """shard, record and ids of every record that ``write_shards`` wrote under ``path``."""
     size = length * id_bytes
     files = spark.read.format("binaryFile").option("pathGlobFilter", "part-*").load(path)
-
-    def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for shard, content in zip(batch.column(0).to_pylist(), batch.column(1), strict=True):
-                ids = np.frombuffer(content.as_buffer(), np.uint8).reshape(-1, size + 1)[:, :size]
-                ends = np.arange(len(ids) + 1, dtype=np.int32) * np.int32(size)
-                buffers = [None, pa.py_buffer(ends), pa.py_buffer(np.ascontiguousarray(ids))]
-                records = pa.Array.from_buffers(pa.binary(), len(ids), buffers)
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(np.full(len(ids), shard)), pa.array(np.arange(len(ids))), records],
-                    ["shard", "record", "ids"],
-                )
-
-    return files.select(F.col("shard").cast("long"), "content").mapInArrow(split, "shard long, record long, ids binary")
+    numbers = F.sequence(F.lit(0), F.expr(f"cast(length div {size + 1} as int) - 1"))
+    # A column is copied at each use; as the element of an array, the content is copied once.
+    records = F.transform(
+        F.array("content"),
+        lambda content: F.transform(numbers, lambda k: F.substring(content, k * (size + 1) + 1, F.lit(size))),
+    )[0]
+    found = files.select(F.col("shard").cast("long"), F.posexplode(records).alias("record", "ids"))
+    return found.withColumn("record", F.col("record").cast("long"))
 
 
 def stored_sequences(sequences: DataFrame, path: str, length: int = 2048, id_bytes: int = 4) -> DataFrame:
     """``sequences`` written as shards under ``path``, with the ids that the files hold."""
     write_shards(sequences, path)
-    if not path_exists(sequences.sparkSession, path):  # no sequences, no shards
+    if not data_files(sequences.sparkSession, path):  # no sequences, no shards
         return sequences
     records = read_shards(sequences.sparkSession, path, length, id_bytes)
-    return sequences.drop("ids").join(records, ["shard", "record"], "left").select(sequences.columns)
+    rest = checkpointed(sequences.drop("ids"))
+    n, documents = rest.agg(F.count("*"), F.sum(F.size("doc_ids"))).first()
+    size = TableSize(n, 64 * n + 8 * documents)  # the records stay in place if this is small
+    return lookup_join(records, rest, ["shard", "record"], right_size=size).select(sequences.columns)
