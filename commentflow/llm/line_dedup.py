@@ -6,12 +6,13 @@ doc_id, then place in the text) has a Jaccard similarity of ``percent`` or more.
 Words are ordered by rarity. Two similar lines then share one of their first, rarest
 words: of n words, the first n - ceil(percent * n) + 1. Lines that share such
 words are compared only if their sizes, the words' positions and number and the
-parities of 128 word groups still allow the similarity.
+parities of 64 word groups still allow the similarity.
 
 Copies are settled before that join, so that a passage with many of them is not
 compared with itself: equal sets count as one line, and each line is first compared
 with the earliest line that has the same least or greatest word hash. Only lines that
-this leaves open look for their partners, among all earlier lines.
+this leaves open look for their partners, among all earlier lines. Each of them is compared
+with its likeliest partner, and with the others only if that one is not similar.
 
 One table holds a short record of each line; the word sets are built again from the
 texts, and only for lines that are compared. Built-in expressions only. A word is a
@@ -30,11 +31,10 @@ from pyspark.sql import functions as F
 
 from commentflow.session import new_work_dir
 
-BUCKETS = 1 << 15
+BUCKETS = 1 << 18
 MIN_WORDS = 1
 _SPACE = r"[ \t-\r]+"
 AT = ["doc_id", "line"]
-PARITY = ["parity0", "parity1"]
 
 
 def _stored(df: DataFrame) -> DataFrame:
@@ -73,15 +73,14 @@ def _bucket_counts(docs: DataFrame) -> Column:
     return F.split(F.lit(" ".join(map(str, often))), " ").cast("array<bigint>")
 
 
-def _parity(half: int) -> Column:
-    """64 of the 128 parity bits; bit 6 of a word says in which half it falls."""
-    bit = f"shiftleft(if((w & 64) = {64 * half}, 1L, 0L), int(w & 63))"
-    return F.expr(f"aggregate(words, 0L, (bits, w) -> bits ^ {bit})")
+def _parity() -> Column:
+    """64 bits: whether an odd number of words falls on each."""
+    return F.expr("aggregate(words, 0L, (bits, w) -> bits ^ shiftleft(1L, int(w & 63)))")
 
 
 def _line_records(docs: DataFrame, percent: int) -> DataFrame:
     """Each line's place, size n, set hashes h and g, least and greatest word hash,
-    parities (128 bits: whether an odd number of words falls on each) and rarest words."""
+    word parity and rarest words."""
     often = _bucket_counts(docs)
 
     def number(w: Column) -> Column:
@@ -103,20 +102,20 @@ def _line_records(docs: DataFrame, percent: int) -> DataFrame:
         F.hash("words").alias("g"),
         "least",
         "greatest",
-        _parity(0).alias("parity0"),
-        _parity(1).alias("parity1"),
+        _parity().alias("parity"),
         F.slice("words", F.lit(1), (n - F.ceil(n * percent / 100) + 1).cast("int")).alias("rare"),
     )
 
 
-def _may_be_similar(percent: int) -> Column:
-    """Whether lines ``a`` and ``b`` can be similar by their sizes and parities.
+def _differing() -> Column:
+    """Parity bits in which lines ``a`` and ``b`` differ: at least so many words are in one only."""
+    return F.bit_count(F.col("a.parity").bitwiseXOR(F.col("b.parity")))
+
 
-    Each differing parity bit needs a word of its own that only one line has.
-    """
-    differing = sum(F.bit_count(F.col(f"a.{p}").bitwiseXOR(F.col(f"b.{p}"))) for p in PARITY)
+def _may_be_similar(percent: int) -> Column:
+    """Whether lines ``a`` and ``b`` can be similar by their sizes and parities."""
     return (100 * F.least("a.n", "b.n") >= percent * F.greatest("a.n", "b.n")) & (
-        (100 + percent) * differing <= (100 - percent) * (F.col("a.n") + F.col("b.n"))
+        (100 + percent) * _differing() <= (100 - percent) * (F.col("a.n") + F.col("b.n"))
     )
 
 
@@ -130,17 +129,19 @@ def _pair() -> list[Column]:
     return [F.struct(*(F.col(f"{side}.{c}") for c in AT)).alias(side) for side in ("a", "b")]
 
 
-def _similar(pairs: DataFrame, docs: DataFrame, percent: int) -> DataFrame:
-    """Places of the lines ``a`` of ``pairs`` (a, b) whose word sets reach the similarity."""
-    pairs = _stored(pairs)
+def _word_sets(pairs: DataFrame, docs: DataFrame) -> DataFrame:
+    """at and words of every line that ``pairs`` (a, b) names."""
+    places = pairs.select("a").distinct().union(pairs.select("b").distinct()).select("a.*")
     compared = _stored(
-        pairs.select(F.explode(F.array("a", "b")).alias("at"))
-        .groupBy(F.col("at.doc_id").alias("doc"))
-        .agg(F.collect_set("at.line").alias("compared"))
+        places.groupBy(F.col("doc_id").alias("doc")).agg(F.collect_set("line").alias("compared"))
     )
     wanted = docs.select("doc_id", "text").join(compared, F.col("doc_id").cast("long") == F.col("doc"))
     sets = _lines(wanted, "compared").where(F.array_contains("compared", F.col("line")))
-    sets = sets.select(F.struct(*AT).alias("at"), _word_hashes().alias("words"))
+    return sets.select(F.struct(*AT).alias("at"), _word_hashes().alias("words"))
+
+
+def _similar(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Places of the lines ``a`` of ``pairs`` (a, b) whose word sets reach the similarity."""
     common = F.size(F.array_intersect("x.words", "y.words"))
     return (
         pairs.join(sets.alias("x"), F.col("a") == F.col("x.at"))
@@ -162,14 +163,14 @@ def repeated_lines(docs: DataFrame, percent: int = 80, min_words: int = MIN_WORD
     equal = _stored(equal.select(*AT).distinct())
     distinct = lines.join(equal, AT, "left_anti")
 
-    record = F.struct(*AT, "n", *PARITY)
+    record = F.struct(*AT, "n", "parity")
     keyed = distinct.select(F.explode(F.array("least", "greatest")).alias("key"), record.alias("a"))
     hubs = keyed.groupBy("key").agg(F.min("a").alias("b"), F.count("*").alias("lines")).where("lines > 1")
-    near_hubs = keyed.join(hubs, "key").where(_b_is_earlier() & may).select(*_pair()).distinct()
-    settled = _stored(_similar(near_hubs, docs, percent))
+    near_hubs = _stored(keyed.join(hubs, "key").where(_b_is_earlier() & may).select(*_pair()).distinct())
+    settled = _stored(_similar(near_hubs, _word_sets(near_hubs, docs), percent))
 
     def by_rare_word(some: DataFrame) -> DataFrame:
-        return some.select(*AT, "n", *PARITY, F.posexplode("rare").alias("i", "word"))
+        return some.select(*AT, "n", "parity", F.posexplode("rare").alias("i", "word"))
 
     # At best all words before and after the shared one are common too.
     common = F.least("a.i", "b.i") + F.least(F.col("a.n") - F.col("a.i"), F.col("b.n") - F.col("b.i"))
@@ -184,15 +185,19 @@ def repeated_lines(docs: DataFrame, percent: int = 80, min_words: int = MIN_WORD
             .join(partners.alias("b"), F.col("a.word") == F.col("b.word"))
             .where(_b_is_earlier() & may)
             .where(100 * common >= percent * (F.col("a.n") + F.col("b.n") - common))
-            .select(*_pair(), F.col("a.n").alias("n"), F.col("b.n").alias("m"))
+            .select(*_pair(), F.col("a.n").alias("n"), F.col("b.n").alias("m"), _differing().alias("differing"))
         )
 
-    pairs = sharing(open_).union(sharing(closed)).groupBy("a", "b", "n", "m").count()
+    pairs = sharing(open_).union(sharing(closed)).groupBy("a", "b", "n", "m", "differing").count()
     # Of the common words, one line has all but the shared rare ones behind its rarest words.
     behind = F.ceil(F.greatest("n", "m") * percent / 100) - 1
     pairs = pairs.where((100 + percent) * (F.col("count") + behind) >= percent * (F.col("n") + F.col("m")))
-    pairs = pairs.select("a", "b")
-    return equal.union(settled).union(_similar(pairs, docs, percent)).distinct()
+    pairs = _stored(pairs.select("a", "b", (F.col("differing") / (F.col("n") + F.col("m"))).alias("apart")))
+    sets = _stored(_word_sets(pairs, docs))
+    likeliest = pairs.groupBy("a").agg(F.min_by("b", F.struct("apart", "b")).alias("b"))
+    found = _stored(_similar(likeliest, sets, percent))
+    others = pairs.join(found, F.col("a") == F.struct(*(found[c] for c in AT)), "left_anti")
+    return equal.union(settled).union(found).union(_similar(others, sets, percent)).distinct()
 
 
 def without_repeated_lines(docs: DataFrame, percent: int = 80, min_words: int = MIN_WORDS) -> DataFrame:
