@@ -15,14 +15,18 @@ The benchmark's windows are sent to all tasks, at most ``MAX_WINDOWS`` at a time
 a larger benchmark is matched in several passes.
 
 Defined results: a question shorter than a window is one window of its own if it
-has at least ``SHORTEST`` words, else it can't be found; windows in which fewer
-than half the words are plain ones are left out; null texts match nothing;
+has at least ``SHORTEST`` words; windows in which fewer than half the words are plain
+ones are left out. A question that this leaves without a window, as a short one or one
+made of numbers, is matched word for word; if it has fewer than ``SHORTEST_PHRASE``
+words, only a text of just these words matches. Null texts match nothing;
 repeated rows are matched alike; a null item_id is reported as null.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterable
 from dataclasses import dataclass
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -34,6 +38,7 @@ from commentflow.llm.words import mix, words_of
 
 WINDOW = 8
 SHORTEST = 5
+SHORTEST_PHRASE = 3
 MAX_WINDOWS = 2_000_000
 UNITS = (
     "mm cm m km inch inches foot feet yard yards mile miles mg g kg gram grams kilogram kilograms "
@@ -114,6 +119,12 @@ def templates(column: pa.Array):
             yield Template(words.first_row, words.n_rows, other, value, row, other != code)
 
 
+def wordings(column: pa.Array):
+    """The words of a text column as they are, numbers and names included."""
+    for words in words_of(column, space=_SEPARATES):
+        yield Template(words.first_row, words.n_rows, words.hash | np.uint64(4), words.hash, words.row)
+
+
 def _consistent(a: np.ndarray, b: np.ndarray, slots: np.ndarray) -> np.ndarray:
     """Whether values ``a`` and ``b`` (one row per match) repeat at the same slots."""
     good = np.ones(len(a), bool)
@@ -124,39 +135,53 @@ def _consistent(a: np.ndarray, b: np.ndarray, slots: np.ndarray) -> np.ndarray:
     return good
 
 
+def _window_tables(parts: Iterable[Template], shortest: int) -> dict[int, tuple]:
+    """By size, the windows of questions: index, bounds of equal hashes, question, values and slots."""
+    found: dict[int, list] = {}
+    for part in parts:
+        length = np.bincount(part.row, minlength=part.n_rows)
+        for size in range(shortest, WINDOW + 1):
+            at, hashes = part.windows(size)
+            own = np.ones(len(at), bool) if size == WINDOW else length[part.row[at]] == size
+            at = at[own]
+            span = at[:, None] + np.arange(size)
+            found.setdefault(size, []).append(
+                (hashes[own], part.first_row + part.row[at], part.value[span], part.code[span] <= _UNIT)
+            )
+    tables = {}
+    for size, windows in found.items():
+        hashes, item, value, slot = (np.concatenate(x) for x in zip(*windows, strict=True))
+        if len(hashes):
+            order = np.argsort(hashes, kind="stable")
+            distinct, first = np.unique(hashes[order], return_index=True)
+            index = HashIndex(len(distinct))
+            index.add(distinct)
+            tables[size] = (index, np.append(first, len(order)), item[order], value[order], slot[order])
+    return tables
+
+
 class Benchmark:
     """Windows of benchmark questions, looked up by hash."""
 
     def __init__(self, item_ids: list[int | None], texts: list[str | None]) -> None:
-        found: dict[int, list] = {}
-        for part in templates(pa.array(texts, pa.string())):
-            length = np.bincount(part.row, minlength=part.n_rows)
-            for size in range(SHORTEST, WINDOW + 1):
-                at, hashes = part.windows(size)
-                own = np.ones(len(at), bool) if size == WINDOW else length[part.row[at]] == size
-                at = at[own]
-                span = at[:, None] + np.arange(size)
-                found.setdefault(size, []).append(
-                    (hashes[own], part.first_row + part.row[at], part.value[span], part.code[span] <= _UNIT)
-                )
         self.item_ids = item_ids
-        self.tables = {}
-        for size, parts in found.items():
-            hashes, item, value, slot = (np.concatenate(x) for x in zip(*parts, strict=True))
-            if len(hashes):
-                order = np.argsort(hashes, kind="stable")
-                distinct, first = np.unique(hashes[order], return_index=True)
-                index = HashIndex(len(distinct))
-                index.add(distinct)
-                bounds = np.append(first, len(order))
-                self.tables[size] = (index, bounds, item[order], value[order], slot[order])
+        self.tables = _window_tables(templates(pa.array(texts, pa.string())), SHORTEST)
+        covered = {i for _, _, item, _, _ in self.tables.values() for i in item.tolist()}
+        others = [None if i in covered else text for i, text in enumerate(texts)]
+        self.phrases = _window_tables(wordings(pa.array(others, pa.string())), 1)
 
     def find(self, column: pa.Array) -> pa.Array:
         """For each text the questions found in it, with the number of matching windows."""
         hits = []
-        for part in templates(column):
-            for size, (index, bounds, item, value, slot) in self.tables.items():
+        for part, tables in chain(
+            ((part, self.tables) for part in templates(column)),
+            ((part, self.phrases) for part in (wordings(column) if self.phrases else ())),
+        ):
+            for size, (index, bounds, item, value, slot) in tables.items():
                 at, hashes = part.windows(size)
+                if size < SHORTEST_PHRASE:
+                    alone = np.bincount(part.row, minlength=part.n_rows)[part.row[at]] == size
+                    at, hashes = at[alone], hashes[alone]
                 entry = index.find(hashes)
                 at, entry = at[entry >= 0], entry[entry >= 0]
                 n = bounds[entry + 1] - bounds[entry]

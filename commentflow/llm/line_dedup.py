@@ -6,7 +6,7 @@ doc_id, then place in the text) has a Jaccard similarity of ``percent`` or more.
 Words are ordered by rarity. Two similar lines then share one of their first, rarest
 words: of n words, the first n - ceil(percent * n) + 1. Lines that share such
 words are compared only if their sizes, the words' positions and number and the
-parities of 64 word groups still allow the similarity.
+parities of 128 word groups still allow the similarity.
 
 Copies are settled before that join, so that a passage with many of them is not
 compared with itself: equal sets count as one line, and each line is first compared
@@ -35,6 +35,7 @@ BUCKETS = 1 << 18
 MIN_WORDS = 1
 _SPACE = r"[ \t-\r]+"
 AT = ["doc_id", "line"]
+PARITY = ["parity0", "parity1"]
 
 
 def _stored(df: DataFrame) -> DataFrame:
@@ -73,14 +74,15 @@ def _bucket_counts(docs: DataFrame) -> Column:
     return F.split(F.lit(" ".join(map(str, often))), " ").cast("array<bigint>")
 
 
-def _parity() -> Column:
-    """64 bits: whether an odd number of words falls on each."""
-    return F.expr("aggregate(words, 0L, (bits, w) -> bits ^ shiftleft(1L, int(w & 63)))")
+def _parity(half: int) -> Column:
+    """64 of 128 bits: whether an odd number of words falls on each. Bit 6 of a word says in which half it falls."""
+    bit = f"shiftleft(if((w & 64) = {64 * half}, 1L, 0L), int(w & 63))"
+    return F.expr(f"aggregate(words, 0L, (bits, w) -> bits ^ {bit})")
 
 
 def _line_records(docs: DataFrame, percent: int) -> DataFrame:
     """Each line's place, size n, set hashes h and g, least and greatest word hash,
-    word parity and rarest words."""
+    word parities and rarest words, as 32 bits of their hashes."""
     often = _bucket_counts(docs)
 
     def number(w: Column) -> Column:
@@ -102,14 +104,18 @@ def _line_records(docs: DataFrame, percent: int) -> DataFrame:
         F.hash("words").alias("g"),
         "least",
         "greatest",
-        _parity().alias("parity"),
-        F.slice("words", F.lit(1), (n - F.ceil(n * percent / 100) + 1).cast("int")).alias("rare"),
+        _parity(0).alias("parity0"),
+        _parity(1).alias("parity1"),
+        F.transform(
+            F.slice("words", F.lit(1), (n - F.ceil(n * percent / 100) + 1).cast("int")),
+            lambda w: F.hash(w),  # words that share it only add lines to compare
+        ).alias("rare"),
     )
 
 
 def _differing() -> Column:
     """Parity bits in which lines ``a`` and ``b`` differ: at least so many words are in one only."""
-    return F.bit_count(F.col("a.parity").bitwiseXOR(F.col("b.parity")))
+    return sum(F.bit_count(F.col(f"a.{p}").bitwiseXOR(F.col(f"b.{p}"))) for p in PARITY)
 
 
 def _may_be_similar(percent: int) -> Column:
@@ -163,14 +169,14 @@ def repeated_lines(docs: DataFrame, percent: int = 80, min_words: int = MIN_WORD
     equal = _stored(equal.select(*AT).distinct())
     distinct = lines.join(equal, AT, "left_anti")
 
-    record = F.struct(*AT, "n", "parity")
+    record = F.struct(*AT, "n", *PARITY)
     keyed = distinct.select(F.explode(F.array("least", "greatest")).alias("key"), record.alias("a"))
     hubs = keyed.groupBy("key").agg(F.min("a").alias("b"), F.count("*").alias("lines")).where("lines > 1")
     near_hubs = _stored(keyed.join(hubs, "key").where(_b_is_earlier() & may).select(*_pair()).distinct())
     settled = _stored(_similar(near_hubs, _word_sets(near_hubs, docs), percent))
 
     def by_rare_word(some: DataFrame) -> DataFrame:
-        return some.select(*AT, "n", "parity", F.posexplode("rare").alias("i", "word"))
+        return some.select(*AT, "n", *PARITY, F.posexplode("rare").alias("i", "word"))
 
     # At best all words before and after the shared one are common too.
     common = F.least("a.i", "b.i") + F.least(F.col("a.n") - F.col("a.i"), F.col("b.n") - F.col("b.i"))

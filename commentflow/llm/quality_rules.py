@@ -23,7 +23,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 BUCKETS = 1 << 14
-MAX_TRUSTED = 20_000
 
 _WORDS = r"array_remove(split(coalesce(text, ''), '[ \\t-\\r]+'), '')"
 
@@ -80,39 +79,31 @@ def text_statistics(docs: DataFrame) -> DataFrame:
     )
 
 
-def bucket_log_ratios(
-    docs: DataFrame, trusted: DataFrame, buckets: int = BUCKETS, max_trusted: int = MAX_TRUSTED
-) -> list[float]:
-    """log(p_trusted / p_raw) for each bucket, both with one added to every count.
-
-    The raw counts cover all of ``docs``. Of the ``trusted`` doc_ids at most
-    ``max_trusted`` are used, those with the least hashes.
-    """
-    some = (
-        trusted.select(F.col("doc_id").cast("long").alias("trusted_id"))
-        .distinct()
-        .orderBy(F.xxhash64("trusted_id"), "trusted_id")
-        .limit(max_trusted)
-    )
+def _bucket_counts(docs: DataFrame, buckets: int) -> list[int]:
+    """How many words and pairs of ``docs`` fall into each bucket, with one added."""
     counts = (
         _hashed_words(docs)
-        .join(F.broadcast(some), F.col("doc_id") == F.col("trusted_id"), "left")
-        .selectExpr("trusted_id IS NOT NULL AS is_trusted", f"explode({_buckets(buckets)}) AS bucket")
+        .selectExpr(f"explode({_buckets(buckets)}) AS bucket")
         .groupBy("bucket")
-        .agg(F.count("*").alias("raw"), F.count_if("is_trusted").alias("trusted"))
+        .agg(F.count("*").alias("n"))
+        .collect()  # at most one row per bucket
     )
-    table = counts.select(
-        "bucket",
-        F.log((F.col("trusted") + 1) / (F.col("raw") + 1)).alias("ratio"),
-        "raw",
-        "trusted",
-    ).collect()  # at most one row per bucket
-    raw, kept = sum(r.raw for r in table) + buckets, sum(r.trusted for r in table) + buckets
-    ratios = [0.0] * buckets
-    for row in table:
-        ratios[row.bucket] = row.ratio
-    level = math.log(raw / kept)
-    return [round(r + level, 6) for r in ratios]
+    found = [1] * buckets
+    for row in counts:
+        found[row.bucket] += row.n
+    return found
+
+
+def bucket_log_ratios(docs: DataFrame, trusted: DataFrame, buckets: int = BUCKETS) -> list[float]:
+    """log(p_trusted / p_raw) for each bucket, both with one added to every count.
+
+    The raw counts cover all of ``docs``, the trusted ones all of those that ``trusted`` names.
+    """
+    named = trusted.select(F.col("doc_id").cast("long").alias("trusted_id"))
+    good = docs.select("doc_id", "text").join(named, F.col("doc_id").cast("long") == F.col("trusted_id"), "left_semi")
+    raw, kept = _bucket_counts(docs, buckets), _bucket_counts(good, buckets)
+    level = math.log(sum(raw) / sum(kept))
+    return [round(math.log(k / r) + level, 6) for k, r in zip(kept, raw, strict=True)]
 
 
 def judge(docs: DataFrame, log_ratios: list[float], threshold: float) -> DataFrame:

@@ -65,6 +65,24 @@ def test_text_statistics(docs, rows, no_docs):
     assert quality_rules.quality_rules(no_docs, no_docs).count() == 0
 
 
+def test_likelihood_ratios_count_all_trusted_texts(docs, rows):
+    def counts(texts):
+        n = Counter()
+        for own in map(words, texts):
+            n.update(own)
+            n.update(zip(own, own[1:], strict=False))
+        return n
+
+    buckets = 1 << 16  # few of the words and pairs share a bucket
+    got = quality_rules.bucket_log_ratios(docs, docs.where("doc_id < 50"), buckets)
+    raw = counts(r.text for r in rows)
+    kept = counts(r.text for r in rows if r.doc_id is not None and r.doc_id < 50)
+    level = np.log((raw.total() + buckets) / (kept.total() + buckets))
+    expected = Counter(round(float(np.log((kept[x] + 1) / (raw[x] + 1)) + level), 3) for x in raw)
+    found = Counter(round(x, 3) for x in got)
+    assert sum((expected & found).values()) > 0.85 * len(raw)
+
+
 def test_line_dedup_equals_all_comparisons(docs, rows, no_docs):
     lines = {}
     for row in rows:
@@ -300,6 +318,22 @@ def test_reworded_questions_are_found():
     assert found[2] == [7] and benchmark.find(pa.array([question.lower()])).to_pylist()[0][0]["item_id"] == 7
 
 
+def test_every_question_with_a_word_finds_itself():
+    questions = ["Who wrote Hamlet?", "What is 12 + 30 * 4 - 7?", "1 2 3 4 5 6 7 8 9 10", "Why?", "", None, "Anna and Ben"]
+    benchmark = decontamination.Benchmark(list(range(7)), questions)
+    found = [[m["item_id"] for m in x] for x in benchmark.find(pa.array(questions)).to_pylist()]
+    assert found == [[0], [1], [2], [3], [], [], [6]]
+    texts = ["we ask: who wrote Hamlet, and when", "why not", "What is 12 + 30 * 4 - 8?", "who wrote Faust?"]
+    assert [[m["item_id"] for m in x] for x in benchmark.find(pa.array(texts)).to_pylist()] == [[0], [], [], []]
+
+
+def test_benchmark_column_takes_empty_tables(spark, docs, no_docs):
+    questions = spark.createDataFrame([(3, "Who wrote Hamlet?"), (None, None)], "item_id long, text string")
+    assert no_docs.select(decontamination.benchmark_matches(questions)).count() == 0
+    nothing = decontamination.benchmark_matches(questions.limit(0)).alias("found")
+    assert docs.select(nothing).where(F.size("found") > 0).count() == 0
+
+
 def test_a_changed_name_may_begin_a_sentence():
     benchmark = decontamination.Benchmark([7], ["Now Anna buys red apples. Anna eats two of them at home today."])
     text = "Tom sleeps. Zoe eats two of them at home today. Later we saw Zoe again."
