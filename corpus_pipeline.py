@@ -42,8 +42,8 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, data_dir: str) -> Da
 
 
 def pack_windows(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Place every piece of every document in a training window."""
-    return packing.pack(packing.token_pieces(docs, tokenizer_definition()).drop("ids", "run_start"))
+    """Place every piece of every document, with its token ids, in a training window."""
+    return packing.pack(packing.token_pieces(docs, tokenizer_definition()).drop("run_start"))
 
 
 STAGES = [
