@@ -25,7 +25,7 @@ _PROBE_PARTS = ["the", "word", "-list", ",", "it's", "here", "(12).", "<a", ">",
 class WordTokenizer:
     """Encodes words and keeps up to ``max_words`` of them; then it starts afresh."""
 
-    def __init__(self, definition: str, max_words: int = 1_000_000) -> None:
+    def __init__(self, definition: str, max_words: int = 200_000) -> None:
         self._tokenizer = Tokenizer.from_str(definition)
         self._max_words = max_words
         added = self._tokenizer.get_added_tokens_decoder().values()
