@@ -25,9 +25,11 @@ from commentflow.schemas import (
     SUBJECT_KEY,
     SUBJECT_SCHEMA,
 )
-from commentflow.session import check_name
+from commentflow.session import check_name, unsorted_partitions
 
 RUN_COLUMN = "run_id"
+# Comment texts take about a third less room than with Spark's default.
+COMPRESSION = "zstd"
 
 
 def _with_run(schema: StructType) -> StructType:
@@ -41,6 +43,7 @@ def write_run_partition(df: DataFrame, table: str, run_id: str) -> None:
         df.withColumn(RUN_COLUMN, F.lit(run_id))
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
+        .option("compression", COMPRESSION)
         .partitionBy(RUN_COLUMN)
         .parquet(table)
     )
@@ -125,7 +128,14 @@ def write_outcomes(outcomes: DataFrame, folder: str) -> None:
     attempt of that same run left there. Partitioning lets the comment step
     read only the successful rows, and the failure step none of the bodies.
     """
-    with_ok(outcomes).write.mode("overwrite").partitionBy(OK_COLUMN).parquet(folder)
+    with unsorted_partitions(outcomes.sparkSession, values=2):
+        (
+            with_ok(outcomes)
+            .write.mode("overwrite")
+            .option("compression", COMPRESSION)
+            .partitionBy(OK_COLUMN)
+            .parquet(folder)
+        )
 
 
 def read_outcomes(spark: SparkSession, folder: str, ok: bool | None = None) -> DataFrame:

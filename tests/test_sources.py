@@ -4,11 +4,14 @@ from __future__ import annotations
 
 import datetime as dt
 
+import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import DataFrameWriter
 
-from commentflow.schemas import REQUEST_SCHEMA
-from commentflow.session import new_work_dir
+from commentflow.schemas import OUTCOME_SCHEMA, REQUEST_SCHEMA
+from commentflow.session import data_files, new_work_dir
 from commentflow.sources import SchemaMismatchError, read_requests
+from commentflow.sources.sinks import read_outcomes, write_outcomes
 from table_helpers import bag
 
 # Made-up requests with the awkward values the reader must keep as they are.
@@ -98,3 +101,26 @@ def test_writers_refuse_existing_targets(spark, data_root):
     save_subjects_bucketed(subjects, table, new_work_dir(spark, "bucketed"), 4)
     with pytest.raises(AnalysisException):
         save_subjects_bucketed(subjects, table, new_work_dir(spark, "bucketed"), 4)
+
+
+def test_outcomes_are_written_compressed_and_unsorted(spark, monkeypatch):
+    setting, seen, write = "spark.sql.maxConcurrentOutputFileWriters", [], DataFrameWriter.parquet
+    before = spark.conf.get(setting)
+
+    def parquet(writer, *args, **options):
+        seen.append(int(spark.conf.get(setting)))
+        return write(writer, *args, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", parquet)
+    reasons = [None, "missing_body"] * 3
+    rows = [(i, None, "a/b", "r", "x", "a", "b", 1, "s", reason) for i, reason in enumerate(reasons)]
+    folder = new_work_dir(spark, "outcomes")
+    write_outcomes(spark.createDataFrame(rows, OUTCOME_SCHEMA), folder)
+    # Both partitions stay open in a task, so its rows need no sort.
+    assert seen == [2] and spark.conf.get(setting) == before
+    assert bag(read_outcomes(spark, folder).collect()) == bag(rows)
+    codecs = {
+        pq.ParquetFile(file.removeprefix("file:")).metadata.row_group(0).column(0).compression
+        for file in data_files(spark, folder)
+    }
+    assert codecs == {"ZSTD"}
