@@ -41,8 +41,9 @@ from commentflow.schemas import (
     OUTCOME_SCHEMA,
     SUBJECT_KEY,
 )
-from commentflow.session import path_exists
+from commentflow.session import path_exists, unsorted_partitions
 from commentflow.sources.sinks import (
+    COMPRESSION,
     OK_COLUMN,
     OUTCOME_PARTITIONED_SCHEMA,
     outcomes_where,
@@ -64,6 +65,7 @@ def _start(
         df.writeStream.format("parquet")
         .outputMode("append")
         .option("path", path)
+        .option("compression", COMPRESSION)
         .option("checkpointLocation", checkpoint)
     )
     if partition_by:
@@ -74,7 +76,8 @@ def _start(
         writer = writer.trigger(availableNow=True)
     elif processing_time:
         writer = writer.trigger(processingTime=processing_time)
-    return writer.start()
+    with unsorted_partitions(df.sparkSession, values=2):
+        return writer.start()
 
 
 def annotate_stream(
