@@ -7,7 +7,7 @@ compared, by digests of the texts.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from commentflow.schemas import COMMENT_COLUMNS
@@ -15,9 +15,14 @@ from commentflow.schemas import COMMENT_COLUMNS
 _PAIR = ["subject_id", "text_digest"]
 
 
+def _digest(text: str) -> Column:
+    """SHA-256 of a text column as its 32 bytes, half of what the usual hex text takes in a shuffle."""
+    return F.unhex(F.sha2(text, 256))
+
+
 def _receipt_counts(receipts: DataFrame) -> DataFrame:
     """Receipts for each subject and text; ``receipts`` has the host's nested ``receipt``."""
-    text = F.sha2("receipt.commentEdge.node.body", 256)
+    text = _digest("receipt.commentEdge.node.body")
     return receipts.groupBy(F.col("receipt.subject.id").alias("subject_id"), text.alias("text_digest")).agg(
         F.count(F.lit(1)).alias("n_receipts")
     )
@@ -34,7 +39,7 @@ def owed_comments(comments: DataFrame, receipts: DataFrame) -> DataFrame:
     and only the hour in which the receipts run out is looked at comment by comment.
     """
     hour = F.date_trunc("hour", "created_at").alias("hour")
-    own = comments.select(*COMMENT_COLUMNS, F.sha2("body", 256).alias("text_digest"), hour)
+    own = comments.select(*COMMENT_COLUMNS, _digest("body").alias("text_digest"), hour)
     latest_first = Window.partitionBy(*_PAIR).orderBy(F.desc("hour"))
     hours = (
         own.groupBy(*_PAIR, "hour")
@@ -57,10 +62,13 @@ def surplus_receipts(comments: DataFrame, receipts: DataFrame) -> DataFrame:
 
     Columns: subject_id, text_digest (SHA-256), n_comments, n_receipts.
     """
-    wanted = comments.groupBy("subject_id", F.sha2("body", 256).alias("text_digest")).agg(
+    wanted = comments.groupBy("subject_id", _digest("body").alias("text_digest")).agg(
         F.count(F.lit(1)).alias("n_comments")
     )
     joined = _receipt_counts(receipts).join(wanted, _PAIR, "left")
-    return joined.select(*_PAIR, F.coalesce("n_comments", F.lit(0)).alias("n_comments"), "n_receipts").where(
-        "n_receipts > n_comments"
-    )
+    return joined.select(
+        "subject_id",
+        F.lower(F.hex("text_digest")).alias("text_digest"),
+        F.coalesce("n_comments", F.lit(0)).alias("n_comments"),
+        "n_receipts",
+    ).where("n_receipts > n_comments")
