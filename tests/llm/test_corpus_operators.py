@@ -104,6 +104,28 @@ def test_line_dedup_equals_all_comparisons(docs, rows, no_docs):
     assert line_dedup.repeated_lines(no_docs).count() == 0
 
 
+def test_line_links_are_those_of_all_comparisons(docs, rows, no_docs):
+    sets = defaultdict(list)
+    for row in rows:
+        if row.doc_id is not None:
+            for i, line in enumerate((row.text or "").lower().split("\n")):
+                if words(line):
+                    sets[frozenset(words(line))].append((row.doc_id, i))
+    expected = set()
+    for own, places in sets.items():
+        near = [
+            min(other) for x, other in sets.items()
+            if x != own and 100 * len(x & own) >= 80 * len(x | own)
+        ]
+        first = min(places)
+        later = any(other < first for other in near)
+        expected |= {(*at, *first, len(near), later or at != first) for at in places}
+    assert any(row[4] for row in expected)
+    got = [tuple(r) for r in line_dedup.line_links(docs).collect()]
+    assert len(got) == len(expected) and set(got) == expected
+    assert line_dedup.line_links(no_docs).count() == 0
+
+
 def test_shards_are_even_and_keep_groups(docs, rows, no_docs):
     size = F.octet_length(F.coalesce("text", F.lit(""))) + 8
     got = sharding.range_shards(docs, F.xxhash64("text"), size, 3).collect()
