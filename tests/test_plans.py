@@ -2,11 +2,15 @@
 
 from __future__ import annotations
 
+from datetime import datetime
+
 import pytest
 
+from commentflow.operators import validate_requests
 from commentflow.plans import queries as q
-from commentflow.plans.annotate import annotate
-from table_helpers import data_dir
+from commentflow.plans.annotate import annotate, drop_usual_spelling
+from commentflow.schemas import REQUEST_SCHEMA, SUBJECT_SCHEMA
+from table_helpers import bag, data_dir
 
 FORBIDDEN = ["BatchEvalPython", "ArrowEvalPython", "PythonUDF", "BroadcastNestedLoopJoin",
              "CartesianProduct", "FlatMapGroupsInPandas", "MapInPandas"]
@@ -47,6 +51,27 @@ def test_shuffle_path_has_no_python_and_no_pair_joins(spark, folder):
     assert "SortMergeJoin" in plan or "ShuffledHashJoin" in plan
 
 
+def test_shuffled_requests_carry_each_name_once_and_keep_their_spelling(spark):
+    at = datetime(2026, 3, 2)
+    usual = ("a/b", "refs/pull/7/merge")
+    targets = [
+        usual, usual, ("a/b/c", usual[1]), ("a/b", "refs/pull/07/merge"), ("a/b", "refs/pull/7/head"),
+        ("/b", usual[1]), ("a/", usual[1]), ("/", usual[1]), ("a", usual[1]), ("", usual[1]), (None, usual[1]),
+        ("a/b", "refs/heads/main"), ("a/b", ""), ("a/b", None), (None, None), ("A/b", usual[1]),
+    ]
+    rows = [(i, at, repository, ref, "text") for i, (repository, ref) in enumerate(targets)]
+    requests = spark.createDataFrame(rows, REQUEST_SCHEMA)
+    subjects = spark.createDataFrame([("s1", "a", "b", 7), ("s2", "", "b", 7)], SUBJECT_SCHEMA)
+    moved = drop_usual_spelling(validate_requests(requests)).where("request_id < 2").collect()
+    assert [(r.owner, r.repo, r.pull_number, r.repository, r.ref) for r in moved] == [("a", "b", 7, None, None)] * 2
+    shuffled = annotate(requests, subjects, broadcast_limit_bytes=-1, min_hot_rows=1)
+    assert "SortMergeJoin" in plan_text(shuffled)
+    assert bag(shuffled.collect()) == bag(annotate(requests, subjects).collect())
+    assert sorted((r.request_id, r.repository, r.ref) for r in shuffled.collect()) == [
+        (i, *target) for i, target in enumerate(targets)
+    ]
+
+
 def test_projection_reaches_the_scan(spark, folder):
     df = q.split_repository(spark, folder)
     plan = df._jdf.queryExecution().executedPlan().toString()
