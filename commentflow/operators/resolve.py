@@ -51,7 +51,8 @@ def check_subjects(subjects: DataFrame) -> TableSize:
     the lookup may be broadcast.
     """
     lookup_side = subjects.select(*SUBJECT_KEY, "subject_id")
-    per_key = lookup_side.groupBy(*SUBJECT_KEY).agg(
+    # Keys are told apart by a checksum, and compared in full only if one occurs twice.
+    per_key = lookup_side.groupBy(F.xxhash64(*SUBJECT_KEY)).agg(
         F.count(F.lit(1)).alias("n_rows"),
         F.count_if(F.col("subject_id").isNull()).alias("n_null_ids"),
         F.sum(row_bytes(lookup_side)).alias("bytes"),
@@ -59,13 +60,15 @@ def check_subjects(subjects: DataFrame) -> TableSize:
     totals = per_key.agg(
         F.coalesce(F.sum("n_rows"), F.lit(0)).alias("rows"),
         F.coalesce(F.sum("bytes"), F.lit(0)).alias("bytes"),
-        F.count_if((F.col("n_rows") > 1) | (F.col("n_null_ids") > 0)).alias("conflicts"),
+        F.count_if((F.col("n_rows") > 1) | (F.col("n_null_ids") > 0)).alias("doubtful"),
     ).first()
-    if totals["conflicts"]:
-        examples = [tuple(r) for r in subject_key_conflicts(subjects).limit(5).collect()]
-        raise SubjectKeyConflictError(
-            f"{totals['conflicts']} subject keys repeat or lack an id, e.g. {examples}"
-        )
+    if totals["doubtful"]:
+        conflicts = subject_key_conflicts(subjects)
+        examples = [tuple(r) for r in conflicts.limit(5).collect()]
+        if examples:
+            raise SubjectKeyConflictError(
+                f"{conflicts.count()} subject keys repeat or lack an id, e.g. {examples}"
+            )
     return TableSize(int(totals["rows"]), int(totals["bytes"]))
 
 

@@ -7,7 +7,7 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
-from commentflow.operators import SubjectKeyConflictError, subject_key_conflicts
+from commentflow.operators import SubjectKeyConflictError, check_subjects, subject_key_conflicts
 from commentflow.plans import CommentJob, CommentStore, run_comment_job
 from commentflow.plans import queries as q
 from commentflow.schemas import SUBJECT_SCHEMA
@@ -90,6 +90,11 @@ def test_subject_key_conflicts_lists_bad_keys(spark):
     assert got == [("acme", "app", 1, 2), ("acme", "app", 2, 1)]
 
 
+def test_keys_with_one_checksum_do_not_conflict(spark):
+    rows = [("PR_1", "acme", None, 1), ("PR_2", None, "acme", 1)]  # a checksum passes over nulls
+    assert check_subjects(spark.createDataFrame(rows, SUBJECT_SCHEMA)).rows == 2
+
+
 def test_conflicting_subjects_stop_the_job_before_any_write(spark, folder):
     root = new_work_dir(spark, "conflict")
     with pytest.raises(SubjectKeyConflictError):
