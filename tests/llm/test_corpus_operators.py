@@ -83,6 +83,19 @@ def test_likelihood_ratios_count_all_trusted_texts(docs, rows):
     assert sum((expected & found).values()) > 0.85 * len(raw)
 
 
+def test_texts_stay_in_place_when_the_trusted_ones_are_chosen(spark, docs, rows):
+    limit = "spark.sql.autoBroadcastJoinThreshold"
+    spark.conf.set(limit, -1)  # as with more trusted ids than Spark sends by itself
+    try:
+        chosen = quality_rules.trusted_texts(docs, docs.where("doc_id < 50"))
+        plan = chosen._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.unset(limit)
+    assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
+    expected = Counter((r.doc_id, r.text) for r in rows if r.doc_id is not None and r.doc_id < 50)
+    assert Counter(map(tuple, chosen.collect())) == expected
+
+
 def test_line_dedup_equals_all_comparisons(docs, rows, no_docs):
     lines = {}
     for row in rows:
