@@ -28,6 +28,7 @@ from commentflow.llm import (
 )
 from commentflow.llm.components import connected_components
 from commentflow.llm.queries import tokenizer_definition, training_sequences
+from commentflow.llm.tokens import WordTokenizer
 from commentflow.session import checkpoint_root
 
 
@@ -215,6 +216,23 @@ def test_window_plan_is_best_fit_decreasing():
         assert sorted(32 - n for n in used.values()) == sorted(left)
 
 
+def test_a_large_vocabulary_is_encoded_once_and_a_few_words_at_a_time():
+    encoder = WordTokenizer(tokenizer_definition())
+    encode, sizes = encoder._tokenizer.encode_batch_fast, []
+
+    class Counting:
+        def encode_batch_fast(self, texts, **options):
+            sizes.append(len(texts))
+            return encode(texts, **options)
+
+    encoder._tokenizer = Counting()
+    texts = pa.array([" ".join(f"w{i}" for i in range(k, k + 50_000)) for k in range(0, 250_000, 50_000)])
+    once, again = ([ids.tolist() for _, ids, _ in encoder.encode(texts)] for _ in range(2))
+    assert once == again
+    assert sum(sizes) == 250_000
+    assert max(sizes) < 10_000
+
+
 def test_packed_windows_hold_every_token_once(docs, rows, no_docs):
     tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
     packed = packing.pack(packing.token_pieces(docs, tokenizer_definition(), 64), 64).collect()
