@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import os
 import re
+import time
+import weakref
 from collections import Counter, defaultdict
 from pathlib import Path
 
@@ -28,7 +30,7 @@ from commentflow.llm import (
 )
 from commentflow.llm.components import connected_components
 from commentflow.llm.queries import tokenizer_definition, training_sequences
-from commentflow.llm.tokens import WordTokenizer
+from commentflow.llm.tokens import WordTokenizer, word_tokenizer
 from commentflow.session import checkpoint_root
 
 
@@ -233,6 +235,19 @@ def test_a_large_vocabulary_is_encoded_once_and_a_few_words_at_a_time():
     assert max(sizes) < 10_000
 
 
+def test_a_tokenizer_is_kept_for_the_next_task_but_not_for_long():
+    definition = tokenizer_definition()
+    with word_tokenizer(definition) as encoder:
+        first = weakref.ref(encoder)
+    with word_tokenizer(definition, keep_seconds=0.1) as encoder:
+        assert encoder is first()
+    del encoder
+    deadline = time.monotonic() + 20
+    while first() and time.monotonic() < deadline:
+        time.sleep(0.05)
+    assert first() is None
+
+
 def test_packed_windows_hold_every_token_once(docs, rows, no_docs):
     tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
     packed = packing.pack(packing.token_pieces(docs, tokenizer_definition(), 64), 64).collect()
